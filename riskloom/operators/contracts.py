@@ -60,7 +60,7 @@ def cast_scoring_request(df: DataFrame) -> DataFrame:
     become null and are then rejected); extra columns pass through."""
     require_columns(df, schemas.SCORING_REQUEST_COLUMNS)
     types = {f.name: f.dataType for f in schemas.FEATURE_ROWS.fields}
-    return df.withColumns({c: F.try_cast(F.col(c), types[c]) if c in types else F.col(c) for c in schemas.SCORING_REQUEST_COLUMNS})
+    return df.withColumns({c: F.col(c).try_cast(types[c]) if c in types else F.col(c) for c in schemas.SCORING_REQUEST_COLUMNS})
 
 
 def split_scoring_rejects(df: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -61,7 +61,11 @@ def event_count_measures():
     ]
 
 
-EVENT_COUNT_COLUMNS = [m.name for m in event_count_measures()]
+EVENT_COUNT_COLUMNS = [
+    "contacts_24h", "messages_1h", "messages_24h", "link_messages_1h", "profile_updated_24h",
+    "new_device_logins_24h", "failed_logins_24h", "country_changes_24h", "password_resets_24h",
+    "recipient_blocks_24h",
+]
 
 
 def event_counts(targets: DataFrame, behavior: DataFrame) -> DataFrame:

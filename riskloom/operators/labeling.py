@@ -30,7 +30,7 @@ CONFIRM_ACTIONS = ("suspend_user", "confirm_account_takeover", "confirm_spam_acc
 
 LABEL_OFFSET = "INTERVAL 30 MINUTES"
 NEGATIVE_DELAY = "INTERVAL 7 DAYS"
-DEFAULT_SCHEDULED_TIME = dt.datetime(2026, 5, 2, 11, 0, 0)
+DEFAULT_SCHEDULED_TIME = dt.datetime(2026, 5, 2, 11, 0, 0, tzinfo=dt.timezone.utc)
 
 HUMAN_LABEL, SCHEDULED = "human_label", "scheduled_unlabeled_sample"
 

@@ -119,9 +119,33 @@ def score_recall_heavy(spark: SparkSession, base_dir: str) -> DataFrame:
     return scoring.score_rows(feature_rows(spark, base_dir), RULE_SETS["recall_heavy"])
 
 
+LINEAGE_COLUMNS = ["user_id", "as_of_time", "label_value", "plan", "risk_score", "score_source", "score_version"]
+
+
 def score_with_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All feature columns plus the baseline score and its lineage."""
-    return scoring.add_risk_score(feature_rows(spark, base_dir), BASELINE, BASELINE_SOURCE)
+    """Validated feature rows with the baseline score and its lineage (key,
+    label, plan and the three added columns)."""
+    return scoring.add_risk_score(feature_rows(spark, base_dir), BASELINE, BASELINE_SOURCE).select(*LINEAGE_COLUMNS)
+
+
+def volume_score(frame):
+    """Example user scorer over a pandas frame of the scorer inputs: messages
+    and contacts of the last day as a 0-100 volume score, missing counts
+    earning nothing."""
+    volume = frame["contacts_24h"].fillna(0) + 2 * frame["messages_1h"].fillna(0)
+    return volume.clip(lower=0, upper=100).astype("float64")
+
+
+CUSTOM_SOURCE = ScoreSource("custom", "volume_score_v001")
+
+
+def score_custom(spark: SparkSession, base_dir: str, scorer: Scorer | None = None,
+                 source: ScoreSource = CUSTOM_SOURCE) -> DataFrame:
+    """Score the feature rows with a user-supplied scorer (by default a
+    vectorised pandas function run on Arrow batches) and tag the lineage."""
+    scorer = scorer if scorer is not None else scoring.PandasScorer(volume_score)
+    scored = scoring.add_risk_score(feature_rows(spark, base_dir), scorer, source)
+    return scored.select("user_id", "as_of_time", "risk_score", "score_source", "score_version")
 
 
 def score_reason_codes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -247,7 +247,7 @@ SCORE_RECALL_HEAVY_SQL = f"""WITH {_CLEAN.strip()}
 SELECT user_id, as_of_time, {RECALL_HEAVY_SCORE_EXPR} AS risk_score FROM clean"""
 
 SCORE_WITH_LINEAGE_SQL = f"""WITH {_CLEAN.strip()}
-SELECT {_FEATURE_COLUMNS}, {BASELINE_SCORE_EXPR} AS risk_score,
+SELECT user_id, as_of_time, label_value, plan, {BASELINE_SCORE_EXPR} AS risk_score,
   'rule_based' AS score_source, 'rule_baseline_v001' AS score_version
 FROM clean"""
 
