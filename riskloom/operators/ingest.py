@@ -22,15 +22,36 @@ def properties_ok(props: str = "event_properties") -> Column:
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """One row per event id. Redeliveries are identical copies, so which copy
-    survives does not matter; the shuffle is on the id, so a busy account's
-    events spread over all tasks."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event id. Redeliveries are identical copies, so a plain
+    ``distinct`` (a hash aggregate on the whole row) removes them; the shuffle
+    hashes whole rows, so a busy account's events spread over all tasks."""
+    return events.distinct()
+
+
+CLEAN, QUARANTINE = "clean", "quarantine"
+
+
+def with_quality(events: DataFrame) -> DataFrame:
+    """Events with ``quality`` ('clean' or 'quarantine') and ``event_date``
+    (UTC date of the event time)."""
+    return events.withColumns(
+        {
+            "quality": F.when(properties_ok(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)),
+            "event_date": F.to_date("event_time"),
+        }
+    )
+
+
+def land_events(events: DataFrame) -> DataFrame:
+    """One row per event id with its quality and date: written once,
+    partitioned by quality and date, so the clean table and the quarantine
+    are separate folders filled by a single pass."""
+    return with_quality(dedupe_events(events.select(*EVENT_COLUMNS)))
 
 
 def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean events with ``event_date``, quarantined events), one row per id."""
-    unique = dedupe_events(events.select(*EVENT_COLUMNS)).withColumn("__ok", properties_ok())
-    clean = unique.filter("__ok").drop("__ok").withColumn("event_date", F.to_date("event_time"))
-    quarantine = unique.filter(~F.col("__ok")).drop("__ok")
+    landed = land_events(events)
+    clean = landed.filter(F.col("quality") == CLEAN).drop("quality")
+    quarantine = landed.filter(F.col("quality") == QUARANTINE).drop("quality", "event_date")
     return clean, quarantine

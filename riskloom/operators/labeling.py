@@ -11,7 +11,8 @@ Two labeling schemes exist side by side:
   never-confirmed accounts as negatives a week after creation.
 
 Matching is exact, byte for byte: ``Human`` or ``human `` are other actors.
-Operator-log rows sharing an ``event_id`` are copies and collapse to one.
+Operator-log rows sharing an ``event_id`` are copies and collapse to one; as
+they are identical, a plain ``distinct`` (a hash aggregate) removes them.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def human_labels(operator_actions: DataFrame) -> DataFrame:
             (F.col("action_time") - F.expr(LABEL_OFFSET)).alias("as_of_time"),
             label.cast("int").alias("label_value"),
         )
-        .dropDuplicates(["event_id"])
+        .distinct()
     )
 
 
@@ -67,7 +68,7 @@ def confirmation_labels(staged_actions: DataFrame) -> DataFrame:
             F.lit(1).cast("int").alias("label_value"),
             "reason_code",
         )
-        .dropDuplicates(["event_id"])
+        .distinct()
     )
 
 

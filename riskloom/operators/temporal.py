@@ -125,7 +125,12 @@ def lookback(
             pre_aggs.append(F.collect_set(F.when(F.col(f"__c{i}"), F.col(f"__v{i}"))).alias(f"__m{i}"))
         else:
             pre_aggs.append(F.count_if(F.col(f"__c{i}")).alias(f"__m{i}"))
-    per_bucket = ev.groupBy("__k", "__b").agg(*pre_aggs)
+    # The latest event time keeps ``__et`` in this branch's projection, so the
+    # edge branch below reads the very same shuffle output (one scan and one
+    # exchange of the event log for both branches).
+    per_bucket = ev.groupBy("__k", "__b").agg(*pre_aggs, F.max("__et").alias("__last_et")).filter(
+        F.col("__last_et").isNotNull()
+    )
 
     # 3. Expand each distinct target to the buckets of its widest window.
     tg = (

@@ -202,15 +202,20 @@ def latest_score_per_key(spark: SparkSession, base_dir: str, root: str | None =
 
 # ---- behaviour-log landing ------------------------------------------------
 
+def read_landed(spark: SparkSession, table: str, quality: str = ingest.CLEAN) -> DataFrame:
+    """One quality part of a landed event table, keeping ``event_date``."""
+    return spark.read.option("basePath", table).parquet(join_path(table, f"quality={quality}"))
+
+
 def behavior_log_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Land the behaviour log: one row per event id, partitioned by event
-    date, unparsable properties written apart. Returns the clean table."""
+    """Land the behaviour log: one row per event id, partitioned by quality
+    and event date in one write, so unparsable properties sit apart under
+    ``quality=quarantine``. Returns the clean table."""
     root = root or new_job_dir(spark, "events")
-    clean, quarantine = ingest.split_events(_t(spark, base_dir, "behavior_logs"))
-    clean_path, bad_path = join_path(root, "events"), join_path(root, "quarantine")
-    clean.write.mode("errorifexists").partitionBy("event_date").parquet(clean_path)
-    quarantine.write.mode("errorifexists").parquet(bad_path)
-    return spark.read.parquet(clean_path).select(*ingest.EVENT_COLUMNS, "event_date")
+    table = join_path(root, "events")
+    landed = ingest.land_events(_t(spark, base_dir, "behavior_logs"))
+    landed.write.mode("errorifexists").partitionBy("quality", "event_date").parquet(table)
+    return read_landed(spark, table).select(*ingest.EVENT_COLUMNS, "event_date")
 
 
 # ---- evaluation history ---------------------------------------------------

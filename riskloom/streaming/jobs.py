@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import in_score_range
 from riskloom.operators import ingest, triage
-from riskloom.plans.operations import score_results
+from riskloom.plans.operations import read_landed, score_results
 from riskloom.session import join_path, new_job_dir
 from riskloom.sources.tables import read_table, stream_table
 
@@ -87,17 +87,15 @@ def candidate_stream(
     )
 
 
-def ingest_stream(events: DataFrame, redelivery_window: str = "21 days") -> tuple[DataFrame, DataFrame]:
-    """(clean events with ``event_date``, quarantined events), one row per
-    event id for redeliveries arriving within ``redelivery_window``."""
+def ingest_stream(events: DataFrame, redelivery_window: str = "21 days") -> DataFrame:
+    """Events with ``quality`` and ``event_date``, one row per event id for
+    redeliveries arriving within ``redelivery_window`` of the first copy."""
     unique = (
         events.select(*ingest.EVENT_COLUMNS)
         .withWatermark("ingested_at", redelivery_window)
         .dropDuplicatesWithinWatermark(["event_id"])
-        .withColumn("__ok", ingest.properties_ok())
     )
-    clean = unique.filter("__ok").drop("__ok").withColumn("event_date", F.to_date("event_time"))
-    return clean, unique.filter(~F.col("__ok")).drop("__ok")
+    return ingest.with_quality(unique)
 
 
 def _hour_start(ts: str) -> F.Column:
@@ -158,10 +156,10 @@ def stream_behavior_ingest(spark: SparkSession, base_dir: str, root: str | None
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Land arriving behaviour events once each, bad properties quarantined."""
     root = root or new_job_dir(spark, "stream-events")
-    clean, bad = ingest_stream(stream_table(spark, base_dir, "behavior_logs", max_files_per_trigger))
-    run_to_sink(clean, join_path(root, "events"), join_path(root, "_checkpoints", "events"), partition_by=("event_date",))
-    run_to_sink(bad, join_path(root, "quarantine"), join_path(root, "_checkpoints", "quarantine"))
-    return spark.read.parquet(join_path(root, "events")).select(*ingest.EVENT_COLUMNS, "event_date")
+    table = join_path(root, "events")
+    landed = ingest_stream(stream_table(spark, base_dir, "behavior_logs", max_files_per_trigger))
+    run_to_sink(landed, table, join_path(root, "_checkpoints", "events"), partition_by=("quality", "event_date"))
+    return read_landed(spark, table).select(*ingest.EVENT_COLUMNS, "event_date")
 
 
 def stream_hourly_event_counts(spark: SparkSession, base_dir: str, root: str | None = None,
