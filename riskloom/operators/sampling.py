@@ -125,7 +125,7 @@ def first_k_by_hash(
     ranked = straddle.withColumn(
         flag, F.row_number().over(Window.partitionBy(group, "__b").orderBy("__h")) <= F.col("__rest")
     )
-    return below.unionByName(above).unionByName(ranked).drop("__h", "__b", "__cut", "__rest")
+    return below.unionByName(above).unionByName(ranked).select(*df.columns, flag)
 
 
 def round_half_even(x: float) -> int:

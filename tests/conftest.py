@@ -6,6 +6,11 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+import time
+
+# Collected timestamps are rendered in the process zone; keep it UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 from collections import Counter
 from datetime import date, datetime, timezone
 
