@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import valid_label
+from riskloom.functions.rules import BASELINE
 from riskloom.operators import learning, metrics, sampling
 from riskloom.session import join_path, new_job_dir
 from riskloom.sources.tables import read_table
@@ -127,3 +128,20 @@ def ml_saved_model_eval(spark: SparkSession, base_dir: str, model_version: str =
     scored = loaded.score(validation_rows)
     sweep = metrics.confusion_sweep(scored, metrics.DEFAULT_THRESHOLDS)
     return sweep.withColumns({"score_source": F.lit("ml_model"), "score_version": F.lit(meta["model_version"])})
+
+
+def rule_vs_ml_sweeps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Threshold sweeps of the baseline rules and the logistic model on the
+    same validation rows (usable features), stacked and tagged by scorer."""
+    trained, _, validation_rows = _trained(spark, base_dir)
+    scored = trained.score(validation_rows).select(
+        "label_value", F.col("risk_score").alias("ml_model"), BASELINE.score().alias("baseline")
+    )
+    stacked = scored.select(
+        "label_value",
+        F.explode(F.array(
+            F.struct(F.lit("baseline").alias("scorer"), F.col("baseline").alias("risk_score")),
+            F.struct(F.lit("ml_model").alias("scorer"), F.col("ml_model").alias("risk_score")),
+        )).alias("s"),
+    ).select("s.scorer", "label_value", "s.risk_score")
+    return metrics.sweep_by_scorer(stacked, metrics.DEFAULT_THRESHOLDS)

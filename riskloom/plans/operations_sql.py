@@ -18,6 +18,10 @@ FROM score_results WHERE {_IN_RANGE}"""
 RUN_LOG_READ_SQL = f"""SELECT s.* FROM score_results s
 WHERE s.run_id IN (SELECT run_id FROM log_manifests WHERE dataset = 'score_results') AND {_IN_RANGE}"""
 
+SCORE_LOG_REJECTS_SQL = f"""SELECT s.* FROM score_results s
+WHERE s.run_id IN (SELECT run_id FROM log_manifests WHERE dataset = 'score_results')
+  AND (s.risk_score IS NULL OR NOT ({_IN_RANGE}))"""
+
 RUN_LOG_WRITE_SQL = """SELECT *, strftime(scored_at, '%Y-%m-%d') AS dt, strftime(scored_at, '%H') AS hour
 FROM score_results"""
 
