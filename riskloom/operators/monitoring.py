@@ -1,9 +1,9 @@
 """Monitoring of production scores: label delay, score drift, precision
 against later verdicts, and cheap approximate summaries.
 
-Verdicts are human actions, so an account carries few of them whatever the
-size of the score log; joins of scores to verdicts are keyed on the account
-with a time condition and stay small per key.
+Scores are matched with later verdicts by nearest-event lookups, never by
+pairing every score of an account with every verdict, so a busy account stays
+linear.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskloom.functions.columns import in_score_range, score_bucket_start
-from riskloom.operators import metrics
+from riskloom.functions.columns import in_score_range, is_true, score_bucket_start
+from riskloom.operators import metrics, temporal
 from riskloom.operators.features import json_field
 
 
@@ -24,18 +24,22 @@ def distinct_scores(scores: DataFrame) -> DataFrame:
 
 def label_coverage_by_day(scores: DataFrame, labels: DataFrame, days: int = 7) -> DataFrame:
     """Per UTC scoring day: score results, those with a human verdict for the
-    account within ``days`` days of scoring, and the share."""
+    account within ``days`` days of scoring, and the share.
+
+    The first verdict at or after each scoring time comes from a
+    nearest-event lookup (no pairing of scores with verdicts), then is
+    compared with the horizon.
+    """
     s = distinct_scores(scores).select("score_result_id", "user_id", "scored_at")
-    verdicts = labels.select(F.col("user_id").alias("__u"), F.col("label_time").alias("__lt")).distinct()
-    cond = (
-        (F.col("user_id") == F.col("__u"))
-        & (F.col("__lt") >= F.col("scored_at"))
-        & (F.col("__lt") < F.col("scored_at") + F.expr(f"INTERVAL {int(days)} DAYS"))
+    first_verdict = temporal.nearest(
+        s, labels, direction=temporal.FORWARD, inclusive=True, time="scored_at", event_time="label_time"
+    )
+    flagged = s.join(first_verdict, ["user_id", "scored_at"], "left").withColumn(
+        "__labeled",
+        is_true(F.col("found_time") < F.col("scored_at") + F.expr(f"INTERVAL {int(days)} DAYS")),
     )
-    labeled = s.join(verdicts, cond, "left_semi").select("score_result_id").withColumn("__labeled", F.lit(1))
-    flagged = s.join(labeled, "score_result_id", "left")
     out = flagged.groupBy(F.to_date("scored_at").alias("score_date")).agg(
-        F.count("*").alias("score_count"), F.count("__labeled").alias("labeled_count")
+        F.count("*").alias("score_count"), F.count_if("__labeled").alias("labeled_count")
     )
     return out.select(
         "score_date",
@@ -64,19 +68,21 @@ def score_distribution_drift(scores: DataFrame, bucket_size: float = 20) -> Data
 
 def label_scores_by_later_verdicts(scores: DataFrame, labels: DataFrame, days: int = 30) -> DataFrame:
     """Each score with the account's earliest verdict in (as_of_time,
-    as_of_time + days]; ties at that instant give label 1. Unlabeled scores
-    are dropped."""
-    verdicts = labels.select(F.col("user_id").alias("__u"), F.col("label_time").alias("__lt"), F.col("label_value").alias("__lv"))
-    cond = (
-        (F.col("user_id") == F.col("__u"))
-        & (F.col("__lt") > F.col("as_of_time"))
-        & (F.col("__lt") <= F.col("as_of_time") + F.expr(f"INTERVAL {int(days)} DAYS"))
+    as_of_time + days]; verdicts disagreeing at that instant give label 1.
+    Unlabeled scores are dropped. A nearest-event lookup finds the first
+    verdict after each score time without pairing scores with verdicts."""
+    verdicts = labels.select("user_id", "label_time", (-F.col("label_value")).alias("__neg_label"))
+    first = temporal.nearest(
+        scores.select("user_id", "as_of_time"), verdicts, ["__neg_label"],
+        direction=temporal.FORWARD, inclusive=False, event_time="label_time",
+    )
+    within = first.filter(
+        F.col("found_time").isNotNull()
+        & (F.col("found_time") <= F.col("as_of_time") + F.expr(f"INTERVAL {int(days)} DAYS"))
     )
-    joined = scores.join(verdicts, cond, "inner")
-    first = joined.groupBy("score_result_id", "score_version", "risk_score").agg(
-        F.min(F.struct(F.col("__lt"), (-F.col("__lv")).alias("neg"))).alias("__first")
+    return scores.join(within, ["user_id", "as_of_time"]).select(
+        "score_result_id", "score_version", "risk_score", (-F.col("__neg_label")).cast("int").alias("label_value")
     )
-    return first.select("score_result_id", "score_version", "risk_score", (-F.col("__first.neg")).cast("int").alias("label_value"))
 
 
 def production_score_precision(scores: DataFrame, labels: DataFrame, threshold: float = 80.0) -> DataFrame:
@@ -84,7 +90,7 @@ def production_score_precision(scores: DataFrame, labels: DataFrame, threshold:
     later human verdicts."""
     labeled = label_scores_by_later_verdicts(distinct_scores(scores), labels)
     out = metrics.confusion_sweep(
-        labeled, [threshold], by=["score_version"], extra_aggs={"labeled_count": F.count("*")}
+        labeled, [threshold], by=["score_version"], extra_counts={"labeled_count": F.lit(True)}
     )
     return out.select("score_version", F.col("labeled_count").cast("bigint"), *metrics.METRIC_COLUMNS).orderBy(
         "score_version"

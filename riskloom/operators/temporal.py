@@ -27,12 +27,13 @@ default):
 The result is exact at microsecond precision, and no single task ever holds
 more than one bucket of one account's raw events.
 
-As-of lookup
-------------
-Targets and snapshots are unioned per account and ordered by time; each target
-takes the last snapshot at or before it (a snapshot at exactly ``t`` counts).
-This is linear in the rows of an account, where a join would pair every
-target with every snapshot.
+Nearest-event lookup
+--------------------
+The newest snapshot at or before a target, or the first verdict after a
+score, is found by ordering targets and events together rather than by
+joining them, first within each (account, day) and then across the days of an
+account. This is linear where a join would pair every target with every event
+of its account.
 """
 
 from __future__ import annotations
@@ -204,6 +205,107 @@ def lookback(
     return out.withColumnRenamed("__k", key).withColumnRenamed("__t", time)
 
 
+BACKWARD, FORWARD = "backward", "forward"
+DAY_MICROS = 24 * MICROS_PER_HOUR
+
+
+def nearest(
+    targets: DataFrame,
+    events: DataFrame,
+    value_columns: Sequence[str] = (),
+    *,
+    direction: str = BACKWARD,
+    inclusive: bool = True,
+    key: str = "user_id",
+    time: str = "as_of_time",
+    event_time: str = "event_time",
+    bucket_micros: int = DAY_MICROS,
+) -> DataFrame:
+    """For each distinct target ``(key, time)``, the event of the same key
+    nearest in time on one side: ``backward`` takes the latest event at or
+    before the target (strictly before when not ``inclusive``), ``forward``
+    the earliest at or after it (strictly after). Events sharing a key and
+    time are first resolved to the smallest ``value_columns`` struct (nulls
+    first, text by bytes). Output: key, time, ``found_time`` (null when there
+    is none) and the value columns.
+
+    Two levels, neither of which pairs targets with events:
+
+    * within each (key, day) the events and targets are unioned and ordered
+      by time, and a running ``last``/``first`` hands each target the nearest
+      event of its own day;
+    * across days, each (key, day) with events is summarised by its latest
+      (backward) or earliest (forward) event, and a per-key window over those
+      summaries and the targets' days hands each target the nearest other day.
+
+    A task holds at most one key-day of raw rows, and a per-key window holds
+    one row per day; this stays linear for a key with any share of the rows.
+    """
+    if direction not in (BACKWARD, FORWARD):
+        raise ValueError("direction must be 'backward' or 'forward'")
+    back = direction == BACKWARD
+    values = list(value_columns)
+    value_struct = F.struct(*[F.col(c) for c in values]) if values else F.struct(F.lit(True).alias("__present"))
+    ev = (
+        events.filter(F.col(key).isNotNull() & F.col(event_time).isNotNull())
+        .groupBy(F.col(key).alias("__k"), F.col(event_time).alias("__et"))
+        .agg(F.min(value_struct).alias("__v"))
+        .withColumn("__b", _bucket(F.unix_micros("__et"), bucket_micros))
+    )
+    tg = (
+        targets.select(F.col(key).alias("__k"), F.col(time).alias("__t"))
+        .filter(F.col("__k").isNotNull() & F.col("__t").isNotNull())
+        .distinct()
+        .withColumn("__b", _bucket(F.unix_micros("__t"), bucket_micros))
+    )
+    value_type = ev.schema["__v"].dataType
+    hit = F.struct(F.col("__et").alias("t"), F.col("__v").alias("v"))
+    hit_type = T.StructType([T.StructField("t", T.TimestampType()), T.StructField("v", value_type)])
+
+    # At equal times the event sorts first when it should be visible to the
+    # target's frame: before it going backward inclusively, after it going
+    # forward inclusively.
+    event_first = inclusive if back else not inclusive
+    ev_order, tg_order = (0, 1) if event_first else (1, 0)
+    rows = ev.select("__k", "__b", F.col("__et").alias("__at"), F.lit(ev_order).alias("__o"), hit.alias("__hit")).unionByName(
+        tg.select("__k", "__b", F.col("__t").alias("__at"), F.lit(tg_order).alias("__o"),
+                  F.lit(None).cast(hit_type).alias("__hit"))
+    )
+    day = Window.partitionBy("__k", "__b").orderBy("__at", "__o")
+    if back:
+        frame = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        same_day = F.last("__hit", ignorenulls=True).over(frame)
+    else:
+        frame = day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        same_day = F.first("__hit", ignorenulls=True).over(frame)
+    level1 = rows.select("__k", "__b", "__at", "__o", same_day.alias("__same")).filter(F.col("__o") == tg_order)
+
+    # One summary per (key, day) with events, and the targets' days.
+    pick = F.max(hit) if back else F.min(hit)
+    summaries = ev.groupBy("__k", "__b").agg(pick.alias("__hit"))
+    target_days = tg.select("__k", "__b").distinct()
+    # A target's day must not see its own day's summary (level 1 covers it).
+    sum_order, day_order = (1, 0) if back else (0, 1)
+    days = summaries.select("__k", "__b", F.lit(sum_order).alias("__o"), "__hit").unionByName(
+        target_days.select("__k", "__b", F.lit(day_order).alias("__o"), F.lit(None).cast(hit_type).alias("__hit"))
+    )
+    per_key = Window.partitionBy("__k").orderBy("__b", "__o")
+    if back:
+        other = F.last("__hit", ignorenulls=True).over(per_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    else:
+        other = F.first("__hit", ignorenulls=True).over(per_key.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    level2 = days.select("__k", "__b", "__o", other.alias("__other")).filter(F.col("__o") == day_order).drop("__o")
+
+    joined = level1.join(level2, ["__k", "__b"], "left")
+    best = F.coalesce(F.col("__same"), F.col("__other"))
+    return joined.select(
+        F.col("__k").alias(key),
+        F.col("__at").alias(time),
+        best["t"].alias("found_time"),
+        *[best["v"][c].alias(c) for c in values],
+    )
+
+
 def as_of(
     targets: DataFrame,
     snapshots: DataFrame,
@@ -220,36 +322,10 @@ def as_of(
     ``value_columns`` in order (text by bytes, nulls first), so the result is
     deterministic. Output: key, time, snapshot_time, then ``value_columns``.
     """
-    # Resolve ties first: one snapshot per (account, time), aggregated map-side.
-    snap = (
-        snapshots.filter(F.col(key).isNotNull() & F.col(snapshot_time).isNotNull())
-        .groupBy(F.col(key).alias("__k"), F.col(snapshot_time).alias("__st"))
-        .agg(F.min(F.struct(*[F.col(c) for c in value_columns])).alias("__v"))
-    )
-    tg = targets.select(F.col(key).alias("__k"), F.col(time).alias("__t")).filter(
-        F.col("__k").isNotNull() & F.col("__t").isNotNull()
-    ).distinct()
-
-    value_type = T.StructType([f for f in snapshots.select(*value_columns).schema.fields])
-    # At equal times the snapshot sorts before the target, so it counts.
-    snap_rows = snap.select(
-        "__k", F.col("__st").alias("__at"), F.lit(0).alias("__order"),
-        F.col("__st").alias("__st"), F.col("__v").alias("__v"),
-    )
-    target_rows = tg.select(
-        "__k", F.col("__t").alias("__at"), F.lit(1).alias("__order"),
-        F.lit(None).cast("timestamp").alias("__st"), F.lit(None).cast(value_type).alias("__v"),
+    found = nearest(
+        targets, snapshots, value_columns, direction=BACKWARD, inclusive=True,
+        key=key, time=time, event_time=snapshot_time,
     )
-    w = Window.partitionBy("__k").orderBy("__at", "__order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = snap_rows.unionByName(target_rows).select(
-        "__k", "__at", "__order",
-        F.last("__st", ignorenulls=True).over(w).alias("__last_st"),
-        F.last("__v", ignorenulls=True).over(w).alias("__last_v"),
-    )
-    picked = merged.filter((F.col("__order") == 1) & F.col("__last_st").isNotNull())
-    return picked.select(
-        F.col("__k").alias(key),
-        F.col("__at").alias(time),
-        F.col("__last_st").alias(snapshot_time),
-        *[F.col(f"__last_v.{c}").alias(c) for c in value_columns],
+    return found.filter(F.col("found_time").isNotNull()).select(
+        key, time, F.col("found_time").alias(snapshot_time), *value_columns
     )

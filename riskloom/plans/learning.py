@@ -95,7 +95,7 @@ def model_report(trained: learning.TrainedModel, validation_rows: DataFrame, mod
                  threshold: float = 80.0) -> DataFrame:
     """One-row report of a model on its validation rows."""
     scored = trained.score(validation_rows)
-    pr = metrics.confusion_sweep(scored, [threshold], extra_aggs={"evaluation_row_count": F.count("*")})
+    pr = metrics.confusion_sweep(scored, [threshold], extra_counts={"evaluation_row_count": F.lit(True)})
     return pr.select(
         F.lit(model_version).alias("model_version"),
         F.lit(int(trained.training_row_count)).cast("bigint").alias("training_row_count"),

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import features, triage
+from riskloom.operators import features, temporal, triage
 from riskloom.sources.tables import read_table
 
 DEFAULT_RUN_TIME = dt.datetime(2026, 5, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -78,10 +78,14 @@ def dry_run(candidates: DataFrame, snapshots: DataFrame, actions: DataFrame, run
     t = F.lit(run_time).cast("timestamp")
     open_c = candidates.filter((F.col("decision") == triage.ACTION_CANDIDATE) & (F.col("candidate_status") == triage.OPEN))
     newest = triage.supersede_open(open_c).select("action_candidate_id", F.col("candidate_status").alias("__st"))
-    acted = actions.select(F.col("user_id").alias("__u"), F.col("action_time").alias("__at")).filter(F.col("__at") <= t)
+    acted = actions.filter(F.col("action_time") <= t).select("user_id", "action_time")
+    next_action = temporal.nearest(
+        open_c.select("user_id", "as_of_time"), acted, direction=temporal.FORWARD, inclusive=True,
+        event_time="action_time",
+    )
     handled = (
         open_c.select("action_candidate_id", "user_id", "as_of_time")
-        .join(acted, (F.col("user_id") == F.col("__u")) & (F.col("__at") >= F.col("as_of_time")), "left_semi")
+        .join(next_action.filter(F.col("found_time").isNotNull()), ["user_id", "as_of_time"])
         .select("action_candidate_id", F.lit(True).alias("__handled"))
     )
     keys = open_c.select("user_id", t.alias("as_of_time")).distinct()

@@ -30,8 +30,9 @@ def warehouse_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def labeled_feature_export(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    """Export labeled set A feature rows (24 columns) as one headed CSV
-    sorted by account; returns the file read back with declared types."""
+    """Export labeled set A feature rows (24 columns) as a headed CSV sorted
+    by account (range-partitioned part files in name order); returns the
+    export read back with declared types."""
     path = path or join_path(new_job_dir(spark, "export"), "labeled_feature_rows.csv")
     csv.write_feature_csv(features.labeled_feature_rows(spark, base_dir), path)
     raw = csv.read_text_csv(spark, path)

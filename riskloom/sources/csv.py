@@ -50,12 +50,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
-def write_feature_csv(df: DataFrame, path: str, *, sort_by: str = "user_id", single_file: bool = True) -> None:
-    """Write a headed CSV sorted by ``sort_by``. A single file funnels the
-    rows through one writer, which suits label-sized exports (rows are bounded
-    by human verdicts); set ``single_file=False`` for range-partitioned parts
-    whose concatenation in name order is sorted."""
-    ordered = df.orderBy(sort_by)
-    if single_file:
-        ordered = ordered.coalesce(1)
-    write_csv(ordered, path)
+def write_feature_csv(df: DataFrame, path: str, *, sort_by: str = "user_id") -> None:
+    """Write a headed CSV sorted by ``sort_by``: the sort range-partitions the
+    rows, so the part files in name order hold the rows in order, each with
+    its header, and no single task writes the whole export."""
+    write_csv(df.orderBy(sort_by), path)

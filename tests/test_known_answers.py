@@ -201,3 +201,19 @@ def test_positions_follow_the_global_order(spark):
     rows = with_position(df, [F.col("v").desc(), F.col("k")], "pos", partitions=7).collect()
     assert [r.pos for r in rows] == list(range(1, 501))
     assert [r.v for r in rows] == sorted((r.v for r in rows), reverse=True)
+
+
+def test_long_threshold_lists_agree_with_short_ones(spark):
+    df = scored(spark, [1, 0, 1, 1, 0, 1, None, 0, 1], [95, 85, 40, float("nan"), 10, 100, 99, 80, None])
+    long_list = [float(t) for t in range(100, -1, -1)] + [50.0, 50.0]
+    assert len(set(long_list)) > metrics.DIRECT_SWEEP_LIMIT
+    long_rows = metrics.confusion_sweep(df, long_list).collect()
+    assert [r.threshold for r in long_rows] == long_list
+    for r in long_rows:
+        short = metrics.confusion_sweep(df, [r.threshold]).first()
+        assert tuple(short) == tuple(r)
+    empty = metrics.confusion_sweep(df.filter("false"), long_list).collect()
+    assert len(empty) == len(long_list) and all(r.tp == 0 and r.fn == 0 for r in empty)
+    by = metrics.confusion_sweep(df.withColumn("g", F.col("label_value") % 2), long_list, by=["g"],
+                                 extra_counts={"n": F.lit(True)}).collect()
+    assert {r.g for r in by} == {0, 1} and len(by) == 2 * len(long_list)

@@ -187,3 +187,32 @@ def test_lookback_equals_brute_force(spark, events, targets):
             int(any(within(e, hour) and e[3] == "contact_created" for e in ev_rows)),
         )
         assert got[(u, naive(t))] == want, (u, t)
+
+
+times = st.integers(min_value=0, max_value=6 * 24 * 3600).map(lambda s: BASE + dt.timedelta(seconds=s * 60 % (6 * 86400)))
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    events=st.lists(st.tuples(st.sampled_from(["a", "b"]), times, st.integers(0, 2)), max_size=25),
+    targets=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), times), min_size=1, max_size=8),
+    direction=st.sampled_from([temporal.BACKWARD, temporal.FORWARD]),
+    inclusive=st.booleans(),
+)
+def test_nearest_equals_brute_force(spark, events, targets, direction, inclusive):
+    ev = spark.createDataFrame(events or [("z", BASE, 0)], "user_id string, event_time timestamp, v int")
+    tg = _targets(spark, targets)
+    out = {
+        (r["user_id"], r["as_of_time"]): (r["found_time"], r["v"])
+        for r in temporal.nearest(tg, ev, ["v"], direction=direction, inclusive=inclusive).collect()
+    }
+    for u, t in set(targets):
+        if direction == temporal.BACKWARD:
+            cands = [e for e in events if e[0] == u and (e[1] <= t if inclusive else e[1] < t)]
+            best = max((e[1] for e in cands), default=None)
+        else:
+            cands = [e for e in events if e[0] == u and (e[1] >= t if inclusive else e[1] > t)]
+            best = min((e[1] for e in cands), default=None)
+        want_v = min((e[2] for e in cands if e[1] == best), default=None)
+        got_t, got_v = out[(u, naive(t))]
+        assert (got_t, got_v) == ((naive(best) if best else None), want_v), (u, t, direction, inclusive)
