@@ -39,7 +39,8 @@ def labeled_feature_export(spark: SparkSession, base_dir: str, path: str | None
     kinds = {f.name: f.dataType for f in schemas.FEATURE_ROWS.fields}
     kinds.update({"email_verified": "int", "phone_verified": "int", "profile_completeness": "int",
                   "bio_length": "int", "avatar_uploaded": "int"})
-    return raw.select(*[F.col(c).cast(kinds[c]).alias(c) if c in kinds else F.col(c) for c in raw.columns])
+    typed = raw.select(*[F.col(c).cast(kinds[c]).alias(c) if c in kinds else F.col(c) for c in raw.columns])
+    return typed.orderBy("user_id")
 
 
 def evaluation_tables_build(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
