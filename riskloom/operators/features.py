@@ -115,10 +115,22 @@ def _not_one(c: str) -> Column:
     return F.coalesce(F.col(c) != F.lit(1), F.lit(True))
 
 
-def profile_features(targets: DataFrame, accounts: DataFrame, profiles: DataFrame, state: DataFrame,
-                     counts: DataFrame) -> DataFrame:
+def _target_rows(keys: DataFrame, accounts: DataFrame, profiles: DataFrame, state: DataFrame, counts: DataFrame,
+                 account_cols: list[str], profile_cols: list[str]) -> DataFrame:
+    """Each target key with its as-of state, lookback counts, account and
+    profile columns: the two keyed results join on the target key first, then
+    the dimensions on the account."""
+    return (
+        keys.join(state, ["user_id", "as_of_time"])
+        .join(counts, ["user_id", "as_of_time"])
+        .join(accounts.select("user_id", *account_cols), "user_id")
+        .join(profiles.select("user_id", *profile_cols), "user_id")
+    )
+
+
+def _profile_columns() -> dict[str, Column]:
     """Account age, composite profile signal, avatar flag, partition date and
-    status, for targets with an account, a profile and an as-of snapshot."""
+    status of a joined target row."""
     t = F.col("as_of_time")
     avatar = F.coalesce(F.col("avatar_uploaded_at") < t, F.lit(False))
     signal = (
@@ -129,22 +141,23 @@ def profile_features(targets: DataFrame, accounts: DataFrame, profiles: DataFram
         + F.when(_not_one("phone_verified"), 1).otherwise(0)
         + F.when(F.coalesce(F.col("profile_completeness") < 50, F.lit(False)), 1).otherwise(0)
     )
-    keyed = (
-        targets.select("user_id", "as_of_time").distinct()
-        .join(accounts.select("user_id", "created_at"), "user_id")
-        .join(profiles.select("user_id", "profile_created_at", "avatar_uploaded_at"), "user_id")
-        .join(state, ["user_id", "as_of_time"])
-        .join(counts.select("user_id", "as_of_time", "profile_updated_24h"), ["user_id", "as_of_time"])
-    )
-    return keyed.select(
-        "user_id",
-        "as_of_time",
-        elapsed_minutes("created_at", "as_of_time").alias("account_age_minutes"),
-        signal.cast("bigint").alias("profile_updates_24h"),
-        F.when(avatar, 1).otherwise(0).cast("int").alias("avatar_uploaded"),
-        F.to_date(t).alias("partition_date"),
-        F.col("account_status").alias("account_status_as_of"),
-    )
+    return {
+        "account_age_minutes": elapsed_minutes("created_at", "as_of_time"),
+        "profile_updates_24h": signal.cast("bigint"),
+        "avatar_uploaded": F.when(avatar, 1).otherwise(0).cast("int"),
+        "partition_date": F.to_date(t),
+        "account_status_as_of": F.col("account_status"),
+    }
+
+
+def profile_features(targets: DataFrame, accounts: DataFrame, profiles: DataFrame, state: DataFrame,
+                     counts: DataFrame) -> DataFrame:
+    """Account age, composite profile signal, avatar flag, partition date and
+    status, for targets with an account, a profile and an as-of snapshot."""
+    keys = targets.select("user_id", "as_of_time").distinct()
+    rows = _target_rows(keys, accounts, profiles, state, counts.select("user_id", "as_of_time", "profile_updated_24h"),
+                        ["created_at"], ["profile_created_at", "avatar_uploaded_at"])
+    return rows.select("user_id", "as_of_time", *[c.alias(n) for n, c in _profile_columns().items()])
 
 
 SET_A_COLUMNS = [
@@ -166,29 +179,25 @@ def snapshot_feature_rows(targets: DataFrame, accounts: DataFrame, profiles: Dat
     profile and is ``active`` in its as-of snapshot; no label.
 
     The as-of state and the lookback counts are each computed once per
-    distinct target; everything else is equi-joins on the target key.
+    distinct target; inactive targets are dropped before the joins, and each
+    table is joined once.
     """
     keys = targets.select("user_id", "as_of_time", "target_source").dropDuplicates(["user_id", "as_of_time"])
-    state = snapshot_state(keys, snapshots)
+    state = snapshot_state(keys, snapshots).filter(F.col("account_status") == F.lit("active"))
     counts = event_counts(keys, behavior)
-    prof = profile_features(keys, accounts, profiles, state, counts)
-    t = F.col("as_of_time")
-    rows = (
-        prof.join(keys, ["user_id", "as_of_time"])
-        .join(counts, ["user_id", "as_of_time"])
-        .join(state.select("user_id", "as_of_time", "plan", "email_verified", "phone_verified", "profile_completeness"),
-              ["user_id", "as_of_time"])
-        .join(accounts.select("user_id", "signup_method", "initial_country"), "user_id")
-        .join(profiles.select("user_id", "bio_length"), "user_id")
-        .filter(F.col("account_status_as_of") == F.lit("active"))
+    rows = _target_rows(
+        keys, accounts, profiles, state.drop("snapshot_time"), counts,
+        ["created_at", "signup_method", "initial_country"],
+        ["profile_created_at", "avatar_uploaded_at", "bio_length"],
     )
+    prof = _profile_columns()
     return rows.select(
         "user_id",
         "as_of_time",
-        "account_age_minutes",
+        prof["account_age_minutes"].alias("account_age_minutes"),
         F.col("contacts_24h").cast("bigint").alias("contacts_24h"),
         F.col("messages_1h").cast("bigint").alias("messages_1h"),
-        "profile_updates_24h",
+        prof["profile_updates_24h"].alias("profile_updates_24h"),
         F.col("new_device_logins_24h").cast("bigint").alias("device_count_24h"),
         F.col("failed_logins_24h").cast("bigint").alias("failed_login_count_24h"),
         F.col("country_changes_24h").cast("bigint").alias("login_country_changes_24h"),
@@ -196,16 +205,16 @@ def snapshot_feature_rows(targets: DataFrame, accounts: DataFrame, profiles: Dat
         rounded_ratio("recipient_blocks_24h", "messages_24h").alias("recipient_block_rate_24h"),
         rounded_ratio("link_messages_1h", "messages_1h").alias("message_link_ratio_1h"),
         "plan",
-        F.to_date(t).alias("partition_date"),
+        prof["partition_date"].alias("partition_date"),
         "target_source",
         "signup_method",
         "initial_country",
-        "account_status_as_of",
+        prof["account_status_as_of"].alias("account_status_as_of"),
         "email_verified",
         "phone_verified",
         "profile_completeness",
         "bio_length",
-        "avatar_uploaded",
+        prof["avatar_uploaded"].alias("avatar_uploaded"),
     )
 
 
