@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import features, labeling, temporal
+from riskloom.session import materialize
 from riskloom.sources import staging
 from riskloom.sources.tables import read_table
 
@@ -31,19 +32,25 @@ def evaluation_targets(spark: SparkSession, base_dir: str, scheduled_time=labeli
     return labeling.evaluation_targets(human_labels(spark, base_dir), _t(spark, base_dir, "accounts"), scheduled_time)
 
 
+def _stored_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The evaluation targets, computed once per job: the lookback, the as-of
+    lookup and the joins all read this one stored copy."""
+    return materialize(evaluation_targets(spark, base_dir))
+
+
 def lookback_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Behaviour-event counts of each target over 24 hours and 1 hour."""
-    return features.event_counts(evaluation_targets(spark, base_dir), _t(spark, base_dir, "behavior_logs"))
+    return features.event_counts(_stored_targets(spark, base_dir), _t(spark, base_dir, "behavior_logs"))
 
 
 def snapshot_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """The account state valid at each target time."""
-    return features.snapshot_state(evaluation_targets(spark, base_dir), _t(spark, base_dir, "status_snapshots"))
+    return features.snapshot_state(_stored_targets(spark, base_dir), _t(spark, base_dir, "status_snapshots"))
 
 
 def account_profile_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Account age, composite profile signal, avatar flag, partition date and status per target."""
-    targets = evaluation_targets(spark, base_dir)
+    targets = _stored_targets(spark, base_dir)
     state = features.snapshot_state(targets, _t(spark, base_dir, "status_snapshots"))
     counts = features.event_counts(targets, _t(spark, base_dir, "behavior_logs"))
     return features.profile_features(
@@ -59,7 +66,7 @@ def lookback_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
 def snapshot_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full set A feature rows for targets of active accounts (no label)."""
     return features.snapshot_feature_rows(
-        evaluation_targets(spark, base_dir),
+        _stored_targets(spark, base_dir),
         _t(spark, base_dir, "accounts"),
         _t(spark, base_dir, "account_profiles"),
         _t(spark, base_dir, "status_snapshots"),
@@ -97,7 +104,10 @@ def targets_with_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _set_b_targets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return targets_with_negatives(spark, base_dir).join(stage_accounts(spark, base_dir).select("user_id"), "user_id")
+    """Set B targets of existing accounts, computed once per job."""
+    return materialize(
+        targets_with_negatives(spark, base_dir).join(stage_accounts(spark, base_dir).select("user_id"), "user_id")
+    )
 
 
 def lookback_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,7 +127,7 @@ def lookback_event_flag(spark: SparkSession, base_dir: str) -> DataFrame:
 def event_window_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Account age, window counts and unrounded ratios per set B target."""
     return features.event_feature_rows(
-        targets_with_negatives(spark, base_dir),
+        materialize(targets_with_negatives(spark, base_dir)),
         stage_accounts(spark, base_dir),
         stage_behavior(spark, base_dir),
         include_login_features=False,
@@ -127,7 +137,8 @@ def event_window_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def event_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labeled set B feature rows with all ten features and the current plan."""
     return features.event_feature_rows(
-        targets_with_negatives(spark, base_dir), stage_accounts(spark, base_dir), stage_behavior(spark, base_dir)
+        materialize(targets_with_negatives(spark, base_dir)), stage_accounts(spark, base_dir),
+        stage_behavior(spark, base_dir),
     )
 
 

@@ -83,3 +83,11 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path) if path.startswith("/") else path
+
+
+def materialize(df):
+    """Write a DataFrame that several branches of one job read to the shared
+    checkpoint folder and return the stored copy: it is computed once, and a
+    lost executor re-reads it instead of recomputing its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
