@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the evaluation jobs.
+"""Oracle SQL (DuckDB dialect) for the evaluation jobs.
 
 Each constant states in plain SQL what one job in ``riskloom.plans.evaluation``
 returns, over views named after the stored tables. The test suite runs them in

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature jobs in
+"""Oracle SQL (DuckDB dialect) for the feature jobs in
 ``riskloom.plans.features``.
 
 The statements use the plain formulation — a range join of every target with

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sampling jobs whose results are
+"""Oracle SQL (DuckDB dialect) for the sampling jobs whose results are
 fixed by their inputs (which rows a seeded draw picks is not; its sizes are)."""
 
 _REASON = """CASE

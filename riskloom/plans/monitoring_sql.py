@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact monitoring jobs."""
+"""Oracle SQL (DuckDB dialect) for the exact monitoring jobs."""
 
 from riskloom.plans.features_sql import HUMAN_LABELS_SQL
 from riskloom.plans.operations_sql import RUN_LOG_READ_SQL

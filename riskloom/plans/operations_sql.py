@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the operational jobs in
+"""Oracle SQL (DuckDB dialect) for the operational jobs in
 ``riskloom.plans.operations`` whose results are fixed by their inputs."""
 
 _IN_RANGE = "NOT isnan(risk_score) AND risk_score BETWEEN 0 AND 100"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for scoring-target selection at
+"""Oracle SQL (DuckDB dialect) for scoring-target selection at
 2026-05-15 00:00 UTC."""
 
 SCORING_TARGET_SELECTION_SQL = """WITH t AS (SELECT TIMESTAMPTZ '2026-05-15 00:00:00+00' AS run_time),

@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test-table folders and a
-DuckDB runner for the reference SQL."""
+DuckDB runner for the oracle SQL."""
 
 from __future__ import annotations
 

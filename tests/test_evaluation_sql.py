@@ -1,4 +1,4 @@
-"""Each evaluation job agrees with its reference SQL run in DuckDB."""
+"""Each evaluation job agrees with its oracle SQL run in DuckDB."""
 
 import pytest
 

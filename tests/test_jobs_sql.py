@@ -1,5 +1,5 @@
 """Feature, operational, monitoring and sampling jobs agree with their
-reference SQL run in DuckDB, on the regular and the dirty tables."""
+oracle SQL run in DuckDB, on the regular and the dirty tables."""
 
 import pytest
 
