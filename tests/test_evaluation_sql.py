@@ -36,7 +36,7 @@ ORDERED = {"threshold_sweep": [0], "evaluate_scorer": [0], "score_buckets": [0],
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_oracle_sql(spark, name, scale):
     from tests.conftest import sf_dir
 
     base = sf_dir(scale)

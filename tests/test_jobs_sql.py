@@ -65,7 +65,7 @@ ORDERED = {"review_queue": [14], "review_queue_top_k": [0], "labeled_feature_exp
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_oracle_sql(spark, name, scale):
     base = sf_dir(scale)
     job, sql = CASES[name]
     assert_same_rows(job(spark, base), duck_rows(base, sql), ORDERED.get(name))
