@@ -9,12 +9,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all timestamps, adaptive execution for
-# runtime re-planning of joins and skewed partitions.
+# runtime re-planning of joins, coalescing of small shuffle partitions and
+# splitting of skewed ones (a partition over 5x the median and 256 MB is
+# split), 128 MB scan splits and shuffle targets, and a broadcast limit that
+# Spark checks against the measured size of each join side.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.ui.explainMode": "formatted",
 }
 
