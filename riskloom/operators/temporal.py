@@ -160,7 +160,9 @@ def lookback(
         expanded = expanded.withColumn(f"__in{w}", inside(w))
 
     # Whole buckets read the pre-aggregated rows.
-    whole_rows = expanded.filter("__whole").join(per_bucket.hint("shuffle_hash"), ["__k", "__b"], "inner")
+    # Both joins hash the target side (a few rows per target per partition)
+    # and stream the event side, which is never sorted or held in memory.
+    whole_rows = expanded.filter("__whole").hint("shuffle_hash").join(per_bucket, ["__k", "__b"], "inner")
     whole_parts = [F.col("__k"), F.col("__t")]
     for i, m in enumerate(measures):
         hit = F.col(f"__in{m.window_micros}")
@@ -171,7 +173,8 @@ def lookback(
     from_whole = whole_rows.select(*whole_parts)
 
     # Edge buckets are tested event by event.
-    edge_rows = expanded.filter(~F.col("__whole")).drop(*[f"__in{w}" for w in widths]).join(ev, ["__k", "__b"], "inner")
+    edge_targets = expanded.filter(~F.col("__whole")).drop(*[f"__in{w}" for w in widths])
+    edge_rows = edge_targets.hint("shuffle_hash").join(ev, ["__k", "__b"], "inner")
     edge_parts = [F.col("__k"), F.col("__t")]
     for i, m in enumerate(measures):
         hit = F.col(f"__c{i}") & (F.col("__et") >= F.col("__tm") - F.lit(m.window_micros)) & (F.col("__et") < F.col("__tm"))
