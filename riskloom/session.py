@@ -49,7 +49,13 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
     folder = spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+        return spark.sparkContext.getCheckpointDir() or configured
+    return None
 
 
 def shared_dir(spark: SparkSession) -> str:
