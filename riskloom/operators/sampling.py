@@ -8,7 +8,9 @@ the table to one task, so instead:
 1. the top 16 bits of the hash give at most 65,536 buckets per group, whose
    sizes are counted (one small aggregate, bounded whatever the table size);
 2. whole buckets below the one that reaches k are taken outright;
-3. only the single bucket that straddles k is ranked, inside itself.
+3. only the single bucket that straddles k is ranked, inside itself, after
+   identical rows are collapsed into one row with a count (so a group of
+   copies of any size is never gathered in one task).
 
 The draw is fixed by the seed and the row contents, so it does not depend on
 partitioning or file order; identical repeated rows are interchangeable.
@@ -121,11 +123,26 @@ def first_k_by_hash(
     marked = hashed.join(F.broadcast(cut_df), [group], "left")
     below = marked.filter(F.col("__b") < F.col("__cut")).withColumn(flag, F.lit(True))
     above = marked.filter(~is_true(F.col("__b") <= F.col("__cut"))).withColumn(flag, F.lit(False))
+    # The straddling bucket: identical rows share a hash, so they are first
+    # collapsed map-side into one row with a count; only distinct rows are
+    # ranked, and each is re-emitted as many times as its copies are taken
+    # and left. A group of copies of any size never meets in one task.
     straddle = marked.filter(F.col("__b") == F.col("__cut"))
-    ranked = straddle.withColumn(
-        flag, F.row_number().over(Window.partitionBy(group, "__b").orderBy("__h")) <= F.col("__rest")
+    distinct_rows = straddle.groupBy(group, "__b", "__h", "__rest").agg(
+        F.count("*").alias("__n"), F.first(F.struct(*[F.col(c) for c in df.columns])).alias("__row")
     )
-    return below.unionByName(above).unionByName(ranked).select(*df.columns, flag)
+    before = F.coalesce(
+        F.sum("__n").over(Window.partitionBy(group, "__b").orderBy("__h").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0),
+    )
+    taken = F.least(F.greatest(F.col("__rest") - before, F.lit(0)), F.col("__n"))
+    counted = distinct_rows.select("__row", taken.cast("int").alias("__t"), F.col("__n").cast("int").alias("__n"))
+    taken_rows = counted.select(F.explode(F.array_repeat("__row", F.col("__t"))).alias("__r"), F.lit(True).alias(flag))
+    left_rows = counted.select(
+        F.explode(F.array_repeat("__row", F.col("__n") - F.col("__t"))).alias("__r"), F.lit(False).alias(flag)
+    )
+    ranked = taken_rows.unionByName(left_rows).select(*[F.col(f"__r.{c}").alias(c) for c in df.columns], flag)
+    return below.select(*df.columns, flag).unionByName(above.select(*df.columns, flag)).unionByName(ranked)
 
 
 def round_half_even(x: float) -> int:

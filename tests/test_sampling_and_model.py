@@ -94,3 +94,15 @@ def test_saved_model_reloads_and_replays_split(spark, tmp_path):
     assert {r.score_source for r in rows} == {"ml_model"}
     _, meta = learning.load(spark, str(tmp_path / "logreg_v001"))
     assert meta["model_version"] == "logreg_v001" and meta["random_state"] == 0
+
+
+def test_first_k_with_many_identical_rows(spark):
+    # Two thirds of the rows are copies of one row.
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") < 2000, F.lit(7)).otherwise(F.col("id")).alias("v"), F.lit("g").alias("g")
+    )
+    for k in (1, 500, 1999, 2500, 3000):
+        marked = sampling.first_k_by_hash(df, {"g": k}, group="g", seed=1)
+        assert marked.filter("__take").count() == k
+        assert marked.count() == 3000
+        assert marked.groupBy("v").count().filter("v = 7").first()["count"] == 2000
