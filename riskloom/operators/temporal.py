@@ -12,11 +12,13 @@ account is quadratic for busy accounts, and one busy account can hold a large
 share of the log. Instead, events are cut into fixed time buckets (one hour by
 default):
 
-1. Events are hash-partitioned once by ``(account, bucket)``; exact repeats of
-   an event id are dropped inside that partitioning (a repeat has the same
-   account and time, so it lands in the same bucket).
+1. Events are projected to the few columns the measures need and exact
+   repeats are dropped by a ``distinct`` that combines map-side: copies of an
+   event collapse before the shuffle, and the shuffle hashes the event id as
+   well, so neither a burst of copies nor a hot account-hour lands in one task.
 2. Each ``(account, bucket)`` is pre-aggregated into one row of partial
-   counts and small value sets. A busy account becomes one row per bucket.
+   counts and small value sets, again combined map-side. A busy account
+   becomes one row per bucket.
 3. Each target is expanded to the buckets its widest window touches. Buckets
    that lie wholly inside or wholly outside every window read the
    pre-aggregated row; only the few edge buckets (at most three per target for
@@ -24,8 +26,9 @@ default):
 4. Partial results and a zero row per target are unioned and summed per
    target, so idle targets get zeros without an outer join.
 
-The result is exact at microsecond precision, and no single task ever holds
-more than one bucket of one account's raw events.
+The result is exact at microsecond precision. The edge join is an equi-join
+on ``(account, bucket)`` whose event side adaptive execution splits when one
+bucket is skewed; the target side is hashed.
 
 Nearest-event lookup
 --------------------
@@ -115,8 +118,7 @@ def lookback(
         events.select(*proj)
         .filter(F.col("__k").isNotNull() & F.col("__et").isNotNull())
         .withColumn("__b", _bucket(F.col("__et"), bucket_micros))
-        .repartition("__k", "__b")
-        .dropDuplicates(["__k", "__b", "__id"])
+        .distinct()
     )
 
     # 2. One pre-aggregated row per (account, bucket).
@@ -126,9 +128,9 @@ def lookback(
             pre_aggs.append(F.collect_set(F.when(F.col(f"__c{i}"), F.col(f"__v{i}"))).alias(f"__m{i}"))
         else:
             pre_aggs.append(F.count_if(F.col(f"__c{i}")).alias(f"__m{i}"))
-    # The latest event time keeps ``__et`` in this branch's projection, so the
-    # edge branch below reads the very same shuffle output (one scan and one
-    # exchange of the event log for both branches).
+    # The latest event time keeps ``__et`` in this branch's projection, so both
+    # branches read the same de-duplicated events (one scan and one
+    # de-duplicating exchange of the event log).
     per_bucket = ev.groupBy("__k", "__b").agg(*pre_aggs, F.max("__et").alias("__last_et")).filter(
         F.col("__last_et").isNotNull()
     )
