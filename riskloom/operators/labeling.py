@@ -108,31 +108,30 @@ def current_review_labels(labels: DataFrame) -> DataFrame:
     verdict wins; verdicts disagreeing at that latest instant give a null
     label; ``reversed`` marks an earlier verdict that differs from a latest one.
 
-    Two aggregations keyed by account, both partially aggregated map-side, so
-    an account with a long history never gathers its rows in one place.
+    Two aggregations, both combined map-side and neither joined back: first
+    per (account, instant), then per account, where the latest instant's
+    verdicts are read off a max over (time, verdicts) structs. An earlier
+    verdict differs from a latest one exactly when there is an earlier
+    instant and the account's verdicts are not all the same.
     """
-    latest = labels.groupBy("user_id").agg(
-        F.max("label_time").alias("label_time"), F.count_distinct("event_id").alias("verdict_count")
+    per_instant = labels.groupBy("user_id", "label_time").agg(
+        F.min("label_value").alias("lo"), F.max("label_value").alias("hi"), F.count_distinct("event_id").alias("n")
     )
-    at_latest = labels.join(latest.select("user_id", F.col("label_time").alias("__lt")), "user_id")
-    is_last = F.col("label_time") == F.col("__lt")
-    summary = at_latest.groupBy("user_id").agg(
-        F.min(F.when(is_last, F.col("label_value"))).alias("__lo"),
-        F.max(F.when(is_last, F.col("label_value"))).alias("__hi"),
-        F.min(F.when(~is_last, F.col("label_value"))).alias("__elo"),
-        F.max(F.when(~is_last, F.col("label_value"))).alias("__ehi"),
+    per_account = per_instant.groupBy("user_id").agg(
+        F.max(F.struct("label_time", "lo", "hi")).alias("__last"),
+        F.min("lo").alias("__all_lo"),
+        F.max("hi").alias("__all_hi"),
+        F.count("*").alias("__instants"),
+        F.sum("n").alias("verdict_count"),
     )
-    # An earlier verdict differs from a latest one unless every one of them
-    # equals a single common value.
-    differs = F.coalesce(
-        (F.col("__elo").isNotNull())
-        & ~((F.col("__elo") == F.col("__ehi")) & (F.col("__lo") == F.col("__hi")) & (F.col("__elo") == F.col("__lo"))),
-        F.lit(False),
+    last_lo, last_hi = F.col("__last.lo"), F.col("__last.hi")
+    reversed_ = (F.col("__instants") > 1) & (
+        ~last_lo.eqNullSafe(last_hi) | ~F.col("__all_lo").eqNullSafe(F.col("__all_hi"))
     )
-    return latest.join(summary, "user_id").select(
+    return per_account.select(
         "user_id",
-        "label_time",
-        F.when(F.col("__lo") == F.col("__hi"), F.col("__lo")).cast("int").alias("label_value"),
+        F.col("__last.label_time").alias("label_time"),
+        F.when(last_lo == last_hi, last_lo).cast("int").alias("label_value"),
         F.col("verdict_count").cast("bigint").alias("verdict_count"),
-        differs.alias("reversed"),
+        F.coalesce(reversed_, F.lit(False)).alias("reversed"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import features, temporal, triage
+from riskloom.session import materialize
 from riskloom.sources.tables import read_table
 
 DEFAULT_RUN_TIME = dt.datetime(2026, 5, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -76,7 +77,10 @@ def dry_run(candidates: DataFrame, snapshots: DataFrame, actions: DataFrame, run
     account not active at the run time, or a newer open candidate exists for
     the account."""
     t = F.lit(run_time).cast("timestamp")
-    open_c = candidates.filter((F.col("decision") == triage.ACTION_CANDIDATE) & (F.col("candidate_status") == triage.OPEN))
+    # Several branches read the open candidates: store them once.
+    open_c = materialize(
+        candidates.filter((F.col("decision") == triage.ACTION_CANDIDATE) & (F.col("candidate_status") == triage.OPEN))
+    )
     newest = triage.supersede_open(open_c).select("action_candidate_id", F.col("candidate_status").alias("__st"))
     acted = actions.filter(F.col("action_time") <= t).select("user_id", "action_time")
     next_action = temporal.nearest(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.ordering import with_position
 from riskloom.operators import metrics, sampling, triage
+from riskloom.operators.labeling import current_review_labels
 from riskloom.operators.contracts import ContractError, require_columns, score_violations
 from riskloom.sources import schemas
 
@@ -217,3 +218,22 @@ def test_long_threshold_lists_agree_with_short_ones(spark):
     by = metrics.confusion_sweep(df.withColumn("g", F.col("label_value") % 2), long_list, by=["g"],
                                  extra_counts={"n": F.lit(True)}).collect()
     assert {r.g for r in by} == {0, 1} and len(by) == 2 * len(long_list)
+
+
+def test_current_review_labels(spark):
+    t = dt.datetime(2026, 5, 1, tzinfo=UTC)
+    later = t + dt.timedelta(days=1)
+    rows = [
+        ("a1", "flip", t, 1), ("a2", "flip", later, 0),                   # reversed to clean
+        ("b1", "split", t, 0), ("b2", "split", later, 0), ("b3", "split", later, 1),  # disagree at the end
+        ("c1", "steady", t, 1), ("c2", "steady", later, 1),               # same verdict twice
+        ("d1", "once", t, 0),                                             # a single verdict
+        ("e1", "tie", t, 0), ("e2", "tie", t, 1),                         # one instant, two verdicts
+    ]
+    labels = spark.createDataFrame(rows, "event_id string, user_id string, label_time timestamp, label_value int")
+    out = {r.user_id: r for r in current_review_labels(labels).collect()}
+    assert (out["flip"].label_value, out["flip"].reversed, out["flip"].verdict_count) == (0, True, 2)
+    assert (out["split"].label_value, out["split"].reversed, out["split"].verdict_count) == (None, True, 3)
+    assert (out["steady"].label_value, out["steady"].reversed) == (1, False)
+    assert (out["once"].label_value, out["once"].reversed, out["once"].verdict_count) == (0, False, 1)
+    assert (out["tie"].label_value, out["tie"].reversed) == (None, False)
