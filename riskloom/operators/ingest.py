@@ -16,9 +16,10 @@ EVENT_COLUMNS = [
 
 
 def properties_ok(props: str = "event_properties") -> Column:
-    """True when the properties are null or parse as a JSON object."""
+    """True when the properties are null or parse as a JSON object (the keys
+    of the outermost object are null for any other text, valid or not)."""
     c = F.col(props)
-    return c.isNull() | F.from_json(c, "map<string,string>").isNotNull()
+    return c.isNull() | F.json_object_keys(c).isNotNull()
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
