@@ -10,7 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from riskloom.functions.rules import RULE_SETS
 from riskloom.operators import features, temporal
+from riskloom.plans import features as jobs
+from riskloom.sources.tables import read_table
+from tests.conftest import norm_rows, sf_dir
 from riskloom.operators.temporal import count_of, distinct_of, flag_of
 
 UTC = dt.timezone.utc
@@ -216,3 +220,24 @@ def test_nearest_equals_brute_force(spark, events, targets, direction, inclusive
         want_v = min((e[2] for e in cands if e[1] == best), default=None)
         got_t, got_v = out[(u, naive(t))]
         assert (got_t, got_v) == ((naive(best) if best else None), want_v), (u, t, direction, inclusive)
+
+
+def test_lookback_does_not_depend_on_partitioning(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = norm_rows(jobs.event_feature_rows(spark, sf_dir("odd")).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "29")
+        b = norm_rows(jobs.event_feature_rows(spark, sf_dir("odd")).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
+
+
+def test_rule_scores_ignore_the_label(spark):
+    rows = read_table(spark, sf_dir("odd"), "feature_rows")
+    flipped = rows.withColumn("label_value", 1 - F.coalesce(F.col("label_value"), F.lit(0)))
+    for rules in RULE_SETS.values():
+        a = [r[0] for r in rows.select(rules.score()).collect()]
+        b = [r[0] for r in flipped.select(rules.score()).collect()]
+        assert a == b
