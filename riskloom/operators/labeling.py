@@ -84,7 +84,9 @@ def evaluation_targets(labels: DataFrame, accounts: DataFrame, scheduled_time=DE
         .join(labels.select("user_id").filter(F.col("user_id").isNotNull()), "user_id", "left_anti")
         .select("user_id", scheduled_key.alias("as_of_time"), F.lit(SCHEDULED).alias("target_source"))
     )
-    return labeled.unionByName(never).dropDuplicates(["user_id", "as_of_time"])
+    # Both parts are distinct and disjoint (scheduled keys only for accounts
+    # without any verdict), so their union needs no further de-duplication.
+    return labeled.unionByName(never)
 
 
 def targets_with_negatives(positives: DataFrame, staged_accounts: DataFrame) -> DataFrame:

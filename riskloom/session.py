@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.ui.explainMode": "formatted",
+    # Stored intermediate results are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
