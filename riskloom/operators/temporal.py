@@ -113,7 +113,9 @@ def lookback(
     for i, m in enumerate(measures):
         proj.append(is_true(m.condition).alias(f"__c{i}"))
         if m.kind == DISTINCT:
-            proj.append(m.value.cast("string").alias(f"__v{i}"))
+            # Only rows meeting the condition need the value (often parsed
+            # from JSON), so other rows skip computing it.
+            proj.append(F.when(is_true(m.condition), m.value.cast("string")).alias(f"__v{i}"))
     ev = (
         events.select(*proj)
         .filter(F.col("__k").isNotNull() & F.col("__et").isNotNull())
