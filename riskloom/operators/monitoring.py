@@ -18,8 +18,9 @@ from riskloom.operators.features import json_field
 
 
 def distinct_scores(scores: DataFrame) -> DataFrame:
-    """One row per score_result_id (rows sharing an id are copies)."""
-    return scores.dropDuplicates(["score_result_id"])
+    """One row per score_result_id. Rows sharing an id are identical copies,
+    so a ``distinct`` (a hash aggregate combined map-side) removes them."""
+    return scores.distinct()
 
 
 def label_coverage_by_day(scores: DataFrame, labels: DataFrame, days: int = 7) -> DataFrame:
