@@ -92,7 +92,9 @@ def write_runs(
             raise ValueError(f"{run_col} must not be null")
         folder = run_folder(root, dataset, dt, hour, run_id)
         if path_exists(spark, folder):
-            raise RunExistsError(f"run already written: {folder}")
+            marker = join_path(root, MANIFESTS, f"dataset={dataset}", f"run_id={run_id}")
+            state = "completed" if path_exists(spark, marker) else "left incomplete by a failed write (no marker)"
+            raise RunExistsError(f"run already written, {state}: {folder}")
     data_root = join_path(root, dataset)
     (
         staged.write.mode("append")

@@ -136,3 +136,15 @@ def test_stream_candidates_once_per_score(spark):
     assert out.count() == out.select("score_result_id").distinct().count()
     scores = read_table(spark, sf_dir("odd"), "score_results").filter("risk_score >= 80 AND risk_score <= 100")
     assert out.count() == scores.select("score_result_id").distinct().count()
+
+
+def test_an_unfinished_run_is_reported_as_such(spark, tmp_path):
+    base = sf_dir("sf0.01")
+    root = str(tmp_path)
+    scores = read_table(spark, base, "score_results").limit(3).withColumn("run_id", F.lit("half_done"))
+    # Data without a marker, as a write that failed before completing would leave it.
+    runlog.with_run_partitions(scores, "scored_at").write.partitionBy("dt", "hour", "run_id").json(
+        os.path.join(root, "score_results")
+    )
+    with pytest.raises(runlog.RunExistsError, match="incomplete"):
+        operations.write_score_log(spark, scores, root)
