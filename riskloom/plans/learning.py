@@ -62,9 +62,15 @@ def _split(spark: SparkSession, base_dir: str, validation_size: float = VALIDATI
 
 
 def _trained(spark: SparkSession, base_dir: str) -> tuple[learning.TrainedModel, DataFrame, DataFrame]:
+    """Fit on the training split; the training rows are cached only while
+    the optimiser passes over them."""
     train_rows, validation_rows = _split(spark, base_dir)
-    train_rows = train_rows.persist()
-    return learning.train(train_rows), train_rows, validation_rows
+    cached = train_rows.persist()
+    try:
+        trained = learning.train(cached)
+    finally:
+        cached.unpersist()
+    return trained, train_rows, validation_rows
 
 
 def ml_preprocess(spark: SparkSession, base_dir: str) -> DataFrame:
