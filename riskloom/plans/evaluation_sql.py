@@ -289,3 +289,10 @@ FROM (
   ], lambda x: x IS NOT NULL) AS p
   FROM feature_rows
 ) AS f"""
+
+# The example volume scorer: contacts plus twice the messages, missing counts
+# earning nothing, clipped to [0, 100], with its lineage.
+SCORE_CUSTOM_SQL = """SELECT user_id, as_of_time,
+  CAST(LEAST(GREATEST(coalesce(contacts_24h, 0) + 2 * coalesce(messages_1h, 0), 0), 100) AS DOUBLE) AS risk_score,
+  'custom' AS score_source, 'volume_score_v001' AS score_version
+FROM feature_rows"""

@@ -27,6 +27,7 @@ CASES = {
     "score_conservative": (evaluation.score_conservative, evaluation_sql.SCORE_CONSERVATIVE_SQL),
     "score_recall_heavy": (evaluation.score_recall_heavy, evaluation_sql.SCORE_RECALL_HEAVY_SQL),
     "score_with_lineage": (evaluation.score_with_lineage, evaluation_sql.SCORE_WITH_LINEAGE_SQL),
+    "score_custom": (evaluation.score_custom, evaluation_sql.SCORE_CUSTOM_SQL),
     "score_reason_codes": (evaluation.score_reason_codes, evaluation_sql.SCORE_REASON_CODES_SQL),
     "feature_contract": (evaluation.feature_contract, evaluation_sql.FEATURE_CONTRACT_SQL),
 }
