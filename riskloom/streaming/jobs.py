@@ -7,7 +7,9 @@ sink's contents. Restarting a job with the same checkpoint resumes where it
 stopped: the source offsets and the sink's commit log together make every
 input row land once.
 
-* score results: stateless scoring of arriving feature rows;
+* score results: stateless scoring of arriving feature rows, one read of the
+  source per micro-batch, with results and rejects written to folders keyed
+  by the batch id (a replayed batch overwrites its own folders);
 * action candidates: decisions on arriving score results, de-duplicated by
   score id within a watermark on the score time;
 * behaviour ingest: landing arriving events once per id, de-duplicated
@@ -133,14 +135,44 @@ CANDIDATE_COLUMNS = [
 ]
 
 
+def score_batches(features: DataFrame, root: str, checkpoint: str, run_id: str = STREAM_RUN_ID):
+    """Run stream scoring with one read of the source: each micro-batch is
+    scored once and its score results and rejects are written to folders
+    keyed by the batch id. A batch replayed after a restart overwrites its own
+    folders with the same rows, so every input row lands exactly once."""
+    scores_path, rejects_path = join_path(root, "score_results"), join_path(root, "rejects")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            scored, rejected = score_stream(batch, run_id)
+            scored.write.mode("overwrite").parquet(join_path(scores_path, f"batch_id={batch_id}"))
+            rejected.write.mode("overwrite").parquet(join_path(rejects_path, f"batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    query = (
+        features.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
+    return query
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All batch folders written by a batch-keyed streaming job."""
+    return spark.read.option("basePath", path).parquet(path).drop("batch_id")
+
+
 def stream_score_results(spark: SparkSession, base_dir: str, root: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Score feature rows as they arrive; returns the score log written."""
     root = root or new_job_dir(spark, "stream-scores")
-    scored, rejected = score_stream(stream_table(spark, base_dir, "feature_rows", max_files_per_trigger))
-    run_to_sink(scored, join_path(root, "score_results"), join_path(root, "_checkpoints", "score_results"))
-    run_to_sink(rejected, join_path(root, "rejects"), join_path(root, "_checkpoints", "rejects"))
-    return spark.read.parquet(join_path(root, "score_results")).select(*SCORE_COLUMNS)
+    score_batches(stream_table(spark, base_dir, "feature_rows", max_files_per_trigger), root,
+                  join_path(root, "_checkpoints", "scoring"))
+    return read_batches(spark, join_path(root, "score_results")).select(*SCORE_COLUMNS)
 
 
 def stream_action_candidates(spark: SparkSession, base_dir: str, root: str | None = None,

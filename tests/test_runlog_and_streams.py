@@ -148,3 +148,22 @@ def test_an_unfinished_run_is_reported_as_such(spark, tmp_path):
     )
     with pytest.raises(runlog.RunExistsError, match="incomplete"):
         operations.write_score_log(spark, scores, root)
+
+
+def test_batch_keyed_scoring_survives_restart(spark, tmp_path):
+    base = sf_dir("odd")
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    pieces = str(tmp_path / "pieces")
+    _split_table(spark, base, "feature_rows", "user_id", 4, pieces)
+    root, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for batch in (["part00"], ["part01", "part02", "part03"]):
+        for name in batch:
+            os.rename(os.path.join(pieces, name), os.path.join(src, name))
+        jobs.score_batches(_stream_dir(spark, src, schemas.FEATURE_ROWS), root, ckpt)
+    got = jobs.read_batches(spark, os.path.join(root, "score_results")).drop("scored_at")
+    want, rejected = operations.score_results(read_table(spark, base, "feature_rows"), jobs.STREAM_RUN_ID,
+                                              dt.datetime(2026, 1, 1, tzinfo=UTC))
+    assert norm_rows(got.collect()) == norm_rows(want.drop("scored_at").collect())
+    got_rejects = jobs.read_batches(spark, os.path.join(root, "rejects"))
+    assert got_rejects.count() == rejected.count()
