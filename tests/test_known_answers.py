@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.ordering import with_position
 from riskloom.operators import metrics, sampling, triage
 from riskloom.operators.labeling import current_review_labels
+from riskloom.plans.selection import dry_run
 from riskloom.operators.contracts import ContractError, require_columns, score_violations
 from riskloom.sources import schemas
 
@@ -237,3 +238,36 @@ def test_current_review_labels(spark):
     assert (out["steady"].label_value, out["steady"].reversed) == (1, False)
     assert (out["once"].label_value, out["once"].reversed, out["once"].verdict_count) == (0, False, 1)
     assert (out["tie"].label_value, out["tie"].reversed) == (None, False)
+
+
+def test_dry_run_skip_reasons(spark):
+    t = dt.datetime(2026, 5, 1, tzinfo=UTC)
+    run = dt.datetime(2026, 6, 1, tzinfo=UTC)
+    cands = spark.createDataFrame([
+        candidate("c1", "ok", 90.0, "standard", "open", t),
+        candidate("c2", "acted", 97.0, "high", "open", t),
+        candidate("c3", "gone", 91.0, "standard", "open", t),
+        candidate("c4", "twice", 92.0, "standard", "open", t),
+        candidate("c5", "twice", 93.0, "standard", "open", t + dt.timedelta(hours=1)),
+        candidate("c6", "done", 99.0, "high", "processed", t),
+    ], CANDIDATE_DDL)
+    snaps = spark.createDataFrame(
+        [(u, t - dt.timedelta(days=30), "active", "free", 1, 1, 80) for u in ("ok", "acted", "twice", "done")]
+        + [("gone", t - dt.timedelta(days=30), "active", "free", 1, 1, 80),
+           ("gone", t + dt.timedelta(days=3), "suspended", "free", 1, 1, 80)],
+        "user_id string, snapshot_time timestamp, account_status string, plan string, email_verified int, "
+        "phone_verified int, profile_completeness int",
+    )
+    actions = spark.createDataFrame(
+        [("a1", "acted", t + dt.timedelta(days=1), "human", "human_suspend_abuse", None),
+         ("a2", "ok", t - dt.timedelta(days=1), "human", "human_review_clean", None),     # before the score
+         ("a3", "ok", run + dt.timedelta(days=1), "human", "human_review_clean", None)],  # after the run
+        "event_id string, user_id string, action_time timestamp, actor_type string, action_name string, "
+        "reason_code string",
+    )
+    out = {r.action_candidate_id: r for r in dry_run(cands, snaps, actions, run).collect()}
+    assert set(out) == {"c1", "c2", "c3", "c4", "c5"}
+    assert (out["c1"].would_execute, out["c1"].skip_reason, out["c1"].planned_action) == (True, None, "send_to_review")
+    assert (out["c2"].skip_reason, out["c2"].planned_action) == ("already_handled", "suspend_account")
+    assert out["c3"].skip_reason == "account_not_active"
+    assert out["c4"].skip_reason == "superseded_by_newer_candidate" and out["c5"].would_execute
