@@ -167,3 +167,19 @@ def test_batch_keyed_scoring_survives_restart(spark, tmp_path):
     assert norm_rows(got.collect()) == norm_rows(want.drop("scored_at").collect())
     got_rejects = jobs.read_batches(spark, os.path.join(root, "rejects"))
     assert got_rejects.count() == rejected.count()
+
+
+def test_redelivered_scores_give_one_candidate_across_restarts(spark, tmp_path):
+    base = sf_dir("sf0.01")
+    scores = read_table(spark, base, "score_results")
+    src = str(tmp_path / "src")
+    scores.coalesce(1).write.parquet(os.path.join(src, "first"))
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    jobs.run_to_sink(jobs.candidate_stream(_stream_dir(spark, src, schemas.SCORE_RESULTS)), sink, ckpt)
+    # Later redelivery of the selected scores, arriving after a restart.
+    scores.filter("risk_score >= 80 AND risk_score <= 100").coalesce(1).write.parquet(os.path.join(src, "again"))
+    jobs.run_to_sink(jobs.candidate_stream(_stream_dir(spark, src, schemas.SCORE_RESULTS)), sink, ckpt)
+    out = spark.read.parquet(sink)
+    selected = scores.filter("risk_score >= 80 AND risk_score <= 100").select("score_result_id").distinct().count()
+    assert out.count() == selected
+    assert out.select("score_result_id").distinct().count() == selected
