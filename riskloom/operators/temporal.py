@@ -274,7 +274,12 @@ def nearest(
     # forward inclusively.
     event_first = inclusive if back else not inclusive
     ev_order, tg_order = (0, 1) if event_first else (1, 0)
-    rows = ev.select("__k", "__b", F.col("__et").alias("__at"), F.lit(ev_order).alias("__o"), hit.alias("__hit")).unionByName(
+    target_days = tg.select("__k", "__b").distinct()
+    # Only events on a day that holds a target take part in the same-day pass.
+    ev_on_target_days = ev.join(target_days, ["__k", "__b"], "left_semi")
+    rows = ev_on_target_days.select(
+        "__k", "__b", F.col("__et").alias("__at"), F.lit(ev_order).alias("__o"), hit.alias("__hit")
+    ).unionByName(
         tg.select("__k", "__b", F.col("__t").alias("__at"), F.lit(tg_order).alias("__o"),
                   F.lit(None).cast(hit_type).alias("__hit"))
     )
@@ -290,7 +295,6 @@ def nearest(
     # One summary per (key, day) with events, and the targets' days.
     pick = F.max(hit) if back else F.min(hit)
     summaries = ev.groupBy("__k", "__b").agg(pick.alias("__hit"))
-    target_days = tg.select("__k", "__b").distinct()
     # A target's day must not see its own day's summary (level 1 covers it).
     sum_order, day_order = (1, 0) if back else (0, 1)
     days = summaries.select("__k", "__b", F.lit(sum_order).alias("__o"), "__hit").unionByName(
