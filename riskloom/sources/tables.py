@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.session import join_path
+from riskloom.session import configure, join_path
 from riskloom.sources import schemas
 
 
@@ -25,7 +25,9 @@ def typed(df: DataFrame, schema) -> DataFrame:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan one stored table with its declared schema."""
+    """Scan one stored table with its declared schema. Dates, hours and
+    windows of the jobs are UTC, so the session's time zone is set to UTC."""
+    configure(spark)
     df = spark.read.parquet(table_path(base_dir, name))
     schema = schemas.TABLES.get(name)
     return typed(df, schema) if schema is not None else df
@@ -43,6 +45,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     A table stored as one file is addressed with a glob so the file source can
     list it; a folder of files streams file by file.
     """
+    configure(spark)
     path = table_path(base_dir, name)
     source = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(schemas.TABLES[name])
