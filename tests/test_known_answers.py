@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.ordering import with_position
 from riskloom.operators import metrics, sampling, triage
 from riskloom.operators.labeling import current_review_labels
-from riskloom.plans.selection import dry_run
+from riskloom.plans.selection import dry_run, select_scoring_targets
 from riskloom.operators.contracts import ContractError, require_columns, score_violations
 from riskloom.sources import schemas
 
@@ -271,3 +271,27 @@ def test_dry_run_skip_reasons(spark):
     assert (out["c2"].skip_reason, out["c2"].planned_action) == ("already_handled", "suspend_account")
     assert out["c3"].skip_reason == "account_not_active"
     assert out["c4"].skip_reason == "superseded_by_newer_candidate" and out["c5"].would_execute
+
+
+def test_scoring_target_selection(spark):
+    run = dt.datetime(2026, 5, 15, tzinfo=UTC)
+
+    def hours(h):
+        return run - dt.timedelta(hours=h)
+
+    accounts = spark.createDataFrame(
+        [("new", hours(2)), ("busy", hours(24 * 30)), ("quiet", hours(24 * 30)), ("handled", hours(3)),
+         ("locked", hours(2)), ("future", run + dt.timedelta(hours=1))],
+        "user_id string, created_at timestamp",
+    )
+    snaps = spark.createDataFrame(
+        [(u, hours(48) if u not in ("new", "handled", "locked") else hours(2), "active") for u in
+         ("new", "busy", "quiet", "handled", "future")] + [("locked", hours(1), "locked")],
+        "user_id string, snapshot_time timestamp, account_status string",
+    ).selectExpr("*", "'free' AS plan", "1 AS email_verified", "1 AS phone_verified", "50 AS profile_completeness")
+    events = spark.createDataFrame(
+        [("busy", hours(5)), ("quiet", hours(25)), ("new", hours(1))], "user_id string, event_time timestamp"
+    )
+    actions = spark.createDataFrame([("handled", hours(1))], "user_id string, action_time timestamp")
+    out = {r.user_id: r.selection_reason for r in select_scoring_targets(accounts, snaps, events, actions, run).collect()}
+    assert out == {"new": "new_account", "busy": "recent_activity"}
