@@ -84,7 +84,12 @@ def add_risk_score(
     is given, ``score_source`` and ``score_version``. Input columns are kept
     unchanged and in order."""
     require_columns(df, required)
-    out = df.withColumn(score_col, score_column(scorer))
+    column = score_column(scorer)
+    if not isinstance(scorer, (RuleSet, PandasScorer)):
+        # Resolve the expression against the scorer inputs alone (analysis
+        # only, no job): a scorer that reads the label or any other column fails.
+        df.select(*schemas.SCORER_INPUTS).select(column).schema
+    out = df.withColumn(score_col, column)
     if source is not None:
         out = out.withColumns({"score_source": F.lit(source.name), "score_version": F.lit(source.version)})
     return out

@@ -6,11 +6,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from riskloom.functions.ordering import with_position
 from riskloom.operators import metrics, sampling, triage
 from riskloom.operators.labeling import current_review_labels
+from riskloom.operators.scoring import PandasScorer, add_risk_score
 from riskloom.plans.selection import dry_run, select_scoring_targets
 from riskloom.operators.contracts import ContractError, require_columns, score_violations
 from riskloom.sources import schemas
@@ -295,3 +297,17 @@ def test_scoring_target_selection(spark):
     actions = spark.createDataFrame([("handled", hours(1))], "user_id string, action_time timestamp")
     out = {r.user_id: r.selection_reason for r in select_scoring_targets(accounts, snaps, events, actions, run).collect()}
     assert out == {"new": "new_account", "busy": "recent_activity"}
+
+
+def test_custom_scorers_see_only_features(spark):
+    df = feature_rows(spark, [{}, {"contacts_24h": 5, "plan": "paid"}])
+    fair = add_risk_score(df, lambda: F.col("contacts_24h") * 2).collect()
+    assert [r.risk_score for r in fair] == [176.0, 10.0]
+    with pytest.raises(AnalysisException):
+        add_risk_score(df, lambda: F.col("label_value") * 100)
+    def pandas_scorer(frame):
+        assert "label_value" not in frame.columns
+        return frame["contacts_24h"] * 1.0
+
+    out = add_risk_score(df, PandasScorer(pandas_scorer)).collect()
+    assert [r.risk_score for r in out] == [88.0, 5.0]
