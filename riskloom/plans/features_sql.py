@@ -209,3 +209,9 @@ SELECT user_id, as_of_time, label_value, account_age_minutes, contacts_24h, mess
   device_count_24h, failed_login_count_24h, login_country_changes_24h, password_reset_24h,
   recipient_block_rate_24h, message_link_ratio_1h, plan
 FROM bfeat"""
+
+# Row counts of the three stored evaluation tables.
+EVALUATION_TABLES_BUILD_SQL = f"""SELECT 'eval_labels' AS table_name, CAST(count(*) AS BIGINT) AS row_count
+FROM ({HUMAN_LABELS_SQL}) AS l
+UNION ALL SELECT 'eval_targets', CAST(count(*) AS BIGINT) FROM ({EVALUATION_TARGETS_SQL}) AS t
+UNION ALL SELECT 'eval_feature_rows', CAST(count(*) AS BIGINT) FROM ({SNAPSHOT_FEATURE_ROWS_SQL}) AS f"""

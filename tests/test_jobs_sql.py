@@ -39,6 +39,7 @@ CASES = {
     "event_window_features": (features.event_window_features, features_sql.EVENT_WINDOW_FEATURES_SQL),
     "event_feature_rows": (features.event_feature_rows, features_sql.EVENT_FEATURE_ROWS_SQL),
     "event_feature_rows_build": (tables.event_feature_rows_build, features_sql.EVENT_FEATURE_ROWS_SQL),
+    "evaluation_tables_build": (tables.evaluation_tables_build, features_sql.EVALUATION_TABLES_BUILD_SQL),
     "score_contract": (operations.score_contract, operations_sql.SCORE_CONTRACT_SQL),
     "decide": (operations.decide, operations_sql.DECIDE_SQL),
     "run_log_read": (operations.run_log_read, operations_sql.RUN_LOG_READ_SQL),
