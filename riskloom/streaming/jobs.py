@@ -31,6 +31,7 @@ from riskloom.functions.columns import in_score_range
 from riskloom.operators import ingest, triage
 from riskloom.plans.operations import read_landed, score_results
 from riskloom.session import join_path, new_job_dir
+from riskloom.sources import runlog, schemas
 from riskloom.sources.tables import read_table, stream_table
 
 STREAM_RUN_ID = "stream_scoring"
@@ -172,7 +173,11 @@ def stream_score_results(spark: SparkSession, base_dir: str, root: str | None =
     root = root or new_job_dir(spark, "stream-scores")
     score_batches(stream_table(spark, base_dir, "feature_rows", max_files_per_trigger), root,
                   join_path(root, "_checkpoints", "scoring"))
-    return read_batches(spark, join_path(root, "score_results")).select(*SCORE_COLUMNS)
+    path = join_path(root, "score_results")
+    if not runlog.path_exists(spark, path):
+        # No input arrived, so no batch was written.
+        return spark.createDataFrame([], schemas.SCORE_RESULTS).select(*SCORE_COLUMNS)
+    return read_batches(spark, path).select(*SCORE_COLUMNS)
 
 
 def stream_action_candidates(spark: SparkSession, base_dir: str, root: str | None = None,
