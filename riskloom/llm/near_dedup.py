@@ -8,8 +8,8 @@ corrected for chance collisions, and the full sets confirm each link.
 
 Documents with equal sets count as one. Of the rest, first each is compared
 with the smallest document that shares its bands, which joins large groups with
-few comparisons. Only pairs that share a band and still lie in different groups
-are then compared with each other, in blocks of bounded size.
+few comparisons. Only documents that share a band and still lie in different
+groups are then compared with each other, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -145,20 +145,59 @@ def _confirm(shingle: int, percent: int):
     return run
 
 
-def _compare_blocks(percent: int):
-    """The pairs of a bucket's two blocks that lie in different groups and whose registers are similar."""
+def _near(rows: pd.DataFrame, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For the rows of a bucket's two blocks, those in other groups whose
+    registers are similar. A pair counts in the first band that it shares only."""
+    sketches = np.stack([np.frombuffer(s, np.uint16) for s in rows["sketch"]])
+    ids, roots, side, nth = (rows[c].to_numpy() for c in ("id", "root", "side", "nth"))
+    shares, right = zero_shares(rows["n_shingles"].to_numpy()), np.flatnonzero(side >= 0)
+    for i in np.flatnonzero(side <= 0):
+        other = right[(roots[right] != roots[i]) & ((ids[right] > ids[i]) | (side[i] < 0))]
+        equal = sketches[other] == sketches[i]
+        near = estimate(equal.mean(axis=1), shares[i], shares[other]) >= percent / 100 - MARGIN
+        other, equal = other[near], equal[near].reshape(-1, BANDS, ROWS)
+        other = other[equal.all(axis=2).argmax(axis=1) == nth[i]]
+        if len(other):
+            yield i, other
+
+
+_PLACE = "band long, x int, y int, id long"
+
+
+def _find_near(percent: int):
+    """The rows that have a similar one in another group."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.stack([np.frombuffer(s, np.uint16) for s in rows["sketch"]])
-        ids, roots, sizes, side = (rows[c].to_numpy() for c in ("id", "root", "n_shingles", "side"))
-        left, right, shares = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0), zero_shares(sizes)
-        pairs = []
-        for i in left:
-            other = right[(roots[right] != roots[i]) & ((ids[right] > ids[i]) | (side[i] < 0))]
-            equal = (sketches[other] == sketches[i]).mean(axis=1)
-            near = estimate(equal, shares[i], shares[other]) >= percent / 100 - MARGIN
-            pairs += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in other[near]]
-        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+        found = np.zeros(len(rows), bool)
+        for i, other in _near(rows, percent):
+            found[i] = found[other] = True
+        return rows.loc[found, ["band", "x", "y", "id"]]
+
+    return run
+
+
+def _link_groups(shingle: int, percent: int):
+    """Compares the full sets of similar rows and links groups that aren't linked yet."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        sets = [shingle_sets(*utf8(pa.array([text])), shingle)[0] for text in rows["text"]]
+        sizes = np.array([len(s) for s in sets])
+        places = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+        member = np.zeros(sum(sizes), bool)
+        ids, group, links = rows["id"].to_numpy(), rows["root"].to_numpy().copy(), []
+        for i, other in _near(rows, percent):
+            other = other[group[other] != group[i]]
+            if not len(other):
+                continue
+            member[places[i]] = True
+            starts = np.cumsum(sizes[other]) - sizes[other]
+            common = np.add.reduceat(member[np.concatenate([places[j] for j in other])], starts, dtype=np.int64)
+            member[places[i]] = False
+            for j in other[100 * common >= percent * (sizes[i] + sizes[other] - common)]:
+                if group[j] != group[i]:
+                    links.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return run
 
@@ -207,7 +246,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     )
     classes = stored(classes.select("least.key", F.col("least.doc_id").alias("id"), "set_hash", "n_shingles", "sketch"), "classes")
     band = [F.xxhash64(F.lit(i), F.substring("sketch", 2 * ROWS * i + 1, 2 * ROWS)) for i in range(BANDS)]
-    banded = classes.select("id", F.explode(F.array(*band)).alias("band"))
+    banded = classes.select("id", F.posexplode(F.array(*band)).alias("nth", "band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
     members = stored(banded.join(shared.select("band", "first"), "band"), "bands")
 
@@ -219,14 +258,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     candidates = classes.join(members.select("id").distinct(), "id").select("key", "id", "n_shingles", "sketch")
     compared = stored(texts.select("key", "text").join(candidates, "key").dropDuplicates(["key"]), "compared")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        left = compared.selectExpr("id a", "text text_a", "sketch sketch_a", "n_shingles size_a")
-        right = compared.selectExpr("id b", "text text_b", "sketch sketch_b", "n_shingles size_b")
-        joined = pairs.join(right, "b").join(left, "a")
-        joined = joined.select("a", "b", "text_a", "text_b", "sketch_a", "sketch_b", "size_a", "size_b")
-        return stored(joined.mapInArrow(_confirm(shingle, percent), "a long, b long"), "links")
-
-    links = confirm(closest.selectExpr("first a", "id b"))
+    left = compared.selectExpr("id a", "text text_a", "sketch sketch_a", "n_shingles size_a")
+    right = compared.selectExpr("id b", "text text_b", "sketch sketch_b", "n_shingles size_b")
+    pairs = closest.selectExpr("first a", "id b").join(right, "b").join(left, "a")
+    pairs = pairs.select("a", "b", "text_a", "text_b", "sketch_a", "sketch_b", "size_a", "size_b")
+    links = stored(pairs.mapInArrow(_confirm(shingle, percent), "a long, b long"), "links")
     roots = connected_components(links)
 
     # Buckets that still hold several groups: compare their members across groups.
@@ -237,11 +273,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     rows = rows.join(classes.select("id", "n_shingles", "sketch"), "id")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     rows = rows.select("*", other.alias("other")).select(
-        "band", "id", "root", "n_shingles", "sketch",
+        "band", "nth", "id", "root", "n_shingles", "sketch",
         F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), F.signum(F.col("part") - F.col("other")).cast("int").alias("side"),
     )
-    across = rows.groupBy("band", "x", "y").applyInPandas(_compare_blocks(percent), "a long, b long").distinct()
-    links = links.unionByName(confirm(across.join(links, ["a", "b"], "left_anti")))
+    near = rows.groupBy("band", "x", "y").applyInPandas(_find_near(percent), _PLACE)
+    compare = rows.join(near, ["band", "x", "y", "id"]).join(compared.select("id", "text"), "id")
+    across = compare.groupBy("band", "x", "y").applyInPandas(_link_groups(shingle, percent), "a long, b long")
+    links = links.unionByName(stored(across, "links"))
 
     roots = connected_components(links)
     named = classes.select("set_hash", "n_shingles", "id").join(roots, "id", "left")
