@@ -4,8 +4,9 @@
 task. Here the rows are range-partitioned on the sort keys and sorted inside
 each partition; each row's index inside its partition comes from
 ``monotonically_increasing_id`` (partition id in the upper bits, running index
-in the lower 33 bits), and a small table of per-partition counts — one row per
-partition — gives each partition its starting offset. The sort keys must end
+in the lower 33 bits). The sorted rows are stored once, because a second range
+partitioning would sample other boundaries. A small table of per-partition counts — one row per
+partition — then gives each partition its starting offset. The sort keys must end
 in a unique column so the order, and hence the positions, are deterministic.
 """
 
@@ -17,13 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.session import materialize
+
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
     """``df`` with a 1-based BIGINT ``name`` following ``order``; the result is
     globally sorted by it (range partitions in order, sorted within)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("__p", F.spark_partition_id())
