@@ -116,9 +116,11 @@ def lookback(
             # Only rows meeting the condition need the value (often parsed
             # from JSON), so other rows skip computing it.
             proj.append(F.when(is_true(m.condition), m.value.cast("string")).alias(f"__v{i}"))
+    # Events that no measure counts go before the first shuffle.
+    counted = F.greatest(*[F.col(f"__c{i}") for i in range(len(measures))], F.lit(False))
     ev = (
         events.select(*proj)
-        .filter(F.col("__k").isNotNull() & F.col("__et").isNotNull())
+        .filter(F.col("__k").isNotNull() & F.col("__et").isNotNull() & counted)
         .withColumn("__b", _bucket(F.col("__et"), bucket_micros))
         .distinct()
     )
@@ -164,9 +166,7 @@ def lookback(
         expanded = expanded.withColumn(f"__in{w}", inside(w))
 
     # Whole buckets read the pre-aggregated rows.
-    # Both joins hash the target side (a few rows per target per partition)
-    # and stream the event side, which is never sorted or held in memory.
-    whole_rows = expanded.filter("__whole").hint("shuffle_hash").join(per_bucket, ["__k", "__b"], "inner")
+    whole_rows = expanded.filter("__whole").join(per_bucket, ["__k", "__b"], "inner")
     whole_parts = [F.col("__k"), F.col("__t")]
     for i, m in enumerate(measures):
         hit = F.col(f"__in{m.window_micros}")
@@ -178,7 +178,7 @@ def lookback(
 
     # Edge buckets are tested event by event.
     edge_targets = expanded.filter(~F.col("__whole")).drop(*[f"__in{w}" for w in widths])
-    edge_rows = edge_targets.hint("shuffle_hash").join(ev, ["__k", "__b"], "inner")
+    edge_rows = edge_targets.join(ev, ["__k", "__b"], "inner")
     edge_parts = [F.col("__k"), F.col("__t")]
     for i, m in enumerate(measures):
         hit = F.col(f"__c{i}") & (F.col("__et") >= F.col("__tm") - F.lit(m.window_micros)) & (F.col("__et") < F.col("__tm"))
@@ -283,13 +283,14 @@ def nearest(
         tg.select("__k", "__b", F.col("__t").alias("__at"), F.lit(tg_order).alias("__o"),
                   F.lit(None).cast(hit_type).alias("__hit"))
     )
-    day = Window.partitionBy("__k", "__b").orderBy("__at", "__o")
-    if back:
-        frame = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        same_day = F.last("__hit", ignorenulls=True).over(frame)
-    else:
-        frame = day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-        same_day = F.first("__hit", ignorenulls=True).over(frame)
+    # Forward, the rows are read from the latest to the earliest, so that in
+    # both directions the frame grows row by row and each row costs the same.
+    def nearest_hit(keys: Sequence[str], order: Sequence[str]) -> Column:
+        sorted_by = [F.col(c) if back else F.col(c).desc() for c in order]
+        rows_so_far = Window.partitionBy(*keys).orderBy(*sorted_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last("__hit", ignorenulls=True).over(rows_so_far)
+
+    same_day = nearest_hit(["__k", "__b"], ["__at", "__o"])
     level1 = rows.select("__k", "__b", "__at", "__o", same_day.alias("__same")).filter(F.col("__o") == tg_order)
 
     # One summary per (key, day) with events, and the targets' days.
@@ -300,11 +301,7 @@ def nearest(
     days = summaries.select("__k", "__b", F.lit(sum_order).alias("__o"), "__hit").unionByName(
         target_days.select("__k", "__b", F.lit(day_order).alias("__o"), F.lit(None).cast(hit_type).alias("__hit"))
     )
-    per_key = Window.partitionBy("__k").orderBy("__b", "__o")
-    if back:
-        other = F.last("__hit", ignorenulls=True).over(per_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    else:
-        other = F.first("__hit", ignorenulls=True).over(per_key.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    other = nearest_hit(["__k"], ["__b", "__o"])
     level2 = days.select("__k", "__b", "__o", other.alias("__other")).filter(F.col("__o") == day_order).drop("__o")
 
     joined = level1.join(level2, ["__k", "__b"], "left")
