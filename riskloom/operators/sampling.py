@@ -83,6 +83,16 @@ def seeded_hash(df: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in df.columns])
 
 
+def repeat_rows(df: DataFrame, count: str, step: int = 10_000) -> DataFrame:
+    """Each row of ``df`` ``count`` times. Rows are repeated in steps, so no
+    array grows with the number of copies of a row."""
+    blocks = df.filter(F.col(count) > 0).withColumn(
+        "__from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1, F.lit(step).cast("bigint")))
+    )
+    size = F.least(F.col(count) - F.col("__from"), F.lit(step))
+    return blocks.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size))).drop("__from", "__copy")
+
+
 def first_k_by_hash(
     df: DataFrame,
     quotas: Mapping[object, int],
@@ -123,24 +133,21 @@ def first_k_by_hash(
     marked = hashed.join(F.broadcast(cut_df), [group], "left")
     below = marked.filter(F.col("__b") < F.col("__cut")).withColumn(flag, F.lit(True))
     above = marked.filter(~is_true(F.col("__b") <= F.col("__cut"))).withColumn(flag, F.lit(False))
-    # The straddling bucket: identical rows share a hash, so they are first
-    # collapsed map-side into one row with a count; only distinct rows are
-    # ranked, and each is re-emitted as many times as its copies are taken
-    # and left. A group of copies of any size never meets in one task.
+    # The straddling bucket: identical rows are first collapsed map-side into
+    # one row with a count (different rows may share a hash, so the whole row
+    # is the key); only distinct rows are ranked, and each is emitted again as
+    # many times as its copies are taken and left.
     straddle = marked.filter(F.col("__b") == F.col("__cut"))
-    distinct_rows = straddle.groupBy(group, "__b", "__h", "__rest").agg(
-        F.count("*").alias("__n"), F.first(F.struct(*[F.col(c) for c in df.columns])).alias("__row")
-    )
+    whole_row = F.struct(*[F.col(c) for c in df.columns]).alias("__row")
+    distinct_rows = straddle.groupBy(group, "__b", "__h", "__rest", whole_row).agg(F.count("*").alias("__n"))
     before = F.coalesce(
-        F.sum("__n").over(Window.partitionBy(group, "__b").orderBy("__h").rowsBetween(Window.unboundedPreceding, -1)),
+        F.sum("__n").over(Window.partitionBy(group, "__b").orderBy("__h", "__row").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),
     )
     taken = F.least(F.greatest(F.col("__rest") - before, F.lit(0)), F.col("__n"))
-    counted = distinct_rows.select("__row", taken.cast("int").alias("__t"), F.col("__n").cast("int").alias("__n"))
-    taken_rows = counted.select(F.explode(F.array_repeat("__row", F.col("__t"))).alias("__r"), F.lit(True).alias(flag))
-    left_rows = counted.select(
-        F.explode(F.array_repeat("__row", F.col("__n") - F.col("__t"))).alias("__r"), F.lit(False).alias(flag)
-    )
+    counted = distinct_rows.select("__row", taken.alias("__t"), (F.col("__n") - taken).alias("__f"))
+    taken_rows = repeat_rows(counted, "__t").select(F.col("__row").alias("__r"), F.lit(True).alias(flag))
+    left_rows = repeat_rows(counted, "__f").select(F.col("__row").alias("__r"), F.lit(False).alias(flag))
     ranked = taken_rows.unionByName(left_rows).select(*[F.col(f"__r.{c}").alias(c) for c in df.columns], flag)
     return below.select(*df.columns, flag).unionByName(above.select(*df.columns, flag)).unionByName(ranked)
 
