@@ -26,7 +26,9 @@ from riskloom.functions.columns import in_score_range
 from riskloom.session import join_path
 from riskloom.sources import schemas
 
-MANIFESTS = "_manifests"
+MANIFESTS, CLAIMS = "_manifests", "_claims"
+# Timestamps keep their microseconds.
+JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("dataset", T.StringType()),
@@ -53,8 +55,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def run_folder(root: str, dataset: str, dt: str, hour: str, run_id: str) -> str:
-    return join_path(root, dataset, f"dt={dt}", f"hour={hour}", f"run_id={run_id}")
+def partition_text(spark: SparkSession, value: str) -> str:
+    """``value`` as it stands in the name of a partition folder."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(value)
+
+
+def run_folder(spark: SparkSession, root: str, dataset: str, dt: str, hour: str, run_id: str) -> str:
+    return join_path(root, dataset, f"dt={dt}", f"hour={hour}", f"run_id={partition_text(spark, run_id)}")
+
+
+def claim(spark: SparkSession, root: str, *names: str) -> None:
+    """Create the claim file of a run. Of several writers at once only one can."""
+    fs, hpath = _fs(spark, join_path(root, CLAIMS, *(partition_text(spark, name) for name in names)))
+    if not fs.createNewFile(hpath):
+        raise RunExistsError(f"run already written or being written: {'/'.join(names)}")
 
 
 def with_run_partitions(df: DataFrame, time_col: str) -> DataFrame:
@@ -90,20 +104,22 @@ def write_runs(
     for dt, hour, run_id in runs:
         if run_id is None:
             raise ValueError(f"{run_col} must not be null")
-        folder = run_folder(root, dataset, dt, hour, run_id)
+        folder = run_folder(spark, root, dataset, dt, hour, run_id)
         if path_exists(spark, folder):
-            marker = join_path(root, MANIFESTS, f"dataset={dataset}", f"run_id={run_id}")
+            marker = join_path(root, MANIFESTS, f"dataset={dataset}", f"run_id={partition_text(spark, run_id)}")
             state = "completed" if path_exists(spark, marker) else "left incomplete by a failed write (no marker)"
             raise RunExistsError(f"run already written, {state}: {folder}")
+    for dt, hour, run_id in sorted(set(runs)):
+        claim(spark, root, dataset, dt, hour, run_id)
     data_root = join_path(root, dataset)
     (
         staged.write.mode("append")
         .partitionBy("dt", "hour", run_col)
-        .option("ignoreNullFields", "false")
+        .options(ignoreNullFields="false", **JSON_TIME)
         .json(data_root)
     )
     for dt, hour, run_id in runs:
-        folder = run_folder(root, dataset, dt, hour, run_id)
+        folder = run_folder(spark, root, dataset, dt, hour, run_id)
         if not path_exists(spark, folder):
             fs, hpath = _fs(spark, folder)
             fs.mkdirs(hpath)
@@ -119,7 +135,7 @@ def _write_manifests(spark: SparkSession, root: str, dataset: str, runs, run_col
             T.StructType([T.StructField(c, T.StringType()) for c in ("__any", "dt", "hour", run_col)])
         )
         .option("basePath", join_path(root, dataset))
-        .json([run_folder(root, dataset, *r) for r in runs])
+        .json([run_folder(spark, root, dataset, *r) for r in runs])
         .select(F.col(run_col), F.input_file_name().alias("__file"))
     )
     counts = written.groupBy(run_col).agg(
@@ -155,7 +171,7 @@ def read_runs(spark: SparkSession, root: str, dataset: str, schema: T.StructType
         data_schema.fields
         + [T.StructField("dt", T.StringType()), T.StructField("hour", T.StringType()), T.StructField(run_col, T.StringType())]
     )
-    data = spark.read.schema(full).json(join_path(root, dataset))
+    data = spark.read.schema(full).options(**JSON_TIME).json(join_path(root, dataset))
     done = read_manifests(spark, root, dataset).select(F.col("run_id").alias(run_col))
     return data.join(done, run_col, "left_semi").select(*schema.fieldNames(), "dt", "hour")
 
