@@ -46,8 +46,20 @@ def with_quality(events: DataFrame) -> DataFrame:
 def land_events(events: DataFrame) -> DataFrame:
     """One row per event id with its quality and date: written once,
     partitioned by quality and date, so the clean table and the quarantine
-    are separate folders filled by a single pass."""
-    return with_quality(dedupe_events(events.select(*EVENT_COLUMNS)))
+    are separate folders filled by a single pass. Rows are rebalanced by folder:
+    small days meet in one task and large days are split, so the number of files
+    follows the volume."""
+    landed = with_quality(dedupe_events(events.select(*EVENT_COLUMNS)))
+    return landed.hint("rebalance", "quality", "event_date")
+
+
+FILES_PER_FOLDER = 4
+
+
+def by_folder(events: DataFrame) -> DataFrame:
+    """Stream rows dealt out by their target folder, so that a micro-batch adds
+    at most ``FILES_PER_FOLDER`` files to each folder that it touches."""
+    return events.repartition("quality", "event_date", F.pmod(F.xxhash64("event_id"), F.lit(FILES_PER_FOLDER)))
 
 
 def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -21,7 +21,7 @@ from riskloom.operators.metrics import DEFAULT_THRESHOLDS
 from riskloom.operators.scoring import BASELINE_SOURCE, ScoreSource, Scorer, score_column
 from riskloom.plans import evaluation
 from riskloom.session import join_path, new_job_dir
-from riskloom.sources import runlog, schemas
+from riskloom.sources import keyed, runlog, schemas
 from riskloom.sources.tables import read_table
 
 FEATURE_VERSION = "feature_v001"
@@ -180,24 +180,31 @@ def review_queue_top_k(spark: SparkSession, base_dir: str, k: int = 20) -> DataF
 
 
 def candidate_supersede(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """The candidate table with one open candidate per account, written as a
-    new version of the table keyed by ``action_candidate_id``."""
+    """Update the candidate table under ``root``, keyed by
+    ``action_candidate_id``: the stored candidates replace or join its rows, and
+    one open candidate per account stays open. A status that an earlier run
+    closed stays closed, so a repeated run changes nothing."""
     root = root or new_job_dir(spark, "candidates")
-    table = triage.supersede_open(_t(spark, base_dir, "action_candidates"))
-    path = join_path(root, "action_candidates")
-    table.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select("action_candidate_id", "user_id", "created_at", "candidate_status")
+    arrived = _t(spark, base_dir, "action_candidates")
+
+    def merge(current: DataFrame | None) -> DataFrame:
+        if current is None:
+            return triage.supersede_open(arrived)
+        new = arrived.join(current, "action_candidate_id", "left_anti")
+        return triage.supersede_open(current.select(*arrived.columns).unionByName(new))
+
+    table = keyed.update(spark, join_path(root, "action_candidates"), merge)
+    return table.select("action_candidate_id", "user_id", "created_at", "candidate_status")
 
 
 def latest_score_per_key(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Current-score table from completed runs: the latest valid score per
-    (account, time, scorer version), written and merged idempotently."""
+    """Update the current-score table under ``root`` from completed runs: the
+    latest valid score per (account, time, scorer version). A later run replaces
+    older scores, and a repeated run changes nothing."""
     root = root or new_job_dir(spark, "current-scores")
     rows = completed_scores(spark, base_dir).select(*SCORE_LOG_COLUMNS)
-    current = triage.merge_latest(None, rows)
-    path = join_path(root, "current_scores")
-    current.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select(*SCORE_LOG_COLUMNS)
+    table = keyed.update(spark, join_path(root, "current_scores"), lambda current: triage.merge_latest(current, rows))
+    return table.select(*SCORE_LOG_COLUMNS)
 
 
 # ---- behaviour-log landing ------------------------------------------------
@@ -234,11 +241,12 @@ def append_evaluation_run(
     """Append a sweep as run ``run_id`` of the evaluation history; an existing
     run id fails. Returns the whole history."""
     path = join_path(root, "evaluation_runs")
-    if runlog.path_exists(spark, join_path(path, f"run_id={run_id}")):
+    if runlog.path_exists(spark, join_path(path, f"run_id={runlog.partition_text(spark, run_id)}")):
         raise runlog.RunExistsError(f"evaluation run already recorded: {run_id}")
+    runlog.claim(spark, root, "evaluation_runs", run_id)
     rows = sweep.select(F.lit(run_id).alias("run_id"), F.lit(evaluated_at).cast("timestamp").alias("evaluated_at"), "*")
     rows.write.mode("append").partitionBy("run_id").parquet(path)
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(path).select(*HISTORY_COLUMNS)
 
 
 def evaluation_run_history(

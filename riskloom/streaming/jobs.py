@@ -10,8 +10,8 @@ input row land once.
 * score results: stateless scoring of arriving feature rows, one read of the
   source per micro-batch, with results and rejects written to folders keyed
   by the batch id (a replayed batch overwrites its own folders);
-* action candidates: decisions on arriving score results, de-duplicated by
-  score id within a watermark on the score time;
+* action candidates: decisions on arriving score results, one for each
+  selected score id in whatever order the log arrives;
 * behaviour ingest: landing arriving events once per id, de-duplicated
   within a watermark on the arrival time, bad properties quarantined;
 * hourly counts: per-account hourly event counts where an event counts only
@@ -74,14 +74,13 @@ def candidate_stream(
     scores: DataFrame,
     run_id: str = STREAM_CANDIDATE_RUN_ID,
     policy: triage.DecisionPolicy = triage.DEFAULT_POLICY,
-    redelivery_window: str = "30 days",
 ) -> DataFrame:
-    """One candidate per selected score id. A redelivered score result within
-    ``redelivery_window`` of the newest score time seen gives nothing new."""
-    valid = scores.filter(in_score_range())
-    unique = valid.withWatermark("scored_at", redelivery_window).dropDuplicatesWithinWatermark(["score_result_id"])
-    decided = triage.decide(unique, policy).filter(F.col("decision") == triage.ACTION_CANDIDATE)
-    return decided.select(
+    """One candidate per selected score id, however late a score or its
+    redelivery arrives. The ids are kept for good, but only those of selected
+    scores, so the state has as many rows as the candidate table."""
+    decided = triage.decide(scores.filter(in_score_range()), policy)
+    selected = decided.filter(F.col("decision") == triage.ACTION_CANDIDATE).dropDuplicates(["score_result_id"])
+    return selected.select(
         triage.candidate_id(run_id).alias("action_candidate_id"),
         "score_result_id", "user_id", "as_of_time", "risk_score", "decision", "decision_reason",
         "decision_policy_version", "candidate_priority",
@@ -98,7 +97,7 @@ def ingest_stream(events: DataFrame, redelivery_window: str = "21 days") -> Data
         .withWatermark("ingested_at", redelivery_window)
         .dropDuplicatesWithinWatermark(["event_id"])
     )
-    return ingest.with_quality(unique)
+    return ingest.by_folder(ingest.with_quality(unique))
 
 
 def _hour_start(ts: str) -> F.Column:
