@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.common import stored
+from riskloom.operators.sampling import repeat_rows
 from riskloom.session import join_path, new_job_dir
 from riskloom.sources.tables import read_table
 
@@ -165,15 +166,21 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, ar
         F.col("url").cast("string").alias("url"),
         F.col("html").cast("binary").alias("html"),
         F.sha1(F.coalesce(F.col("html"), F.lit("")).cast("binary")).alias("digest"),
-        F.monotonically_increasing_id().alias("row"),
     )
-    order = F.struct(F.col("page_id").isNull(), F.col("page_id"), F.col("row"))
-    first = rows.groupBy("digest").agg(F.min(order).alias("first"))
+    equal = rows.groupBy("digest", "page_id", "url").agg(F.count("*").alias("copies"))
+    order = F.struct(F.col("page_id").isNull(), F.col("page_id"), F.col("url"), F.col("copies"))
+    first = stored(equal.groupBy("digest").agg(F.min(order).alias("first")), "payloads")
     long_enough = F.coalesce(F.octet_length("html"), F.lit(0)) >= min_revisit_bytes
-    marked = rows.join(first, "digest").select(
-        "page_id", "url", "html", F.col("first.page_id").alias("response"),
-        (long_enough & (F.col("row") != F.col("first.row"))).alias("revisit"),
-    )
+    is_first = F.col("page_id").eqNullSafe(F.col("first.page_id")) & F.col("url").eqNullSafe(F.col("first.url"))
+    joined = rows.join(first, "digest").withColumn("revisit", long_enough & ~is_first)
+    columns = ["page_id", "url", "html", F.col("first.page_id").alias("response"), "revisit"]
+    repeated = is_first & long_enough & (F.col("first.copies") > 1)
+    marked = joined.where(~repeated).select(*columns)
+    if not first.where("first.copies > 1").isEmpty():
+        # Of a row that is repeated, one copy is the response; the others need no payload of their own.
+        once = joined.where(repeated).dropDuplicates(["digest"])
+        again = repeat_rows(once.withColumn("more", F.col("first.copies") - 1), "more").withColumn("revisit", F.lit(True))
+        marked = marked.unionByName(once.select(*columns)).unionByName(again.select(*columns))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     listed = marked.mapInArrow(_writer(folder, date, archive_bytes), "path string, records long, bytes long")
     return stored(listed, "warc-list")
