@@ -6,10 +6,13 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm import decontamination, language, packing, quality, toxicity
+from riskloom.llm.common import utf8
 from tests.llm.conftest import prose
 
 
@@ -55,14 +58,12 @@ def test_classifiers_on_odd_rows(docs, no_docs, labelled):
     assert toxicity.score_toxicity(no_docs, none).count() == 0
 
 
-def test_a_score_depends_on_its_own_text_only(labelled):
-    table, text = toxicity.fit(["a blorkhead"] * 9 + ["b clean word"] * 9, *map(__import__("numpy").array, ([1.0] * 9 + [0.0] * 9, [1.0] * 18))), "blorkhead"
-    from riskloom.llm.common import utf8
-    import pyarrow as pa
-
-    alone = toxicity.score_texts(*utf8(pa.array([text])), *table)
-    among = toxicity.score_texts(*utf8(pa.array(["x", text, None, "ab"])), *table)
-    assert alone[0] == among[1]
+def test_a_score_depends_on_its_own_text_only():
+    y = np.array([1.0] * 9 + [0.0] * 9)
+    model = toxicity.fit(["a blorkhead"] * 9 + ["b clean word"] * 9, y, np.ones(18))
+    alone = toxicity.score_texts(*utf8(pa.array(["blorkhead"])), *model)
+    among = toxicity.score_texts(*utf8(pa.array(["x", "blorkhead", None, "ab"])), *model)
+    assert alone[0] == among[1] > 0.5
 
 
 def test_languages_and_their_spans(spark):
