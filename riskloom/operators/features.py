@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import MICROS_PER_HOUR, safe_ratio
+from riskloom.functions.columns import MICROS_PER_HOUR, is_true, safe_ratio
 from riskloom.operators import temporal
 from riskloom.operators.temporal import count_of, distinct_of, flag_of
 
@@ -75,6 +75,23 @@ def event_counts(targets: DataFrame, behavior: DataFrame) -> DataFrame:
     )
 
 
+def next_midnight(time: str = "event_time") -> Column:
+    """The first midnight (UTC) after a time: the one whose last 24 hours hold it."""
+    return F.date_trunc("day", F.col(time)) + F.expr("INTERVAL 1 DAY")
+
+
+def midnight_event_counts(behavior: DataFrame) -> DataFrame:
+    """Set A counts of each account at each midnight that has any. An event lies
+    in the window of one midnight only, so one grouping answers all midnights."""
+    midnight, hits = next_midnight(), {}
+    for m in event_count_measures():
+        start = F.unix_micros(midnight) - F.lit(m.window_micros)
+        hits[m.name] = is_true(m.condition) & (F.unix_micros("event_time") >= start)
+    rows = behavior.select("event_id", "user_id", midnight.alias("as_of_time"), *[c.alias(n) for n, c in hits.items()])
+    rows = rows.filter(F.greatest(*hits)).distinct()
+    return rows.groupBy("user_id", "as_of_time").agg(*[F.count_if(F.col(n)).alias(n) for n in hits])
+
+
 def rounded_ratio(numerator: str, denominator: str, digits: int = 4) -> Column:
     """numerator / denominator rounded half away from zero; 0.0 without a denominator."""
     return F.round(safe_ratio(numerator, denominator), digits)
@@ -183,8 +200,20 @@ def snapshot_feature_rows(targets: DataFrame, accounts: DataFrame, profiles: Dat
     table is joined once.
     """
     keys = targets.select("user_id", "as_of_time", "target_source").dropDuplicates(["user_id", "as_of_time"])
+    return counted_feature_rows(keys, accounts, profiles, snapshots, event_counts(keys, behavior))
+
+
+def midnight_feature_rows(keys: DataFrame, accounts: DataFrame, profiles: DataFrame, snapshots: DataFrame,
+                          behavior: DataFrame) -> DataFrame:
+    """The same rows for distinct targets at midnights, without a lookback per target."""
+    counts = keys.select("user_id", "as_of_time").join(midnight_event_counts(behavior), ["user_id", "as_of_time"], "left")
+    return counted_feature_rows(keys, accounts, profiles, snapshots, counts.fillna(0, EVENT_COUNT_COLUMNS))
+
+
+def counted_feature_rows(keys: DataFrame, accounts: DataFrame, profiles: DataFrame, snapshots: DataFrame,
+                         counts: DataFrame) -> DataFrame:
+    """Set A feature rows of distinct targets from their event counts."""
     state = snapshot_state(keys, snapshots).filter(F.col("account_status") == F.lit("active"))
-    counts = event_counts(keys, behavior)
     rows = _target_rows(
         keys, accounts, profiles, state.drop("snapshot_time"), counts,
         ["created_at", "signup_method", "initial_country"],

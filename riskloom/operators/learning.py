@@ -139,6 +139,15 @@ class TrainedModel:
         rows = list(zip(self.prep.names(), weights)) + [("intercept", float(lr.intercept))]
         return spark.createDataFrame(rows, "feature string, coefficient double")
 
+    def column(self) -> Column:
+        """The same score as an expression, so that the model can stand wherever
+        a scorer can (pass ``model.column``); null without usable features."""
+        lr = self.model.stages[-1]
+        total = F.lit(float(lr.intercept))
+        for value, weight in zip(self.prep.columns(), lr.coefficients.toArray()):
+            total = total + value * F.lit(float(weight))
+        return F.when(usable(self.prep.features), F.lit(100.0) / (F.lit(1.0) + F.exp(-total)))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Rows with usable features plus ``risk_score`` = 100 * P(abuse), clamped."""
         scored = self.model.transform(rows.filter(usable(self.prep.features)))

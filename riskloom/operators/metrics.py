@@ -256,17 +256,19 @@ def window_metrics(
     threshold: float = 80.0,
     window: str = "7 days",
     *,
+    by: Sequence[str] = (),
     time_col: str = "as_of_time",
     label: str = "label_value",
     score: str = "risk_score",
 ) -> DataFrame:
-    """Metrics per tumbling event-time window aligned to the Unix epoch (UTC);
-    seven-day windows start on Thursdays. Empty windows are absent."""
+    """Metrics per tumbling event-time window (and per ``by`` group) aligned to
+    the Unix epoch (UTC); seven-day windows start on Thursdays. Empty windows
+    are absent."""
     rows = scored.filter(F.col(time_col).isNotNull()).withColumn("__w", F.window(time_col, window))
     out = confusion_sweep(
         rows,
         [threshold],
-        by=["__w"],
+        by=["__w", *by],
         label=label,
         score=score,
         extra_counts={
@@ -278,11 +280,12 @@ def window_metrics(
     return out.select(
         F.col("__w.start").alias("window_start"),
         F.col("__w.end").alias("window_end"),
+        *by,
         "row_count",
         "positive_count",
         "negative_count",
         *METRIC_COLUMNS,
-    ).orderBy("window_start")
+    ).orderBy("window_start", *by)
 
 
 def segment_metrics(scored: DataFrame, threshold: float = 80.0, *, label="label_value", score="risk_score") -> DataFrame:

@@ -1,8 +1,9 @@
 """Evaluation jobs over a folder of stored tables.
 
 Each function takes a session and the folder holding the tables and returns a
-lazy DataFrame; nothing is collected. They read ``feature_rows``, score it with
-the chosen rule set in the same projection as the scan, and aggregate.
+lazy DataFrame; nothing is collected. They read ``feature_rows``, score it in the
+same projection as the scan, and aggregate. Those with a ``scorer`` judge any
+scorer: a rule set, a user's function or a trained model (``model.column``).
 """
 
 from __future__ import annotations
@@ -23,21 +24,25 @@ def feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "feature_rows")
 
 
-def baseline_scored(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored feature rows with the baseline risk score appended."""
-    return scoring.add_risk_score(feature_rows(spark, base_dir), BASELINE)
+def scored_rows(spark: SparkSession, base_dir: str, scorer: Scorer = BASELINE) -> DataFrame:
+    """Stored feature rows with a risk score appended. Rows that the scorer gives
+    no score, such as a model's rows without usable features, are left out."""
+    return scoring.add_risk_score(feature_rows(spark, base_dir), scorer).filter(F.col("risk_score").isNotNull())
 
 
-def precision_recall(spark: SparkSession, base_dir: str, threshold: float = 80.0) -> DataFrame:
+def precision_recall(
+    spark: SparkSession, base_dir: str, threshold: float = 80.0, scorer: Scorer = BASELINE
+) -> DataFrame:
     """Baseline precision, recall and confusion counts at one threshold."""
-    return metrics.precision_recall(baseline_scored(spark, base_dir), threshold)
+    return metrics.precision_recall(scored_rows(spark, base_dir, scorer), threshold)
 
 
 def threshold_sweep(
-    spark: SparkSession, base_dir: str, thresholds: Sequence[float] = metrics.DEFAULT_THRESHOLDS
+    spark: SparkSession, base_dir: str, thresholds: Sequence[float] = metrics.DEFAULT_THRESHOLDS,
+    scorer: Scorer = BASELINE,
 ) -> DataFrame:
     """Baseline metrics at each threshold of a list, in list order."""
-    return metrics.confusion_sweep(baseline_scored(spark, base_dir), thresholds)
+    return metrics.confusion_sweep(scored_rows(spark, base_dir, scorer), thresholds)
 
 
 def evaluate_scorer_outputs(
@@ -58,28 +63,38 @@ def evaluate_scorer(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluate_scorer_outputs(feature_rows(spark, base_dir))[1]
 
 
-def false_positives(spark: SparkSession, base_dir: str, threshold: float = 80.0) -> DataFrame:
-    return metrics.false_positives(baseline_scored(spark, base_dir), threshold)
+def false_positives(
+    spark: SparkSession, base_dir: str, threshold: float = 80.0, scorer: Scorer = BASELINE
+) -> DataFrame:
+    return metrics.false_positives(scored_rows(spark, base_dir, scorer), threshold)
 
 
-def false_negatives(spark: SparkSession, base_dir: str, threshold: float = 80.0) -> DataFrame:
-    return metrics.false_negatives(baseline_scored(spark, base_dir), threshold)
+def false_negatives(
+    spark: SparkSession, base_dir: str, threshold: float = 80.0, scorer: Scorer = BASELINE
+) -> DataFrame:
+    return metrics.false_negatives(scored_rows(spark, base_dir, scorer), threshold)
 
 
-def score_buckets(spark: SparkSession, base_dir: str, bucket_size: float = 20, threshold: float = 80.0) -> DataFrame:
-    return metrics.score_buckets(baseline_scored(spark, base_dir), bucket_size, threshold)
+def score_buckets(
+    spark: SparkSession, base_dir: str, bucket_size: float = 20, threshold: float = 80.0, scorer: Scorer = BASELINE
+) -> DataFrame:
+    return metrics.score_buckets(scored_rows(spark, base_dir, scorer), bucket_size, threshold)
 
 
-def calibration(spark: SparkSession, base_dir: str, bucket_size: float = 20) -> DataFrame:
-    return metrics.calibration(baseline_scored(spark, base_dir), bucket_size)
+def calibration(spark: SparkSession, base_dir: str, bucket_size: float = 20, scorer: Scorer = BASELINE) -> DataFrame:
+    return metrics.calibration(scored_rows(spark, base_dir, scorer), bucket_size)
 
 
-def window_metrics(spark: SparkSession, base_dir: str, threshold: float = 80.0, window: str = "7 days") -> DataFrame:
-    return metrics.window_metrics(baseline_scored(spark, base_dir), threshold, window)
+def window_metrics(
+    spark: SparkSession, base_dir: str, threshold: float = 80.0, window: str = "7 days", scorer: Scorer = BASELINE
+) -> DataFrame:
+    return metrics.window_metrics(scored_rows(spark, base_dir, scorer), threshold, window)
 
 
-def segment_metrics(spark: SparkSession, base_dir: str, threshold: float = 80.0) -> DataFrame:
-    return metrics.segment_metrics(baseline_scored(spark, base_dir), threshold)
+def segment_metrics(
+    spark: SparkSession, base_dir: str, threshold: float = 80.0, scorer: Scorer = BASELINE
+) -> DataFrame:
+    return metrics.segment_metrics(scored_rows(spark, base_dir, scorer), threshold)
 
 
 def compare_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,12 +114,16 @@ def compare_errors(spark: SparkSession, base_dir: str, threshold: float = 80.0)
     return metrics.errors_by_scorer(scoring.long_scores(feature_rows(spark, base_dir), RULE_SETS), threshold)
 
 
-def error_feature_means(spark: SparkSession, base_dir: str, threshold: float = 80.0) -> DataFrame:
-    return metrics.error_feature_means(baseline_scored(spark, base_dir), threshold)
+def error_feature_means(
+    spark: SparkSession, base_dir: str, threshold: float = 80.0, scorer: Scorer = BASELINE
+) -> DataFrame:
+    return metrics.error_feature_means(scored_rows(spark, base_dir, scorer), threshold)
 
 
-def threshold_for_target_precision(spark: SparkSession, base_dir: str, target_precision: float = 0.9) -> DataFrame:
-    return metrics.lowest_threshold_for_precision(baseline_scored(spark, base_dir), target_precision)
+def threshold_for_target_precision(
+    spark: SparkSession, base_dir: str, target_precision: float = 0.9, scorer: Scorer = BASELINE
+) -> DataFrame:
+    return metrics.lowest_threshold_for_precision(scored_rows(spark, base_dir, scorer), target_precision)
 
 
 def score_baseline(spark: SparkSession, base_dir: str) -> DataFrame:

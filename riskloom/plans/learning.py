@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import valid_label
 from riskloom.functions.rules import BASELINE
 from riskloom.operators import learning, metrics, sampling
+from riskloom.operators.contracts import require_columns
 from riskloom.session import join_path, new_job_dir
+from riskloom.sources import schemas
 from riskloom.sources.tables import read_table
 
 DEFAULT_CUTOFF = dt.datetime(2026, 5, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_MODEL_VERSION = "logreg_v001"
 VALIDATION_SIZE, RANDOM_STATE = 0.3, 0
+TRAINING_WARNING = "This learning baseline evaluates on the same fixture used for training."
 
 
 def feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,13 +132,65 @@ def ml_saved_model_eval(spark: SparkSession, base_dir: str, model_version: str =
     path = join_path(root, model_version)
     learning.save(trained, path, {"model_version": model_version, "validation_size": VALIDATION_SIZE,
                                   "random_state": RANDOM_STATE, "training_data": base_dir})
-    loaded, meta = learning.load(spark, path)
+    _, meta = learning.load(spark, path)
     _, validation_rows = _split(spark, base_dir, float(meta["validation_size"]), int(meta["random_state"]))
-    scored = loaded.score(validation_rows)
-    sweep = metrics.confusion_sweep(scored, metrics.DEFAULT_THRESHOLDS)
+    return evaluate_saved_model(spark, path, validation_rows)
+
+
+def evaluate_saved_model(spark: SparkSession, path: str, rows: DataFrame,
+                         thresholds=tuple(metrics.DEFAULT_THRESHOLDS)) -> DataFrame:
+    """Threshold sweep of the model saved in ``path`` over any labeled feature
+    rows; nothing is fitted. Fails if a required column is missing."""
+    require_columns(rows, schemas.LABELED_FEATURE_COLUMNS)
+    model, meta = learning.load(spark, path)
+    sweep = metrics.confusion_sweep(model.score(rows), list(thresholds))
     return sweep.withColumns({"score_source": F.lit("ml_model"), "score_version": F.lit(meta["model_version"])})
 
 
+def ml_release_model_report(spark: SparkSession, base_dir: str, model_version: str = DEFAULT_MODEL_VERSION,
+                            threshold: float = 80.0, root: str | None = None) -> DataFrame:
+    """Train on all labeled rows with usable features, save the model with its
+    report as metadata, and return the report. Its metrics are those of the
+    training rows, which ``warning`` says."""
+    rows = feature_rows(spark, base_dir).filter(valid_label() & learning.usable())
+    trained = learning.train(rows)
+    found = metrics.precision_recall(trained.score(rows), threshold).first()
+    report = {
+        "model_version": model_version,
+        "training_row_count": trained.training_row_count,
+        "evaluation_row_count": trained.training_row_count,
+        "evaluation_data_role": "training",
+        "evaluation_threshold": float(threshold),
+        **{name: found[name] for name in ("precision", "recall", "tp", "fp", "fn")},
+        "warning": TRAINING_WARNING,
+    }
+    learning.save(trained, join_path(root or new_job_dir(spark, "model"), model_version), report)
+    return spark.createDataFrame(
+        [tuple(report.values())],
+        "model_version string, training_row_count long, evaluation_row_count long, evaluation_data_role string, "
+        "evaluation_threshold double, precision double, recall double, tp long, fp long, fn long, warning string",
+    )
+
+
+def ml_time_split_backtest(spark: SparkSession, base_dir: str, cutoff=DEFAULT_CUTOFF, threshold: float = 80.0,
+                           model_version: str = DEFAULT_MODEL_VERSION, root: str | None = None) -> DataFrame:
+    """Train on the rows before the cutoff, save and reload the model, and judge
+    it and the baseline rules on the same later rows, week by week."""
+    split = sampling.split_by_time(feature_rows(spark, base_dir).filter(learning.usable()), cutoff)
+    trained = learning.train(split.filter(F.col("split") == sampling.TRAIN))
+    path = join_path(root or new_job_dir(spark, "model"), model_version)
+    learning.save(trained, path, {"model_version": model_version, "split_strategy": "time", "cutoff": cutoff.isoformat()})
+    model, _ = learning.load(spark, path)
+    scored = model.score(split.filter(F.col("split") == sampling.VALIDATION))
+    scorers = [(BASELINE.source, BASELINE.version, BASELINE.score()), ("ml_model", model_version, F.col("risk_score"))]
+    stacked = scored.select("as_of_time", "label_value", F.inline(F.array(*[
+        F.struct(F.lit(source).alias("score_source"), F.lit(version).alias("score_version"), score.alias("risk_score"))
+        for source, version, score in scorers
+    ])))
+    weeks = metrics.window_metrics(stacked, threshold, by=["score_source", "score_version"])
+    return weeks.drop("negative_count")
+
+
 def rule_vs_ml_sweeps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Threshold sweeps of the baseline rules and the logistic model on the
     same validation rows (usable features), stacked and tagged by scorer."""

@@ -15,14 +15,22 @@ WAREHOUSE = ["accounts", "account_profiles", "status_snapshots", "behavior_logs"
 
 
 def warehouse_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scan the five raw tables into their declared schemas and report, per
-    table, its row count and typed columns (one aggregate per table)."""
+    """Read every value of the five raw tables in its declared type and report,
+    per column, its type, the rows and how many of them are null, with the
+    smallest and largest value as text (one aggregate per table)."""
     tables = warehouse_tables(spark, base_dir)
     parts = []
     for name in WAREHOUSE:
         df = tables[name]
-        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
-        parts.append(df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count", F.lit(cols).alias("columns")))
+        counted = [
+            F.struct(
+                F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("column_type"),
+                F.count("*").alias("row_count"), F.count_if(F.col(f.name).isNull()).alias("null_count"),
+                F.min(f.name).cast("string").alias("smallest"), F.max(f.name).cast("string").alias("largest"),
+            )
+            for f in df.schema.fields
+        ]
+        parts.append(df.agg(F.array(*counted).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
