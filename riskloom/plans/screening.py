@@ -42,7 +42,8 @@ def scheduled_screening_run(spark: SparkSession, folder: str, run_time=DEFAULT_R
         "unscored": chosen.join(scores, "user_id", "left_anti"),
     }
     for name, report in reports.items():
-        report.select("*", run).write.mode("append").partitionBy("run_id").parquet(join_path(root, name))
+        # A folder for each run, so that an empty report has columns too.
+        report.drop("run_id").write.parquet(join_path(root, name, f"run_id={runlog.partition_text(spark, run_id)}"))
     decided = triage.decide(scores).join(chosen.select("user_id", "selection_reason"), "user_id")
     return decided.select(
         "user_id", "as_of_time", "selection_reason", "risk_score", "decision", "decision_reason", "candidate_priority"
