@@ -52,96 +52,6 @@ def threshold_bin(score: Column, sorted_thresholds: Sequence[float]) -> Column:
     return node(0, len(sorted_thresholds))
 
 
-DIRECT_SWEEP_LIMIT = 32
-
-
-def _metric_struct(threshold: float, tp: Column, fp: Column, positives: Column) -> Column:
-    fn = positives - tp
-    return F.struct(
-        F.lit(float(threshold)).alias("threshold"),
-        safe_ratio(tp, tp + fp).alias("precision"),
-        safe_ratio(tp, positives).alias("recall"),
-        tp.cast("bigint").alias("tp"),
-        fp.cast("bigint").alias("fp"),
-        fn.cast("bigint").alias("fn"),
-    )
-
-
-def _direct_sweep(rows, thresholds, distinct, by, label, score, extras) -> DataFrame:
-    """Short lists: one aggregate holding every threshold's counts (2k
-    conditional counts per row, no grouping key without ``by``)."""
-    is_pos, is_neg = F.col(label) == 1, F.col(label) == 0
-    s = nan_to_null(F.col(score))
-    aggs = [F.count_if(is_pos).alias("__pos")]
-    for i, t in enumerate(distinct):
-        pred = is_true(s >= F.lit(t))
-        aggs.append(F.count_if(is_pos & pred).alias(f"__tp{i}"))
-        aggs.append(F.count_if(is_neg & pred).alias(f"__fp{i}"))
-    extra_aggs = [F.count_if(is_true(cond)).cast("bigint").alias(name) for name, cond in extras.items()]
-    grouped = rows.groupBy(*by).agg(*extra_aggs, *aggs) if by else rows.agg(*extra_aggs, *aggs)
-    index = {t: i for i, t in enumerate(distinct)}
-    items = [
-        _metric_struct(t, F.col(f"__tp{index[t]}"), F.col(f"__fp{index[t]}"), F.col("__pos")) for t in thresholds
-    ]
-    kept = [*by, *extras]
-    return grouped.select(*kept, F.inline(F.array(*items))).select(*kept, *METRIC_COLUMNS)
-
-
-def _binned_sweep(rows, thresholds, distinct, by, label, score, extras) -> DataFrame:
-    """Long lists: each row is placed in its threshold bin (log k comparisons)
-    and counted per (group, bin) with map-side partial aggregation. The rest
-    works on that histogram of at most k + 1 rows per group: every histogram
-    row is spread over the k threshold slots (it counts towards the slots
-    below its bin) plus one total slot, summed per (group, slot)."""
-    spark = rows.sparkSession
-    k = len(distinct)
-    is_pos, is_neg = F.col(label) == 1, F.col(label) == 0
-    hist = rows.groupBy(*by, threshold_bin(nan_to_null(F.col(score)), distinct).alias("__bin")).agg(
-        F.count_if(is_pos).alias("__pos"),
-        F.count_if(is_neg).alias("__neg"),
-        *[F.count_if(is_true(cond)).alias(f"__x{j}") for j, cond in enumerate(extras.values())],
-    )
-    if not by:
-        # An empty input still reports every threshold, with zero counts.
-        zero = spark.range(1).select(
-            F.lit(0).alias("__bin"), F.lit(0).cast("bigint").alias("__pos"), F.lit(0).cast("bigint").alias("__neg"),
-            *[F.lit(0).cast("bigint").alias(f"__x{j}") for j in range(len(extras))],
-        )
-        hist = hist.unionByName(zero)
-    slot = F.explode(F.sequence(F.lit(-1), F.lit(k - 1))).alias("__i")
-    spread = hist.select(*by, "__bin", "__pos", "__neg", *[f"__x{j}" for j in range(len(extras))], slot)
-    counts_here = (F.col("__i") < 0) | (F.col("__i") < F.col("__bin"))
-    slots = spread.groupBy(*by, "__i").agg(
-        F.sum(F.when(counts_here, F.col("__pos")).otherwise(0)).alias("__tp"),
-        F.sum(F.when(counts_here, F.col("__neg")).otherwise(0)).alias("__fp"),
-        *[F.sum(f"__x{j}").alias(f"__x{j}") for j in range(len(extras))],
-    )
-    group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-
-    def total(c: str) -> Column:
-        return F.max(F.when(F.col("__i") == -1, F.col(c))).over(group)
-
-    with_totals = slots.select(
-        *by, "__i", "__tp", "__fp", total("__tp").alias("__P"),
-        *[total(f"__x{j}").cast("bigint").alias(name) for j, name in enumerate(extras)],
-    ).filter(F.col("__i") >= 0)
-    # The threshold list itself: one row per entry, bounded by the caller's list.
-    index = {t: i for i, t in enumerate(distinct)}
-    wanted = spark.createDataFrame(
-        [(pos, t, index[t]) for pos, t in enumerate(thresholds)], "__order int, threshold double, __i int"
-    )
-    joined = with_totals.join(F.broadcast(wanted), "__i")
-    tp, fp = F.col("__tp"), F.col("__fp")
-    out = joined.select(
-        *by, *extras, "threshold",
-        safe_ratio(tp, tp + fp).alias("precision"),
-        safe_ratio(tp, F.col("__P")).alias("recall"),
-        tp.cast("bigint").alias("tp"), fp.cast("bigint").alias("fp"), (F.col("__P") - tp).cast("bigint").alias("fn"),
-        "__order",
-    )
-    return out.orderBy(*by, "__order").drop("__order")
-
-
 def confusion_sweep(
     scored: DataFrame,
     thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
@@ -159,17 +69,48 @@ def confusion_sweep(
     a false negative. ``extra_counts`` maps output names to conditions whose
     matching rows are counted per group; they come in front of the metrics.
 
-    Either way the rows are read once. Up to ``DIRECT_SWEEP_LIMIT`` distinct
-    thresholds, one aggregate holds every count; beyond, rows are binned in
-    O(log k) and the sweep is derived from the small bin histogram.
+    The rows are read once: each is placed in its threshold bin and counted
+    there. A group's bins, one more than there are thresholds, then give all
+    of its counts.
     """
     thresholds = [float(t) for t in thresholds]
     distinct = sorted(set(thresholds))
     extras = dict(extra_counts or {})
-    rows = labeled_only(scored, label)
-    if len(distinct) <= DIRECT_SWEEP_LIMIT:
-        return _direct_sweep(rows, thresholds, distinct, list(by), label, score, extras)
-    return _binned_sweep(rows, thresholds, distinct, list(by), label, score, extras)
+    hidden = [f"__x{j}" for j in range(len(extras))]
+    bins = labeled_only(scored, label).groupBy(*by, threshold_bin(nan_to_null(F.col(score)), distinct).alias("bin")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"),
+        F.count_if(F.col(label) == 0).alias("neg"),
+        *[F.count_if(is_true(cond)).alias(x) for x, cond in zip(hidden, extras.values(), strict=True)],
+    )
+    groups = bins.groupBy(*by).agg(
+        F.collect_list(F.struct("bin", "pos", "neg")).alias("__bins"),
+        *[F.coalesce(F.sum(x), F.lit(0)).alias(name) for x, name in zip(hidden, extras, strict=True)],
+    )
+
+    def total(field: str, after: Column) -> Column:
+        """Rows in the bins after one, which are those predicted abusive."""
+        return F.aggregate("__bins", F.lit(0).cast("bigint"), lambda n, b: n + F.when(b["bin"] > after, b[field]).otherwise(0))
+
+    wanted = F.array(*[F.struct(F.lit(t).alias("threshold"), F.lit(distinct.index(t)).alias("nth")) for t in thresholds])
+    counts = F.transform(
+        wanted,
+        lambda w: F.struct(
+            w["threshold"].alias("threshold"),
+            total("pos", w["nth"]).alias("tp"),
+            total("neg", w["nth"]).alias("fp"),
+            total("pos", F.lit(-1)).alias("__positives"),
+        ),
+    )
+    return groups.select(*by, *extras, F.inline(counts)).select(
+        *by,
+        *extras,
+        "threshold",
+        safe_ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
+        safe_ratio(F.col("tp"), F.col("__positives")).alias("recall"),
+        "tp",
+        "fp",
+        (F.col("__positives") - F.col("tp")).alias("fn"),
+    )
 
 
 def precision_recall(scored: DataFrame, threshold: float = 80.0, **kw) -> DataFrame:

@@ -17,15 +17,20 @@ default):
    event collapse before the shuffle, and the shuffle hashes the event id as
    well, so neither a burst of copies nor a hot account-hour lands in one task.
 2. Each ``(account, bucket)`` is pre-aggregated into one row of partial
-   counts and small value sets, again combined map-side. A busy account
-   becomes one row per bucket.
+   counts, again combined map-side. A busy account becomes one row per bucket.
 3. Each target is expanded to the buckets its widest window touches. Buckets
    that lie wholly inside or wholly outside every window read the
    pre-aggregated row; only the few edge buckets (at most three per target for
    windows of whole hours) are joined with raw events and tested exactly.
-4. Partial results and a zero row per target are unioned and summed per
+4. Distinct values are rows, never sets: one per account, bucket and value
+   with its first and last time, which tell whether a window has the value.
+5. Partial results and a zero row per target are unioned and summed per
    target, so idle targets get zeros without an outer join.
 
+Only events that a measure counts, between the start of the first window and
+the last target, are read. One small query over the targets finds this range
+beforehand, so that it reaches the scan as a constant.
+
 The result is exact at microsecond precision. The edge join is an equi-join
 on ``(account, bucket)`` whose event side adaptive execution splits when one
 bucket is skewed; the target side is hashed.
@@ -43,6 +48,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,45 +114,37 @@ def lookback(
         raise ValueError("lookback needs at least one measure")
     widths = sorted({m.window_micros for m in measures})
     widest = widths[-1]
+    # No window may begin and end inside one bucket.
+    bucket_micros = min(bucket_micros, widths[0])
+    distinct = [i for i, m in enumerate(measures) if m.kind == DISTINCT]
+    counted = [i for i, m in enumerate(measures) if m.kind != DISTINCT]
+
+    tg = (
+        targets.select(F.col(key).alias("__k"), F.col(time).alias("__t"))
+        .filter(F.col("__k").isNotNull() & F.col("__t").isNotNull())
+        .distinct()
+        .withColumn("__tm", F.unix_micros("__t"))
+    )
+    first, last = tg.agg(F.min("__tm"), F.max("__tm")).first()
+    if first is None:
+        first = last = 0  # without targets no event is read
+    since, until = F.timestamp_micros(F.lit(first - widest)), F.timestamp_micros(F.lit(last))
 
     # 1. Project, bucket and de-duplicate events in one hash partitioning.
     proj = [F.col(key).alias("__k"), F.unix_micros(F.col(event_time)).alias("__et"), F.col(event_id).alias("__id")]
-    for i, m in enumerate(measures):
-        proj.append(is_true(m.condition).alias(f"__c{i}"))
-        if m.kind == DISTINCT:
-            # Only rows meeting the condition need the value (often parsed
-            # from JSON), so other rows skip computing it.
-            proj.append(F.when(is_true(m.condition), m.value.cast("string")).alias(f"__v{i}"))
+    proj += [is_true(measures[i].condition).alias(f"__c{i}") for i in counted]
+    # Only rows meeting the condition need the value (often parsed from JSON).
+    proj += [F.when(is_true(measures[i].condition), measures[i].value.cast("string")).alias(f"__v{i}") for i in distinct]
     # Events that no measure counts go before the first shuffle.
-    counted = F.greatest(*[F.col(f"__c{i}") for i in range(len(measures))], F.lit(False))
+    used = reduce(or_, [m.condition for m in measures])
     ev = (
-        events.select(*proj)
-        .filter(F.col("__k").isNotNull() & F.col("__et").isNotNull() & counted)
+        events.filter((F.col(event_time) >= since) & (F.col(event_time) < until) & F.col(key).isNotNull() & used)
+        .select(*proj)
         .withColumn("__b", _bucket(F.col("__et"), bucket_micros))
         .distinct()
     )
 
-    # 2. One pre-aggregated row per (account, bucket).
-    pre_aggs = []
-    for i, m in enumerate(measures):
-        if m.kind == DISTINCT:
-            pre_aggs.append(F.collect_set(F.when(F.col(f"__c{i}"), F.col(f"__v{i}"))).alias(f"__m{i}"))
-        else:
-            pre_aggs.append(F.count_if(F.col(f"__c{i}")).alias(f"__m{i}"))
-    # The latest event time keeps ``__et`` in this branch's projection, so both
-    # branches read the same de-duplicated events (one scan and one
-    # de-duplicating exchange of the event log).
-    per_bucket = ev.groupBy("__k", "__b").agg(*pre_aggs, F.max("__et").alias("__last_et")).filter(
-        F.col("__last_et").isNotNull()
-    )
-
-    # 3. Expand each distinct target to the buckets of its widest window.
-    tg = (
-        targets.select(F.col(key).alias("__k"), F.col(time).alias("__t"))
-        .filter(F.col("__k").isNotNull() & F.col("__t").isNotNull())
-        .distinct()
-        .withColumn("__tm", F.unix_micros("__t"))
-    )
+    # 2. Expand each distinct target to the buckets of its widest window.
     first_b = _bucket(F.col("__tm") - F.lit(widest), bucket_micros)
     last_b = _bucket(F.col("__tm") - F.lit(1), bucket_micros)
     expanded = tg.withColumn("__b", F.explode(F.sequence(first_b, last_b)))
@@ -158,56 +157,51 @@ def lookback(
     def outside(width: int) -> Column:
         return (b_end <= F.col("__tm") - F.lit(width)) | (b_start >= F.col("__tm"))
 
-    whole = F.lit(True)
-    for w in widths:
-        whole = whole & (inside(w) | outside(w))
-    expanded = expanded.withColumn("__whole", whole)
-    for w in widths:
-        expanded = expanded.withColumn(f"__in{w}", inside(w))
-
-    # Whole buckets read the pre-aggregated rows.
-    whole_rows = expanded.filter("__whole").join(per_bucket, ["__k", "__b"], "inner")
-    whole_parts = [F.col("__k"), F.col("__t")]
-    for i, m in enumerate(measures):
-        hit = F.col(f"__in{m.window_micros}")
-        if m.kind == DISTINCT:
-            whole_parts.append(F.when(hit, F.col(f"__m{i}")).otherwise(F.array().cast("array<string>")).alias(f"__m{i}"))
-        else:
-            whole_parts.append(F.when(hit, F.col(f"__m{i}")).otherwise(F.lit(0)).cast("bigint").alias(f"__m{i}"))
-    from_whole = whole_rows.select(*whole_parts)
-
-    # Edge buckets are tested event by event.
-    edge_targets = expanded.filter(~F.col("__whole")).drop(*[f"__in{w}" for w in widths])
-    edge_rows = edge_targets.join(ev, ["__k", "__b"], "inner")
-    edge_parts = [F.col("__k"), F.col("__t")]
-    for i, m in enumerate(measures):
-        hit = F.col(f"__c{i}") & (F.col("__et") >= F.col("__tm") - F.lit(m.window_micros)) & (F.col("__et") < F.col("__tm"))
-        if m.kind == DISTINCT:
-            edge_parts.append(
-                F.when(hit & F.col(f"__v{i}").isNotNull(), F.array(F.col(f"__v{i}")))
-                .otherwise(F.array().cast("array<string>"))
-                .alias(f"__m{i}")
-            )
-        else:
-            edge_parts.append(F.when(hit, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias(f"__m{i}"))
-    from_edges = edge_rows.select(*edge_parts)
-
-    # 4. Zero row per target, then one sum per target.
-    zero_parts = [F.col("__k"), F.col("__t")]
-    for i, m in enumerate(measures):
-        zero = F.array().cast("array<string>") if m.kind == DISTINCT else F.lit(0).cast("bigint")
-        zero_parts.append(zero.alias(f"__m{i}"))
-    zeros = tg.select(*zero_parts)
-
-    parts = zeros.unionByName(from_whole).unionByName(from_edges)
+    def partial(hits: dict[int, Column]) -> list[Column]:
+        """A row of partial counts: zero for all measures that aren't in ``hits``."""
+        counts = [hits.get(i, F.lit(0)).cast("bigint").alias(f"__m{i}") for i in range(len(measures))]
+        return [F.col("__k"), F.col("__t"), *counts]
+
+    parts = tg.select(*partial({}))
+    if counted:
+        whole = F.lit(True)
+        for w in {measures[i].window_micros for i in counted}:
+            whole = whole & (inside(w) | outside(w))
+
+        # 3. Whole buckets read one pre-aggregated row per (account, bucket).
+        # The latest event time keeps ``__et`` in this branch's projection, so
+        # all branches read the same de-duplicated events (one scan and one
+        # de-duplicating exchange of the event log).
+        pre_aggs = [F.count_if(F.col(f"__c{i}")).alias(f"__n{i}") for i in counted]
+        per_bucket = ev.groupBy("__k", "__b").agg(*pre_aggs, F.max("__et").alias("__last_et"))
+        whole_rows = expanded.filter(whole).join(per_bucket.filter("__last_et is not null"), ["__k", "__b"])
+        from_whole = {i: F.when(inside(measures[i].window_micros), F.col(f"__n{i}")).otherwise(0) for i in counted}
+        parts = parts.unionByName(whole_rows.select(*partial(from_whole)))
+
+        # Edge buckets are tested event by event.
+        def in_window(i: int) -> Column:
+            start = F.col("__tm") - F.lit(measures[i].window_micros)
+            return F.col(f"__c{i}") & (F.col("__et") >= start) & (F.col("__et") < F.col("__tm"))
+
+        edge_rows = expanded.filter(~whole).join(ev, ["__k", "__b"])
+        parts = parts.unionByName(edge_rows.select(*partial({i: in_window(i).cast("int") for i in counted})))
+
+    if distinct:
+        # 4. A bucket is no wider than a window, so its first and last event
+        # with a value tell whether one of them lies in the window.
+        widths_of = F.array(*[F.lit(measures[i].window_micros) for i in distinct])
+        named = F.array(*[F.struct(F.lit(n).alias("__i"), F.col(f"__v{i}").alias("__v")) for n, i in enumerate(distinct)])
+        values = ev.select("__k", "__b", "__et", F.inline(named)).filter(F.col("__v").isNotNull())
+        values = values.groupBy("__k", "__b", "__i", "__v").agg(F.min("__et").alias("__first"), F.max("__et").alias("__last"))
+        seen = (F.col("__first") < F.col("__tm")) & (F.col("__last") >= F.col("__tm") - widths_of[F.col("__i")])
+        seen_values = expanded.join(values, ["__k", "__b"]).filter(seen).select("__k", "__t", "__i", "__v").distinct()
+        parts = parts.unionByName(seen_values.select(*partial({i: (F.col("__i") == n).cast("int") for n, i in enumerate(distinct)})))
+
+    # 5. One sum per target.
     final_aggs = []
     for i, m in enumerate(measures):
-        if m.kind == DISTINCT:
-            final_aggs.append(F.size(F.array_distinct(F.flatten(F.collect_list(f"__m{i}")))).cast("bigint").alias(m.name))
-        elif m.kind == FLAG:
-            final_aggs.append(F.when(F.sum(f"__m{i}") > 0, F.lit(1)).otherwise(F.lit(0)).cast("int").alias(m.name))
-        else:
-            final_aggs.append(F.sum(f"__m{i}").cast("bigint").alias(m.name))
+        total = F.sum(f"__m{i}")
+        final_aggs.append((F.when(total > 0, 1).otherwise(0).cast("int") if m.kind == FLAG else total).alias(m.name))
     out = parts.groupBy("__k", "__t").agg(*final_aggs)
     return out.withColumnRenamed("__k", key).withColumnRenamed("__t", time)
 

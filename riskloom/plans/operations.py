@@ -156,11 +156,18 @@ def action_candidates(
     created_at=DEFAULT_RUN_TIME,
     policy: triage.DecisionPolicy = triage.DEFAULT_POLICY,
     root: str | None = None,
+    score_log: str | None = None,
 ) -> DataFrame:
     """Candidates for completed, in-range scores the policy selects, written
-    as one immutable run with a manifest and returned read back."""
+    as one immutable run with a manifest and returned read back. The scores
+    are those of the stored table, or of the log that ``score_results_job``
+    wrote below ``score_log``."""
     root = root or new_job_dir(spark, "candidate-log")
-    cands = triage.build_candidates(completed_scores(spark, base_dir), run_id, created_at, policy)
+    if score_log:
+        scores, _rejects = runlog.split_in_range(runlog.read_runs(spark, score_log, "score_results", schemas.SCORE_RESULTS))
+    else:
+        scores = completed_scores(spark, base_dir)
+    cands = triage.build_candidates(scores, run_id, created_at, policy)
     runlog.write_runs(
         spark, cands.withColumn("run_id", F.lit(run_id)), root, "action_candidates", time_col="created_at",
         empty_runs=[(run_id, created_at)],

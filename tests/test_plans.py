@@ -47,6 +47,15 @@ def test_lookback_reads_events_once_and_never_pairs(spark):
     assert not any(op in plan for op in PAIRING)
 
 
+def test_lookback_reads_only_events_in_a_window_and_gathers_no_values(spark):
+    for job in (features.lookback_event_flag, features.lookback_distinct_counts):
+        plan = final_plan(job(spark, sf_dir("sf0.01")))
+        scan = next(line for line in plan.splitlines() if "behavior_logs.parquet" in line)
+        pushed = scan.split("PushedFilters:")[1]
+        assert "GreaterThanOrEqual(event_time" in pushed and "event_name" in pushed
+        assert "collect_set" not in plan and "collect_list" not in plan
+
+
 def test_feature_rows_never_pair(spark):
     plan = final_plan(features.snapshot_feature_rows(spark, sf_dir("sf0.01")))
     assert not any(op in plan for op in PAIRING)
