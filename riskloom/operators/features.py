@@ -293,6 +293,14 @@ def window_measures():
     ]
 
 
+def event_ratios() -> list[Column]:
+    """The unrounded ratios of set B from its window counts."""
+    return [
+        safe_ratio("__blocks_24h", "__messages_24h").alias("recipient_block_rate_24h"),
+        safe_ratio("__links_1h", "messages_1h").alias("message_link_ratio_1h"),
+    ]
+
+
 def event_feature_rows(targets: DataFrame, staged_accounts: DataFrame, staged_behavior: DataFrame,
                        *, include_login_features: bool = True) -> DataFrame:
     """Set B labeled feature rows: one per distinct (user_id, as_of_time,
@@ -320,9 +328,5 @@ def event_feature_rows(targets: DataFrame, staged_accounts: DataFrame, staged_be
     cols.append("failed_login_count_24h")
     if include_login_features:
         cols += ["login_country_changes_24h", "password_reset_24h"]
-    cols += [
-        safe_ratio("__blocks_24h", "__messages_24h").alias("recipient_block_rate_24h"),
-        safe_ratio("__links_1h", "messages_1h").alias("message_link_ratio_1h"),
-        "plan",
-    ]
+    cols += [*event_ratios(), "plan"]
     return rows.select(*cols)
