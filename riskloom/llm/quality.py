@@ -84,11 +84,14 @@ class ByteNetwork:
         top = active == features[owner, FILTERS:]
         of_top = error[owner, None] * self.dense[FILTERS:] * top
         flow = ((of_mean + of_top) * (active > 0)).astype(np.float32)
-        kernel = np.zeros_like(self.kernel)
-        for c, f in zip(*np.nonzero(flow), strict=True):
-            at = chunk[c] + int(response[chunk[c] : chunk[c] + length[c], f].argmax())
-            kernel[np.arange(WIDTH), padded[at : at + WIDTH], f] += flow[c, f]
-        return [kernel, flow.sum(0), features.T @ error, np.array([error.sum()])]
+        # The places of a chunk; a shorter one repeats its last place.
+        places = chunk[:, None] + np.minimum(np.arange(CHUNK), length[:, None] - 1)
+        strongest = chunk[:, None] + np.stack([response[:, f][places].argmax(axis=1) for f in range(FILTERS)], 1)
+        c, f = np.nonzero(flow)
+        found = padded[strongest[c, f][:, None] + np.arange(WIDTH)]
+        slots = (np.arange(WIDTH) * 256 + found) * FILTERS + f[:, None]
+        kernel = np.bincount(slots.ravel(), np.repeat(flow[c, f], WIDTH), self.kernel.size).reshape(self.kernel.shape)
+        return [kernel.astype(np.float32), flow.sum(0), features.T @ error, np.array([error.sum()])]
 
 
 def fit(texts: list[str], y: np.ndarray, weights: np.ndarray, epochs: int = EPOCHS) -> ByteNetwork:
