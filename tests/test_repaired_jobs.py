@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.functions.ordering import with_position
-from riskloom.operators import sampling
+from riskloom.operators import sampling, triage
 from riskloom.operators.temporal import nearest
 from riskloom.plans import operations
 from riskloom.sources import runlog, schemas
@@ -90,3 +90,11 @@ def test_landed_files_follow_the_volume(spark, small_dir, tmp_path):
     folders = list((tmp_path / "events").glob("quality=*/event_date=*"))
     files = list((tmp_path / "events").glob("quality=*/event_date=*/part-*"))
     assert folders and len(files) <= 2 * len(folders)
+
+
+def test_candidates_follow_from_a_written_score_log(spark, small_dir, tmp_path):
+    log = str(tmp_path / "scores")
+    scores = operations.score_results_job(spark, small_dir, root=log)
+    found = operations.action_candidates(spark, small_dir, root=str(tmp_path / "candidates"), score_log=log)
+    want = {r.score_result_id for r in triage.decide(scores).filter("decision = 'action_candidate'").collect()}
+    assert want and {r.score_result_id for r in found.collect()} == want
