@@ -3,7 +3,9 @@
 Markup is stripped and each block element becomes a line. Lines of menus,
 adverts, forms and the like count as empty. The lengths of lines are summed over
 a sliding window: text begins where the sum surges, ends where it dives, and
-all lines between a surge and the next dive are kept.
+all lines between a surge and the next dive are kept. Article elements add weight
+to their lines, but text outside of them counts as well: pages put their text in
+plain elements too, beside articles that only announce other pages.
 """
 
 from __future__ import annotations
@@ -111,9 +113,8 @@ def split_lines(html: str) -> list[tuple[str, int, bool]]:
 
 def main_lines(lines: list[tuple[str, int, bool]], window: int = WINDOW, surge: int = SURGE) -> list[str]:
     """The lines between each surge of the windowed text length and the next dive."""
-    marked = any(main and size for _, size, main in lines)
-    # If the page names its article, each of its lines has the weight of a surge, and others have none.
-    sizes = [max(size, surge) * (main and size > 0) if marked else size for _, size, main in lines]
+    # Each line of an article has at least the weight of a surge, so short ones count too.
+    sizes = [max(size, surge) if main and size else size for _, size, main in lines]
     kept, inside = [], False
     total = sum(sizes[:window])
     for i, (text, _, _) in enumerate(lines):

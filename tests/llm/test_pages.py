@@ -33,6 +33,12 @@ def test_text_between_surge_and_dive():
     assert text.startswith("Long sentence") and "Short." in text and "Entry" not in text
 
 
+def test_text_beside_an_article_card():
+    body = " ".join(f"{'Long sentence number ' * 6}{k}." for k in range(4))
+    page = f"<body><h1>Title</h1><div><p>{body}</p><p>Short.</p></div><article><h3>Next story</h3></article></body>"
+    assert html_text.extract(page).startswith(f"Title {body} Short.")
+
+
 def test_page_table(spark):
     rows = [(1, "u", "<p>Hello</p>", "x"), (None, None, None, None)]
     out = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
