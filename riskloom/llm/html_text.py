@@ -11,6 +11,7 @@ plain elements too, beside articles that only announce other pages.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -22,7 +23,7 @@ from riskloom.sources.tables import read_table
 WINDOW = 3  # lines in a block
 SURGE = 80  # characters that a block needs to begin a text
 # Elements without readable text, and elements around the article.
-SILENT = "script style noscript template svg math iframe object canvas audio video select textarea head"
+SILENT = "script style noscript template svg math iframe object canvas audio video select textarea"
 AROUND = "nav header footer aside form menu dialog button"
 # Class, id and role words that mark such parts in other elements.
 MARKS = set(
@@ -38,9 +39,33 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = {"article", "main"}
 
+# End tags may be left out: a start tag ends the open elements listed for it, but none beyond the elements that bound them.
+_ENDS_P = set(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 "
+    "h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+_CELLS = {"td", "th", "caption"}
+_ROWS = {"thead", "tbody", "tfoot", "tr"}
+_BOUNDS = _ENDS_P | _CELLS | _ROWS | {"body", "button"}
+_IN_LISTS = _BOUNDS - {"address", "div", "p"}
+_ENDS = {name: ({"p"}, _BOUNDS - {"p"}) for name in _ENDS_P}
+_ENDS_ITEM = {
+    "li": ({"li"}, _IN_LISTS - {"li"}),
+    "dt": ({"dt", "dd"}, _IN_LISTS - {"dt", "dd"}),
+    "dd": ({"dt", "dd"}, _IN_LISTS - {"dt", "dd"}),
+    "td": (_CELLS, {"table", "tr"}),
+    "th": (_CELLS, {"table", "tr"}),
+    "tr": (_CELLS | {"tr"}, {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (_CELLS | _ROWS, {"table"})),
+    "option": ({"option"}, {"datalist", "optgroup"}),
+    "optgroup": ({"option", "optgroup"}, {"datalist"}),
+}
+
 _SILENT = "|".join(SILENT.split())
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
+    # A head without an end tag ends where its own elements do.
+    r"|<head\b[^>]*>.*?</head\s*>|<title\b[^>]*>(?:.*?</title\s*>|[^<]*)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
     re.S | re.I,
 )
@@ -51,7 +76,7 @@ _AROUND = set(AROUND.split())
 def _is_around(name: str, attributes: str) -> bool:
     if name in _AROUND:
         return True
-    if not attributes or name in MAIN or name in ("html", "body"):
+    if not attributes or name in MAIN or name in ("html", "head", "body"):
         return False
     words = " ".join("".join(found) for found in _MARK.findall(attributes))
     return not MARKS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower()))
@@ -62,20 +87,51 @@ def split_lines(html: str) -> list[tuple[str, int, bool]]:
     article elements; 0 for the parts around the article), and whether it
     stands in an article element."""
     lines: list[tuple[str, int, bool]] = []
+    last = None  # skipped element of the last line
     parts: list[str] = []
-    linked = main = depth = 0
-    in_link, skipped, at = False, "", 0
+    opened: list[str] = []  # open elements; inline ones only if they are skipped
+    counts: Counter[str] = Counter()
+    skips: list[tuple[int, int]] = []  # skipped elements: place in opened, and articles open around them
+    linked = main = at = 0
+    in_link = False
 
     def close() -> None:
-        nonlocal linked
+        nonlocal linked, last
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                size = 0 if skipped else len(text) if main else max(len(text) - linked, 0)
-                lines.append((text, size, main > 0))
+                around = skips[0] if skips else None
+                if around is None or around is not last:  # A skipped element is one line.
+                    size = 0 if skips else len(text) if main else max(len(text) - linked, 0)
+                    lines.append((text, size, main > 0))
+                last = around
             parts.clear()
         linked = 0
 
+    def end(place: int) -> None:
+        """End the element at this place and all in it."""
+        nonlocal main
+        close()
+        while len(opened) > place:
+            name = opened.pop()
+            counts[name] -= 1
+            if skips and skips[-1][0] == len(opened):
+                main = skips.pop()[1]
+            elif name in MAIN:
+                main -= 1
+
+    def end_open(names: set[str], bounds: set[str]) -> None:
+        """End the outermost open element of these names within the bounds."""
+        if any(counts[name] for name in names):
+            found = None
+            for place in range(len(opened) - 1, -1, -1):
+                if opened[place] in names:
+                    found = place
+                elif opened[place] in bounds:
+                    break
+            if found is not None:
+                end(found)
+
     for tag in _MARKUP.finditer(html):
         if tag.start() > at:
             text = html[at : tag.start()]
@@ -89,23 +145,38 @@ def split_lines(html: str) -> list[tuple[str, int, bool]]:
         ends = bool(tag[2])
         if name == "a":
             in_link = not ends
-        if name in MAIN and not ends and skipped in ("nav", "header", "menu"):
-            # An article inside an unclosed menu or header still is the article.
+        inline = name in INLINE and not (skips and opened[skips[-1][0]] == name)
+        if ends:
+            if inline:
+                continue
             close()
-            skipped, depth = "", 0
-        if skipped:
-            if name == skipped and name not in VOID:
-                if ends and depth == 1:
-                    close()
-                    skipped = ""
-                depth += -1 if ends else 1
-        elif not ends and name not in VOID and _is_around(name, tag[4]):
+            if counts[name]:
+                for place in range(len(opened) - 1, -1, -1):
+                    if opened[place] == name:
+                        end(place)
+                        break
+                    if opened[place] in _CELLS and name not in _ROWS and name != "table":
+                        break  # A stray end tag in a cell ends nothing around the table.
+            continue
+        if not inline:
             close()
-            skipped, depth = name, 1
-        elif name not in INLINE:
+            for rules in (_ENDS, _ENDS_ITEM):
+                if name in rules:
+                    end_open(*rules[name])
+        if name in VOID:
+            continue
+        while name in MAIN and skips and opened[skips[-1][0]] in ("nav", "header", "menu"):
+            # An article inside an unclosed menu or header still is the article.
+            main = skips.pop()[1]
+        if _is_around(name, tag[4]):
             close()
-            if name in MAIN:
-                main = max(0, main + (-1 if ends else 1))
+            skips.append((len(opened), main))
+            main = 0
+        elif inline:
+            continue
+        opened.append(name)
+        counts[name] += 1
+        main += name in MAIN
     parts.append(html[at:])
     close()
     return lines

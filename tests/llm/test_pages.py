@@ -33,12 +33,35 @@ def test_text_between_surge_and_dive():
     assert text.startswith("Long sentence") and "Short." in text and "Entry" not in text
 
 
+def test_short_lines_after_a_long_advert():
+    advert = "<div class='ad'><p>Buy</p><p>this</p><p>now</p><p>or</p><p>later</p></div>"
+    page = f"<div><p>{'Long sentence number ' * 6}</p>{advert}<p>Short.</br>End.</p></div>"
+    assert html_text.extract(page).endswith("number Short. End.")
+
+
 def test_text_beside_an_article_card():
     body = " ".join(f"{'Long sentence number ' * 6}{k}." for k in range(4))
     page = f"<body><h1>Title</h1><div><p>{body}</p><p>Short.</p></div><article><h3>Next story</h3></article></body>"
     assert html_text.extract(page).startswith(f"Title {body} Short.")
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<p class='ad'>Buy<p>Text</p><p>More</p>", "Text More"),
+        ("<ul><li class='share'>Share<li>One<li>Two</ul><p>Text</p>", "One Two Text"),
+        ("<div><ul><li>One<li class='share'>Share</ul><p>Text</p></div>", "One Text"),
+        ("<dl><dt class='ad'>Buy<dd>One</dl><table><tr><td class='ad'>Buy<td>Two<tr><td class='ad'>Buy</table><p>Text", "One Two Text"),
+        ("<div><p class='ad'>Buy</div>Text", "Text"),
+        ("<html><head><title>T</title><script>var t='<p>';</script><body><p>Text</p></body></html>", "Text"),
+        ("<head><meta charset=utf-8><title>T</title><p>Text</p>", "Text"),
+        ("<div class='ad'><div>Buy</div><p>now</div><span class='ad'><span>Buy</span> now</span>Text", "Text"),
+    ],
+)
+def test_text_after_left_out_end_tags(html, text):
+    assert html_text.extract(html) == text
+
+
 def test_page_table(spark):
     rows = [(1, "u", "<p>Hello</p>", "x"), (None, None, None, None)]
     out = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
