@@ -13,7 +13,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +27,18 @@ SURGE = 80  # characters that a block needs to begin a text
 # Elements without readable text, and elements around the article.
 SILENT = "script style noscript template svg math iframe object canvas audio video select textarea"
 AROUND = "nav header footer aside form menu dialog button"
-# Class, id and role words that mark such parts in other elements.
-MARKS = set(
+# Class, id and role names that mark such parts in other elements, and words that such names can begin or end with.
+# Any other word gives a name another sense: has-sidebar is a layout, section-header a heading.
+MARKS = (
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "gdpr notice notices alert menu nav navbar navigation breadcrumb breadcrumbs pagination sidebar complementary "
     "comment comments disqus respond replies reply footer contentinfo header masthead share sharing social related "
-    "recommended newsletter subscribe subscription signup login search popup modal overlay toolbar widget".split()
+    "recommended newsletter subscribe subscription signup login search popup modal overlay toolbar widget"
+)
+BEFORE = "site page main global top bottom left right primary secondary mobile sticky fixed google dfp gpt div js"
+AFTER = (
+    "top bottom left right area bar block box button buttons container form group icons inner item items label link links "
+    "list media news outer posts articles stories section slot unit wrap wrapper x"
 )
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
@@ -71,40 +79,83 @@ _MARKUP = re.compile(
 )
 _MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _AROUND = set(AROUND.split())
+_NO_TEXT = _AROUND - {"header", "form"}  # whole pages can stand in a form
+_NAME = re.compile(
+    r"(?!page header)(?:(?:{}) )*(?:{})(?: (?:{}))*".format(*("|".join(x.split()) for x in (BEFORE, MARKS, f"{MARKS} {AFTER}")))
+)
+
 
+@lru_cache(10_000)
+def _is_mark(name: str) -> bool:
+    words = re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()
+    return _NAME.fullmatch(" ".join(re.findall("[a-z]+", words))) is not None
 
-def _is_around(name: str, attributes: str) -> bool:
-    if name in _AROUND:
+
+def _is_around(name: str, attributes: str, in_article: bool, in_code: bool) -> bool:
+    if name in _AROUND and not (name == "header" and in_article):
         return True
-    if not attributes or name in MAIN or name in ("html", "head", "body"):
+    if not attributes or in_code or name in MAIN or name in ("html", "head", "body"):
         return False
-    words = " ".join("".join(found) for found in _MARK.findall(attributes))
-    return not MARKS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower()))
+    names = {word for found in _MARK.findall(attributes) for word in "".join(found).split()}
+    # The header of an article has its title.
+    return any(_is_mark(word) and not (in_article and word.lower() == "header") for word in names)
+
+
+class _Skipped(NamedTuple):
+    """An element that is marked as standing around the article."""
+
+    name: str
+    place: int  # in the open elements
+    parent: int  # the skipped element around it; 0 is the page
+    articles: int  # open around it
+
+
+def _holds_text(lines: list[tuple[str, int, bool, int]], skipped: list[_Skipped]) -> list[bool]:
+    """Whether each skipped element has the page's text after all: most of the
+    text in articles, and more than what stands outside, or, where no article
+    has a text, most of all text."""
+    own, articles = [0] * len(skipped), [0] * len(skipped)
+    for _, size, main, k in lines:
+        own[k] += size
+        articles[k] += size * main
+    sizes = own.copy()
+    for k in range(len(skipped) - 1, 0, -1):
+        sizes[skipped[k].parent] += sizes[k]
+        articles[skipped[k].parent] += articles[k]
+    holds, outside = [True], own[0]
+    for k, element in enumerate(skipped[1:], 1):
+        no_article = articles[0] < SURGE if element.articles else not articles[0]
+        holds.append(
+            holds[element.parent]
+            and (
+                (2 * articles[k] > articles[0] and sizes[k] > outside)
+                or (no_article and element.name not in _NO_TEXT and sizes[k] >= SURGE and 2 * sizes[k] > sizes[0])
+            )
+        )
+        outside += own[k] * holds[k]
+    return holds
 
 
 def split_lines(html: str) -> list[tuple[str, int, bool]]:
     """The page's lines in order: text, its length (without links outside of
     article elements; 0 for the parts around the article), and whether it
     stands in an article element."""
-    lines: list[tuple[str, int, bool]] = []
-    last = None  # skipped element of the last line
+    lines: list[tuple[str, int, bool, int]] = []
     parts: list[str] = []
     opened: list[str] = []  # open elements; inline ones only if they are skipped
     counts: Counter[str] = Counter()
-    skips: list[tuple[int, int]] = []  # skipped elements: place in opened, and articles open around them
+    skipped = [_Skipped("", -1, 0, 0)]
+    skips: list[int] = []  # the open ones of them
     linked = main = at = 0
     in_link = False
 
     def close() -> None:
-        nonlocal linked, last
+        nonlocal linked
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                around = skips[0] if skips else None
-                if around is None or around is not last:  # A skipped element is one line.
-                    size = 0 if skips else len(text) if main else max(len(text) - linked, 0)
-                    lines.append((text, size, main > 0))
-                last = around
+                size = len(text) if main else max(len(text) - linked, 0)
+                lines.append((text, size, main > 0, skips[-1] if skips else 0))
             parts.clear()
         linked = 0
 
@@ -115,8 +166,8 @@ def split_lines(html: str) -> list[tuple[str, int, bool]]:
         while len(opened) > place:
             name = opened.pop()
             counts[name] -= 1
-            if skips and skips[-1][0] == len(opened):
-                main = skips.pop()[1]
+            if skips and skipped[skips[-1]].place == len(opened):
+                main = skipped[skips.pop()].articles
             elif name in MAIN:
                 main -= 1
 
@@ -145,7 +196,7 @@ def split_lines(html: str) -> list[tuple[str, int, bool]]:
         ends = bool(tag[2])
         if name == "a":
             in_link = not ends
-        inline = name in INLINE and not (skips and opened[skips[-1][0]] == name)
+        inline = name in INLINE and not (skips and skipped[skips[-1]].name == name)
         if ends:
             if inline:
                 continue
@@ -165,12 +216,13 @@ def split_lines(html: str) -> list[tuple[str, int, bool]]:
                     end_open(*rules[name])
         if name in VOID:
             continue
-        while name in MAIN and skips and opened[skips[-1][0]] in ("nav", "header", "menu"):
+        while name in MAIN and skips and skipped[skips[-1]].name in ("nav", "header", "menu"):
             # An article inside an unclosed menu or header still is the article.
-            main = skips.pop()[1]
-        if _is_around(name, tag[4]):
+            main = skipped[skips.pop()].articles
+        if _is_around(name, tag[4], main > 0, counts["pre"] > 0):
             close()
-            skips.append((len(opened), main))
+            skipped.append(_Skipped(name, len(opened), skips[-1] if skips else 0, main))
+            skips.append(len(skipped) - 1)
             main = 0
         elif inline:
             continue
@@ -179,7 +231,22 @@ def split_lines(html: str) -> list[tuple[str, int, bool]]:
         main += name in MAIN
     parts.append(html[at:])
     close()
-    return lines
+    if len(skipped) == 1:
+        return [line[:3] for line in lines]
+    holds = _holds_text(lines, skipped)
+    outermost = [0] * len(skipped)
+    for k in range(1, len(skipped)):
+        outermost[k] = outermost[skipped[k].parent] or (0 if holds[k] else k)
+    found: list[tuple[str, int, bool]] = []
+    last = 0
+    for text, size, main, k in lines:
+        around = outermost[k]
+        if not around:
+            found.append((text, size, main))
+        elif around != last:  # A skipped element is one line.
+            found.append((text, 0, main))
+        last = around
+    return found
 
 
 def main_lines(lines: list[tuple[str, int, bool]], window: int = WINDOW, surge: int = SURGE) -> list[str]:

@@ -33,6 +33,27 @@ def test_text_between_surge_and_dive():
     assert text.startswith("Long sentence") and "Short." in text and "Entry" not in text
 
 
+LONG = "Long sentence number " * 6 + "."
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<div class='layout has-sidebar'><article><p>Text</p></article><div class='sidebar'>Side</div></div>", "Text"),
+        ("<div class='no-sidebar'><p>Text</p></div>", "Text"),
+        ("<article><h2 class='section-header'>Part</h2><p>Text</p></article>", "Part Text"),
+        ("<article><header class='header'><h1>Title</h1></header><p>Text</p></article>", "Title Text"),
+        ("<article><pre>x = 1 <span class='hljs-comment'># one</span>\ny <span class='token comment'># two</span></pre></article>", "x = 1 # one y # two"),
+        (f"<form id='search'><nav>Menu</nav><article><p>{LONG}</p></article><div class='ad'>Buy</div></form><p>Short.</p>", f"{LONG} Short."),
+        (f"<div class='widget'><p>{LONG}</p><div class='comments'>Nice</div></div><footer>{LONG}</footer>", LONG),
+        (f"<article><p>Text</p></article><div class='comment-list'><p>{LONG}</p></div><div id='siteFooter'>{LONG}</div>", "Text"),
+        (f"<div class='widget'><div><p>{LONG}</p></div><aside><article>Next story</article></aside></div>", LONG),
+    ],
+)
+def test_marks_of_surroundings(html, text):
+    assert html_text.extract(html) == text
+
+
 def test_short_lines_after_a_long_advert():
     advert = "<div class='ad'><p>Buy</p><p>this</p><p>now</p><p>or</p><p>later</p></div>"
     page = f"<div><p>{'Long sentence number ' * 6}</p>{advert}<p>Short.</br>End.</p></div>"
