@@ -12,8 +12,9 @@ input row land once.
   by the batch id (a replayed batch overwrites its own folders);
 * action candidates: decisions on arriving score results, one for each
   selected score id in whatever order the log arrives;
-* behaviour ingest: landing arriving events once per id, de-duplicated
-  within a watermark on the arrival time, bad properties quarantined;
+* behaviour ingest: landing arriving events once per id, in whatever order
+  and however late they arrive, bad properties quarantined. Each micro-batch
+  leaves out the ids that have landed, so a replayed batch adds nothing twice;
 * hourly counts: per-account hourly event counts where an event counts only
   if it arrived before its hour ended plus two hours. A watermark on the
   event time (two hours) closes each hour once no such arrival can come, and
@@ -89,17 +90,6 @@ def candidate_stream(
     )
 
 
-def ingest_stream(events: DataFrame, redelivery_window: str = "21 days") -> DataFrame:
-    """Events with ``quality`` and ``event_date``, one row per event id for
-    redeliveries arriving within ``redelivery_window`` of the first copy."""
-    unique = (
-        events.select(*ingest.EVENT_COLUMNS)
-        .withWatermark("ingested_at", redelivery_window)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    return ingest.by_folder(ingest.with_quality(unique))
-
-
 def _hour_start(ts: str) -> F.Column:
     return F.date_trunc("hour", F.col(ts))
 
@@ -161,6 +151,38 @@ def score_batches(features: DataFrame, root: str, checkpoint: str, run_id: str =
     return query
 
 
+def land_event_batches(events: DataFrame, table: str, checkpoint: str):
+    """Land a stream of events in ``table``, partitioned by quality and date,
+    one row per event id. Micro-batches are compared with the ids in the table,
+    not with a state, so no event is too late. Redeliveries have the time of
+    the first copy, so only the dates of the batch are read."""
+    landed_schema = f"event_id {events.schema['event_id'].dataType.simpleString()}, event_date date"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = ingest.with_quality(batch.select(*ingest.EVENT_COLUMNS).dropDuplicates(["event_id"])).persist()
+        try:
+            new = rows
+            if runlog.path_exists(spark, table):
+                first, last = rows.agg(F.min("event_date"), F.max("event_date")).first()
+                dates = F.col("event_date").between(F.lit(first), F.lit(last)) | F.col("event_date").isNull()
+                landed = spark.read.schema(landed_schema).parquet(table).filter(dates)
+                landed = landed.select(F.col("event_id").alias("landed_id"))
+                new = rows.join(landed, F.col("event_id").eqNullSafe(F.col("landed_id")), "left_anti")
+            ingest.by_folder(new).write.mode("append").partitionBy("quality", "event_date").parquet(table)
+        finally:
+            rows.unpersist()
+
+    query = (
+        events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
+    return query
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All batch folders written by a batch-keyed streaming job."""
     return spark.read.option("basePath", path).parquet(path).drop("batch_id")
@@ -193,8 +215,8 @@ def stream_behavior_ingest(spark: SparkSession, base_dir: str, root: str | None
     """Land arriving behaviour events once each, bad properties quarantined."""
     root = root or new_job_dir(spark, "stream-events")
     table = join_path(root, "events")
-    landed = ingest_stream(stream_table(spark, base_dir, "behavior_logs", max_files_per_trigger))
-    run_to_sink(landed, table, join_path(root, "_checkpoints", "events"), partition_by=("quality", "event_date"))
+    land_event_batches(stream_table(spark, base_dir, "behavior_logs", max_files_per_trigger), table,
+                       join_path(root, "_checkpoints", "events"))
     return read_landed(spark, table).select(*ingest.EVENT_COLUMNS, "event_date")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from riskloom.operators import ingest
 from riskloom.plans import operations
 from riskloom.sources import runlog, schemas
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, typed
 from riskloom.streaming import jobs
 from tests.conftest import norm_rows, sf_dir
 
@@ -107,8 +107,7 @@ def test_stream_ingest_equals_batch(spark, tmp_path):
     src = str(tmp_path / "src")
     _split_table(spark, base, "behavior_logs", "ingested_at", 3, src)
     table = str(tmp_path / "events")
-    landed = jobs.ingest_stream(_stream_dir(spark, src, schemas.BEHAVIOR_LOGS))
-    jobs.run_to_sink(landed, table, str(tmp_path / "ckpt"), partition_by=("quality", "event_date"))
+    jobs.land_event_batches(_stream_dir(spark, src, schemas.BEHAVIOR_LOGS), table, str(tmp_path / "ckpt"))
     got = operations.read_landed(spark, table).select(*ingest.EVENT_COLUMNS, "event_date")
     clean, _ = ingest.split_events(read_table(spark, base, "behavior_logs"))
     assert got.count() == clean.count()
@@ -116,6 +115,24 @@ def test_stream_ingest_equals_batch(spark, tmp_path):
     assert got.exceptAll(clean.select(*got.columns)).count() == 0
 
 
+def test_late_first_deliveries_land_once(spark, tmp_path):
+    src, table = str(tmp_path / "src"), str(tmp_path / "events")
+
+    def deliver(*days):
+        # Events made up for the test, each named by the day on which it arrives.
+        times = [dt.datetime(2025, 1, 1, 12, tzinfo=UTC) + dt.timedelta(days=day) for day in days]
+        rows = [(f"e{day}", "u", at, "login", None, None, at) for day, at in zip(days, times, strict=True)]
+        names = "event_id string, user_id string, event_time timestamp, event_name string, event_detail string, event_properties string, ingested_at timestamp"
+        typed(spark.createDataFrame(rows, names), schemas.BEHAVIOR_LOGS).coalesce(1).write.mode("append").parquet(f"{src}/part{len(days)}")
+        jobs.land_event_batches(_stream_dir(spark, src, schemas.BEHAVIOR_LOGS), table, str(tmp_path / "ckpt"))
+
+    deliver(100, 99)
+    deliver(100, 10, 10)
+    deliver(10, 99, 1, 100)
+    landed = [r.event_id for r in operations.read_landed(spark, table).collect()]
+    assert sorted(landed) == ["e1", "e10", "e100", "e99"]
+
+
 def test_stream_hourly_counts_equal_batch(spark, tmp_path):
     base = sf_dir("sf0.01")
     src = str(tmp_path / "src")
