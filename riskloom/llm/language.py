@@ -119,7 +119,7 @@ def viterbi(scores: np.ndarray, rows: np.ndarray, penalty: float) -> np.ndarray:
     begin, longest = rows[:-1][order], int(sizes[order[0]])
     active = np.searchsorted(-sizes[order], -np.arange(longest), "left")
     best = scores[begin].copy()
-    stay, source = np.ones(scores.shape, bool), np.zeros(len(scores), np.int64)
+    stay, source = np.ones(scores.shape, bool), np.zeros(len(scores), np.int16)
     for t in range(1, longest):
         a = active[t]
         at, before = begin[:a] + t, best[:a]
@@ -178,28 +178,26 @@ def label_languages(docs: DataFrame, per_language: int = PER_LANGUAGE, penalty:
             data, offsets = utf8(batch.column("text"))
             size = len(batch)
             predicted, scores, found = [UNDETERMINED] * size, np.zeros(size), [[] for _ in range(size)]
-            parts = [
-                model.value.word_scores(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) + (offsets[a],)
-                for a, b in (blocks(offsets) if names else ())
-            ]
-            if parts:
-                starts, ends = (np.concatenate([p[k] + p[4] for p in parts]) for k in (0, 1))
-                rows = np.searchsorted(starts, offsets)
-                labels = viterbi(np.concatenate([p[2] for p in parts]), rows, penalty)
-                owner = np.repeat(np.arange(size), np.diff(rows))
-                letters = np.bincount(owner * len(names) + labels, ends - starts, size * len(names)).reshape(size, -1)
+            # A document lies in one block, so memory is bounded by a block or the longest document.
+            for first, last in blocks(offsets) if names else ():
+                part, local = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+                starts, ends, word_scores, rows = model.value.word_scores(part, local)
+                labels = viterbi(word_scores, rows, penalty)
+                owner = np.repeat(np.arange(last - first), np.diff(rows))
+                letters = np.bincount(owner * len(names) + labels, ends - starts, (last - first) * len(names))
+                letters = letters.reshape(last - first, -1)
                 total = letters.sum(axis=1)
-                ascii_letters = np.concatenate([[0], np.cumsum(_IS_LETTER[lower_ascii(data)] & (data < 128))])
+                ascii_letters = np.concatenate([[0], np.cumsum(_IS_LETTER[lower_ascii(part)] & (part < 128))])
                 for row in np.flatnonzero(total):
-                    low, high = offsets[row], offsets[row + 1]
+                    low, high = local[row], local[row + 1]
                     # Signs beyond ASCII are no letters.
-                    if ascii_letters[high] == ascii_letters[low] and not any(map(str.isalpha, data[low:high].tobytes().decode())):
+                    if ascii_letters[high] == ascii_letters[low] and not any(map(str.isalpha, part[low:high].tobytes().decode())):
                         continue
                     best = int(letters[row].argmax())
-                    predicted[row], scores[row] = names[best], letters[row, best] / total[row]
+                    predicted[first + row], scores[first + row] = names[best], letters[row, best] / total[row]
                     if spans:
-                        part = slice(rows[row], rows[row + 1])
-                        found[row] = _spans(starts[part] - low, ends[part] - low, labels[part], names)
+                        own = slice(rows[row], rows[row + 1])
+                        found[first + row] = _spans(starts[own] - low, ends[own] - low, labels[own], names)
             columns = [batch.column("doc_id"), pa.array(predicted), pa.array(scores)]
             if spans:
                 kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
