@@ -19,6 +19,7 @@ from riskloom.session import new_job_dir
 BLOCK_BYTES = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
 _SYMBOLS = np.random.default_rng(20).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PLACES = np.random.default_rng(21).integers(0, 2**64, 64 * 256, dtype=np.uint64)
 _powers: list[np.ndarray] = []
 
 
@@ -99,6 +100,21 @@ def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each word. Every byte at every place in a word adds a
+    random number of its own, so regular words don't collide either."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    place = np.zeros(len(data), np.int32)
+    place[starts] = starts
+    place = np.arange(len(data), dtype=np.int32) - np.maximum.accumulate(place)
+    values = np.append(_PLACES.take((place & 63) << 8 | data), np.uint64(0))
+    if (ends - starts).max() > 64:
+        far = np.flatnonzero(place > 63)
+        values[far] = mix(values[far] + (place[far] >> 6).astype(np.uint64))
+    return mix(np.add.reduceat(values, np.stack([starts, ends], 1).ravel())[::2])
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """A-Z to a-z; all other bytes stay."""
     table = np.arange(256, dtype=np.uint8)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import Fingerprints, blocks, lower_ascii, mix, utf8, words
+from riskloom.llm.common import blocks, lower_ascii, utf8, word_hashes, words
 from riskloom.sources.tables import read_table
 
 WINDOW = 13
@@ -29,10 +29,10 @@ _IS_WORD = np.array([48 <= b < 58 or 97 <= b < 123 or b > 127 for b in range(256
 
 
 def word_ids(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A fingerprint for each lower-cased word, and the words before each row."""
+    """A hash for each lower-cased word, and the words before each row."""
     data = lower_ascii(data)
     starts, ends, rows = words(data, offsets, _IS_WORD)
-    return mix(Fingerprints(data).ranges(starts, ends)), rows
+    return word_hashes(data, starts, ends), rows
 
 
 class TestSet:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import Fingerprints, blocks, lower_ascii, mix, retain, row_key, stored, utf8, words
+from riskloom.llm.common import blocks, lower_ascii, mix, retain, row_key, stored, utf8, word_hashes, words
 from riskloom.sources.tables import read_table
 
 SHINGLE = 4
@@ -45,7 +45,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.nd
     ``size`` all words are one shingle, without words there is none."""
     data = lower_ascii(data)
     starts, ends, rows = words(data, offsets, _IS_WORD)
-    ids = mix(Fingerprints(data).ranges(starts, ends))
+    ids = word_hashes(data, starts, ends)
     count, factor = max(len(ids) - size + 1, 0), np.uint64(0x9E3779B97F4A7C15)
     value = np.zeros(count, np.uint64)
     for k in range(size):

@@ -8,7 +8,7 @@ from collections import Counter
 
 import numpy as np
 
-from riskloom.llm import exact_dedup, near_dedup, repeats
+from riskloom.llm import decontamination, exact_dedup, near_dedup, repeats
 from tests.llm.conftest import prose
 
 
@@ -111,3 +111,16 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).selectExpr("id a", "id + 1 b").unionByName(spark.createDataFrame([(500, 501)], "a long, b long"))
     roots = {r["id"]: r["root"] for r in near_dedup.connected_components(links).collect()}
     assert roots == {i: 1 for i in range(1, 201)} | {500: 500, 501: 500}
+
+
+def test_regular_words_stay_apart(spark):
+    # A Thue-Morse word and its complement: many polynomial hashes can't tell them apart.
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, word), (2, other), (3, word), (4, "x" * 64 + "y"), (5, "x" * 65 + "y")], "doc_id long, text string")
+    groups = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicate_groups(docs).collect()}
+    assert groups == {1: 1, 2: 2, 3: 1, 4: 4, 5: 5}
+    tests = docs.where("doc_id = 1").selectExpr("doc_id item_id", "text")
+    assert {r["doc_id"] for r in decontamination.find_matches(docs, tests).where("n_hit > 0").collect()} == {1, 3}
