@@ -3,14 +3,15 @@ validation splits.
 
 Exact-size draws order rows by a seeded 64-bit hash of their content and take
 the first k per group. A plain ``row_number`` over a label would send half of
-the table to one task, so instead:
+the table to one task, so instead the table is read three times:
 
 1. the top 16 bits of the hash give at most 65,536 buckets per group, whose
    sizes are counted (one small aggregate, bounded whatever the table size);
-2. whole buckets below the one that reaches k are taken outright;
-3. only the single bucket that straddles k is ranked, inside itself, after
-   identical rows are collapsed into one row with a count (so a group of
-   copies of any size is never gathered in one task).
+   they also give the group sizes that the quotas depend on;
+2. every row outside the bucket that reaches k is marked by its bucket alone;
+3. only that bucket is ranked, inside itself, after identical rows are
+   collapsed into one row with a count (so a group of copies of any size is
+   never gathered in one task).
 
 The draw is fixed by the seed and the row contents, so it does not depend on
 partitioning or file order; identical repeated rows are interchangeable.
@@ -19,7 +20,7 @@ partitioning or file order; identical repeated rows are interchangeable.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from riskloom.functions.columns import is_true, nan_to_null, valid_label
+from riskloom.session import materialize
 
 BUCKET_SHIFT = 48  # 64 - 48 = 16 bits of bucket
 
@@ -95,7 +97,7 @@ def repeat_rows(df: DataFrame, count: str, step: int = 10_000) -> DataFrame:
 
 def first_k_by_hash(
     df: DataFrame,
-    quotas: Mapping[object, int],
+    quotas: Mapping[object, int] | Callable[[dict[object, int]], Mapping[object, int]],
     *,
     group: str,
     seed: int,
@@ -103,13 +105,16 @@ def first_k_by_hash(
 ) -> DataFrame:
     """``df`` with a boolean ``flag`` marking, per value of ``group``, the
     ``quotas[value]`` rows with the smallest seeded hash (ties among identical
-    rows broken arbitrarily). Groups without a quota take nothing."""
+    rows broken arbitrarily). Groups without a quota take nothing. ``quotas`` may
+    be a function of the group sizes, which are counted anyway."""
     spark = df.sparkSession
     hashed = df.withColumn("__h", seeded_hash(df, seed)).withColumn("__b", F.shiftright("__h", BUCKET_SHIFT))
     sizes = hashed.groupBy(group, "__b").agg(F.count("*").alias("n")).collect()
     per_group: dict[object, list[tuple[int, int]]] = {}
     for r in sizes:
         per_group.setdefault(r[group], []).append((r["__b"], r["n"]))
+    if callable(quotas):
+        quotas = quotas({g: sum(n for _, n in buckets) for g, buckets in per_group.items()})
     cuts = []
     for g, buckets in per_group.items():
         k = int(quotas.get(g, 0))
@@ -131,8 +136,7 @@ def first_k_by_hash(
     # One row per group: a bounded table, safe to broadcast.
     cut_df = spark.createDataFrame(cuts, cut_schema)
     marked = hashed.join(F.broadcast(cut_df), [group], "left")
-    below = marked.filter(F.col("__b") < F.col("__cut")).withColumn(flag, F.lit(True))
-    above = marked.filter(~is_true(F.col("__b") <= F.col("__cut"))).withColumn(flag, F.lit(False))
+    decided = marked.filter(~is_true(F.col("__b") == F.col("__cut"))).withColumn(flag, is_true(F.col("__b") < F.col("__cut")))
     # The straddling bucket: identical rows are first collapsed map-side into
     # one row with a count (different rows may share a hash, so the whole row
     # is the key); only distinct rows are ranked, and each is emitted again as
@@ -149,7 +153,7 @@ def first_k_by_hash(
     taken_rows = repeat_rows(counted, "__t").select(F.col("__row").alias("__r"), F.lit(True).alias(flag))
     left_rows = repeat_rows(counted, "__f").select(F.col("__row").alias("__r"), F.lit(False).alias(flag))
     ranked = taken_rows.unionByName(left_rows).select(*[F.col(f"__r.{c}").alias(c) for c in df.columns], flag)
-    return below.select(*df.columns, flag).unionByName(above.select(*df.columns, flag)).unionByName(ranked)
+    return decided.select(*df.columns, flag).unionByName(ranked)
 
 
 def round_half_even(x: float) -> int:
@@ -160,14 +164,15 @@ def negative_sample(rows: DataFrame, config: NegativeSamplingConfig = DEFAULT_SA
     """Every label-1 row plus exactly min(C, round_half_even(P * ratio))
     clean negative candidates drawn by the seed."""
     annotated = annotate_negative_candidates(rows, config)
-    counts = annotated.agg(
-        F.count_if(is_true(F.col("label_value") == 1)).alias("p"), F.count_if("negative_candidate").alias("c")
-    ).first()
-    quota = min(int(counts["c"]), round_half_even(counts["p"] * config.ratio))
-    positives = annotated.filter(is_true(F.col("label_value") == 1))
-    candidates = annotated.filter("negative_candidate")
-    drawn = first_k_by_hash(candidates, {True: quota}, group="negative_candidate", seed=config.seed)
-    return positives.unionByName(drawn.filter("__take").drop("__take"))
+    kept = annotated.filter(is_true(F.col("label_value") == 1) | F.col("negative_candidate"))
+    drawn = first_k_by_hash(kept, lambda sizes: sample_quotas(sizes, config), group="negative_candidate", seed=config.seed)
+    return drawn.filter("__take").drop("__take")
+
+
+def sample_quotas(sizes: Mapping[object, int], config: NegativeSamplingConfig) -> dict[object, int]:
+    """Rows to draw: all positives (key False), and candidates (key True) by the ratio."""
+    positives, candidates = sizes.get(False, 0), sizes.get(True, 0)
+    return {False: positives, True: min(candidates, round_half_even(positives * config.ratio))}
 
 
 def label_text(label: str = "label_value") -> Column:
@@ -175,16 +180,19 @@ def label_text(label: str = "label_value") -> Column:
 
 
 def sampling_report(rows: DataFrame, config: NegativeSamplingConfig = DEFAULT_SAMPLING) -> DataFrame:
-    """Counts by label before and after sampling and by exclusion reason."""
+    """Counts by label before and after sampling and by exclusion reason. A sample
+    has exact sizes, so one aggregate of the rows gives all three."""
+    label, candidate = F.col("label_value"), F.col("negative_candidate")
     annotated = annotate_negative_candidates(rows, config)
-    sample = negative_sample(rows, config)
-    before = annotated.groupBy(label_text().alias("value")).count().withColumn("section", F.lit("before"))
-    after = sample.groupBy(label_text().alias("value")).count().withColumn("section", F.lit("after"))
-    reasons = (
-        annotated.groupBy(F.col("negative_exclusion_reason").alias("value")).count().withColumn("section", F.lit("reason"))
-    )
-    out = before.unionByName(after).unionByName(reasons)
-    return out.select("section", "value", F.col("count").cast("bigint").alias("row_count")).filter("row_count > 0")
+    # One row for each label and reason.
+    groups = materialize(annotated.groupBy("label_value", "negative_candidate", "negative_exclusion_reason").count())
+    sizes = groups.agg(F.sum(F.when(is_true(label == 1), F.col("count"))), F.sum(F.when(candidate, F.col("count")))).first()
+    quotas = sample_quotas({False: sizes[0] or 0, True: sizes[1] or 0}, config)
+    before = groups.groupBy(label_text().alias("value")).agg(F.sum("count").alias("row_count")).withColumn("section", F.lit("before"))
+    after = rows.sparkSession.createDataFrame([("1", quotas[False]), ("0", quotas[True])], "value string, row_count long")
+    reasons = groups.groupBy(F.col("negative_exclusion_reason").alias("value")).agg(F.sum("count").alias("row_count"))
+    out = before.unionByName(after.withColumn("section", F.lit("after"))).unionByName(reasons.withColumn("section", F.lit("reason")))
+    return out.select("section", "value", F.col("row_count").cast("bigint").alias("row_count")).filter("row_count > 0")
 
 
 def example_candidates(rows: DataFrame, config: NegativeSamplingConfig = DEFAULT_SAMPLING, n: int = 10) -> DataFrame:
@@ -221,9 +229,7 @@ def split_stratified(rows: DataFrame, validation_size: float = 0.3, seed: int =
     if not 0 < validation_size < 1:
         raise ValueError("validation_size must lie strictly between 0 and 1")
     kept = rows.filter(valid_label())
-    counts = {r["label_value"]: r["n"] for r in kept.groupBy("label_value").agg(F.count("*").alias("n")).collect()}
-    quotas = stratified_quotas(counts, validation_size)
-    marked = first_k_by_hash(kept, quotas, group="label_value", seed=seed, flag="__val")
+    marked = first_k_by_hash(kept, lambda sizes: stratified_quotas(sizes, validation_size), group="label_value", seed=seed, flag="__val")
     return marked.withColumn("split", F.when(F.col("__val"), F.lit(VALIDATION)).otherwise(F.lit(TRAIN))).drop("__val")
 
 

@@ -106,3 +106,20 @@ def test_first_k_with_many_identical_rows(spark):
         assert marked.filter("__take").count() == k
         assert marked.count() == 3000
         assert marked.groupBy("v").count().filter("v = 7").first()["count"] == 2000
+
+
+def test_samples_read_their_rows_three_times_at_most(spark):
+    table = spark.range(3000).selectExpr(
+        "id", "cast(id % 4 = 0 as int) label_value", "5000L account_age_minutes", "id % 100 contacts_24h", "0L messages_1h",
+        "0L failed_login_count_24h", "0.0D recipient_block_rate_24h",
+    )
+    for job, reads in ((sampling.negative_sample, 3), (sampling.split_stratified, 3), (sampling.sampling_report, 1)):
+        read = spark.sparkContext.accumulator(0)
+
+        def count(batches, read=read):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+
+        job(table.mapInPandas(count, table.schema)).collect()
+        assert 0 < read.value <= 3000 * reads
