@@ -9,12 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from riskloom.sources import schemas
 
 EVENT_COLUMNS = [
     "event_id", "user_id", "event_time", "event_name", "event_detail", "event_properties", "ingested_at",
 ]
 
 
+LANDED = T.StructType(
+    [f for f in schemas.BEHAVIOR_LOGS.fields if f.name in EVENT_COLUMNS]
+    + [T.StructField("quality", T.StringType()), T.StructField("event_date", T.DateType())]
+)
+
+
 def properties_ok(props: str = "event_properties") -> Column:
     """True when the properties are null or parse as a JSON object (the keys
     of the outermost object are null for any other text, valid or not)."""

@@ -176,6 +176,20 @@ def supersede_open(candidates: DataFrame) -> DataFrame:
     return joined.withColumn("candidate_status", status).select(*candidates.columns)
 
 
+def merge_candidates(current: DataFrame | None, arrived: DataFrame) -> DataFrame:
+    """Upsert ``arrived`` into a candidate table and supersede older open ones.
+    ``logged_status`` keeps the status that a candidate arrived with: one that was
+    only superseded here, and arrives as open again, stays superseded."""
+    if current is None:
+        return supersede_open(arrived)
+    old = current.select("action_candidate_id", F.struct("candidate_status", "logged_status").alias("__old"))
+    closed_here = (F.col("__old.candidate_status") == SUPERSEDED) & (F.col("__old.logged_status") == OPEN)
+    status = F.when(closed_here & (F.col("candidate_status") == OPEN), F.lit(SUPERSEDED)).otherwise(F.col("candidate_status"))
+    merged = arrived.join(old, "action_candidate_id", "left").withColumn("candidate_status", status).select(*arrived.columns)
+    kept = current.join(arrived, "action_candidate_id", "left_anti")
+    return supersede_open(merged.unionByName(kept))
+
+
 SCORE_KEY = ["user_id", "as_of_time", "score_version"]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.rules import BASELINE
 from riskloom.operators import features
 from riskloom.session import join_path, materialize, new_job_dir
-from riskloom.sources import schemas
+from riskloom.sources import keyed, schemas
 from riskloom.sources.tables import read_table
 
 FIRST_DAY, LAST_DAY = dt.date(2026, 3, 1), dt.date(2026, 6, 1)
@@ -44,14 +44,14 @@ def _feature_rows(spark: SparkSession, folder: str, targets: DataFrame, events:
 def daily_feature_backfill(spark: SparkSession, folder: str, first_day: dt.date = FIRST_DAY, last_day: dt.date = LAST_DAY,
                            root: str | None = None) -> DataFrame:
     """Store the feature rows of all active accounts at each midnight by day and
-    return the stored table. A later run replaces the days for which it has rows
-    and leaves all others unchanged."""
+    return the stored table. A later run replaces exactly its days, also those that
+    have no rows any more."""
     path = join_path(root or new_job_dir(spark, "daily-features"), "daily_feature_rows")
     targets = midnight_targets(read_table(spark, folder, "accounts"), first_day, last_day)
     rows = _feature_rows(spark, folder, targets, _events(spark, folder, first_day, last_day)).select(*BACKFILL_COLUMNS)
-    by_day = rows.hint("rebalance", "partition_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    by_day.partitionBy("partition_date").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*BACKFILL_COLUMNS)
+    days = [str(first_day + dt.timedelta(days=n)) for n in range((last_day - first_day).days + 1)]
+    table = keyed.replace_parts(spark, path, rows, "partition_date", days, keyed.latest(spark, path))
+    return table.select(*BACKFILL_COLUMNS)
 
 
 def training_serving_skew(spark: SparkSession, folder: str, first_day: dt.date = FIRST_DAY,

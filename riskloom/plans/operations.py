@@ -22,6 +22,7 @@ from riskloom.operators.scoring import BASELINE_SOURCE, ScoreSource, Scorer, sco
 from riskloom.plans import evaluation
 from riskloom.session import join_path, new_job_dir
 from riskloom.sources import keyed, runlog, schemas
+from riskloom.sources.folders import read_folders
 from riskloom.sources.tables import read_table
 
 FEATURE_VERSION = "feature_v001"
@@ -189,18 +190,11 @@ def review_queue_top_k(spark: SparkSession, base_dir: str, k: int = 20) -> DataF
 def candidate_supersede(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Update the candidate table under ``root``, keyed by
     ``action_candidate_id``: the stored candidates replace or join its rows, and
-    one open candidate per account stays open. A status that an earlier run
-    closed stays closed, so a repeated run changes nothing."""
+    one open candidate per account stays open. A candidate that this job closed
+    stays closed while it arrives as open, so a repeated run changes nothing."""
     root = root or new_job_dir(spark, "candidates")
-    arrived = _t(spark, base_dir, "action_candidates")
-
-    def merge(current: DataFrame | None) -> DataFrame:
-        if current is None:
-            return triage.supersede_open(arrived)
-        new = arrived.join(current, "action_candidate_id", "left_anti")
-        return triage.supersede_open(current.select(*arrived.columns).unionByName(new))
-
-    table = keyed.update(spark, join_path(root, "action_candidates"), merge)
+    arrived = _t(spark, base_dir, "action_candidates").withColumn("logged_status", F.col("candidate_status"))
+    table = keyed.upsert(spark, join_path(root, "action_candidates"), arrived, ["user_id"], triage.merge_candidates)
     return table.select("action_candidate_id", "user_id", "created_at", "candidate_status")
 
 
@@ -210,7 +204,7 @@ def latest_score_per_key(spark: SparkSession, base_dir: str, root: str | None =
     older scores, and a repeated run changes nothing."""
     root = root or new_job_dir(spark, "current-scores")
     rows = completed_scores(spark, base_dir).select(*SCORE_LOG_COLUMNS)
-    table = keyed.update(spark, join_path(root, "current_scores"), lambda current: triage.merge_latest(current, rows))
+    table = keyed.upsert(spark, join_path(root, "current_scores"), rows, triage.SCORE_KEY, triage.merge_latest)
     return table.select(*SCORE_LOG_COLUMNS)
 
 
@@ -218,7 +212,7 @@ def latest_score_per_key(spark: SparkSession, base_dir: str, root: str | None =
 
 def read_landed(spark: SparkSession, table: str, quality: str = ingest.CLEAN) -> DataFrame:
     """One quality part of a landed event table, keeping ``event_date``."""
-    return spark.read.option("basePath", table).parquet(join_path(table, f"quality={quality}"))
+    return read_folders(spark, table, [f"quality={quality}"], ingest.LANDED).drop("quality")
 
 
 def behavior_log_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

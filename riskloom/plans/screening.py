@@ -21,7 +21,8 @@ def scheduled_screening_run(spark: SparkSession, folder: str, run_time=DEFAULT_R
     Writes below ``root``: the scores and the candidates built from them, each as
     one immutable run; ``review_queue``, the new candidates in review order; and
     ``unscored``, selected accounts without a feature row. Returns the decision on
-    each scored account. An existing ``run_id`` fails and changes nothing.
+    each scored account. An existing ``run_id`` fails and changes nothing, whatever
+    its run time was.
     """
     root = root or new_job_dir(spark, "screening")
     chosen = materialize(scoring_target_selection(spark, folder, run_time))
@@ -31,9 +32,12 @@ def scheduled_screening_run(spark: SparkSession, folder: str, run_time=DEFAULT_R
     run = F.lit(run_id).alias("run_id")
 
     def write_run(new: DataFrame, dataset: str, time: str, schema) -> DataFrame:
-        runlog.write_runs(spark, new.select("*", run), root, dataset, time_col=time, empty_runs=[(run_id, run_time)])
+        runlog.write_runs(
+            spark, new.select("*", run), root, dataset, time_col=time, empty_runs=[(run_id, run_time)], claimed=True
+        )
         return runlog.read_runs(spark, root, dataset, schema).filter(F.col("run_id") == run_id)
 
+    runlog.claim_runs(spark, root, [("score_results", run_id), ("action_candidates", run_id)])
     scores = write_run(scored, "score_results", "scored_at", schemas.SCORE_RESULTS)
     candidates = triage.build_candidates(scores, run_id, run_time)
     candidates = write_run(candidates, "action_candidates", "created_at", schemas.ACTION_CANDIDATES)

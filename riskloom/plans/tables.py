@@ -63,9 +63,10 @@ def evaluation_tables_build(spark: SparkSession, base_dir: str, root: str | None
     labels.write.mode("overwrite").parquet(paths["eval_labels"])
     targets.write.mode("overwrite").parquet(paths["eval_targets"])
     rows.write.mode("overwrite").partitionBy("partition_date").parquet(paths["eval_feature_rows"])
+    stored = zip(paths.items(), (labels, targets, rows), strict=True)
     counts = [
-        spark.read.parquet(p).agg(F.count("*").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-        for n, p in paths.items()
+        spark.read.schema(df.schema).parquet(p).agg(F.count("*").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+        for (n, p), df in stored
     ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
@@ -78,8 +79,3 @@ def event_feature_rows_build(spark: SparkSession, base_dir: str, root: str | Non
     features.event_feature_rows(spark, base_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
-
-def feature_rows_from_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Load a headed CSV of labeled feature rows under the feature contract."""
-    return csv.load_feature_rows(spark, path)
-

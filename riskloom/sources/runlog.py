@@ -5,9 +5,10 @@ Layout under a log root::
     <root>/<dataset>/dt=YYYY-MM-DD/hour=HH/run_id=<id>/part-*.json   data
     <root>/_manifests/dataset=<dataset>/run_id=<id>/part-*.json       markers
 
-Date and hour are those of the run's time column in UTC. A run folder is
-never written twice: a write whose run folder already exists fails before
-anything is written. All runs of one write go out in a single partitioned
+Date and hour are those of the run's time column in UTC. A run is never written
+twice, whatever its time: a write claims the ids of its runs first, and fails
+before anything is written if one is taken. A job that writes to several datasets
+claims its run id for all of them at once. All runs of one write go out in a single partitioned
 Spark job. The markers are written only after the data, with the record count
 and part files read back from what was actually written, so a reader that
 keeps only runs with a marker never sees a half-written run. Manifests live
@@ -16,7 +17,7 @@ outside the data folder, so data scans never pick them up.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,23 @@ def claim(spark: SparkSession, root: str, *names: str) -> None:
         raise RunExistsError(f"run already written or being written: {'/'.join(names)}")
 
 
+def claim_runs(spark: SparkSession, root: str, runs: Collection[tuple[str, str]]) -> None:
+    """Claim all (dataset, run id) of a job, or none if one of them is taken."""
+    claimed = []
+    for dataset, run_id in sorted(set(runs)):
+        marker = join_path(root, MANIFESTS, f"dataset={dataset}", f"run_id={partition_text(spark, run_id)}")
+        try:
+            if path_exists(spark, marker):
+                raise RunExistsError(f"run already written: {dataset}/{run_id}")
+            claim(spark, root, dataset, run_id)
+        except RunExistsError:
+            for names in claimed:
+                fs, hpath = _fs(spark, join_path(root, CLAIMS, *(partition_text(spark, name) for name in names)))
+                fs.delete(hpath, False)
+            raise
+        claimed.append((dataset, run_id))
+
+
 def with_run_partitions(df: DataFrame, time_col: str) -> DataFrame:
     """Add ``dt`` ('YYYY-MM-DD') and ``hour`` ('HH') of the time column in UTC."""
     return df.withColumns(
@@ -87,17 +105,20 @@ def write_runs(
     time_col: str,
     run_col: str = "run_id",
     empty_runs: Sequence[tuple[str, object]] = (),
+    claimed: bool = False,
 ) -> list[tuple[str, str, str]]:
     """Write every run of ``df`` (rows grouped by ``run_col``) as an immutable
     folder, then its manifest. Returns the (dt, hour, run_id) written.
 
     The list of runs is one row per run, gathered to check the folders before
-    any data is written. ``empty_runs`` names runs to record with no rows, as
-    (run_id, run time) pairs.
+    any data is written. ``empty_runs`` names runs to record even if they have no
+    rows, as (run_id, run time) pairs. With ``claimed`` the caller has claimed them.
     """
     staged = with_run_partitions(df, time_col)
     runs = [(r["dt"], r["hour"], r[run_col]) for r in staged.select("dt", "hour", run_col).distinct().collect()]
     for run_id, at in empty_runs:
+        if run_id in {run[2] for run in runs}:
+            continue
         stamp = spark.range(1).select(F.lit(at).cast("timestamp").alias("t"))
         stamp = stamp.select(F.date_format("t", "yyyy-MM-dd").alias("d"), F.date_format("t", "HH").alias("h")).first()
         runs.append((stamp["d"], stamp["h"], run_id))
@@ -109,8 +130,8 @@ def write_runs(
             marker = join_path(root, MANIFESTS, f"dataset={dataset}", f"run_id={partition_text(spark, run_id)}")
             state = "completed" if path_exists(spark, marker) else "left incomplete by a failed write (no marker)"
             raise RunExistsError(f"run already written, {state}: {folder}")
-    for dt, hour, run_id in sorted(set(runs)):
-        claim(spark, root, dataset, dt, hour, run_id)
+    if not claimed:
+        claim_runs(spark, root, [(dataset, run_id) for _, _, run_id in runs])
     data_root = join_path(root, dataset)
     (
         staged.write.mode("append")
@@ -129,7 +150,7 @@ def write_runs(
 
 def _write_manifests(spark: SparkSession, root: str, dataset: str, runs, run_col: str) -> None:
     """Count what was written, per run, and record it after the data."""
-    run_ids = [r[2] for r in runs]
+    run_ids = sorted({r[2] for r in runs})
     written = (
         spark.read.schema(
             T.StructType([T.StructField(c, T.StringType()) for c in ("__any", "dt", "hour", run_col)])

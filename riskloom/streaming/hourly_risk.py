@@ -1,9 +1,9 @@
 """Risk scores of active accounts after every hour, from arriving events.
 
 An hour is scored once, two hours after its end; what arrives later counts for
-later hours only. Each micro-batch stores its events, finds which hours have
-closed since the batch before, and scores those from the stored events. Events,
-closed hours and scores lie in folders named by batch, so a batch that runs
+later hours only. Each micro-batch stores its events by date, finds which hours
+have closed since the batch before, and scores those from the stored events.
+Events, closed hours and scores lie in folders named by batch, so a batch that runs
 again after a failure overwrites its own results with the same rows, and no
 per-account state has to fit in memory.
 
@@ -12,19 +12,27 @@ Events must arrive in the order of ``ingested_at``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from riskloom.functions.columns import is_true
+from riskloom.functions.columns import MICROS_PER_HOUR, is_true
 from riskloom.functions.rules import BASELINE
 from riskloom.operators import features
 from riskloom.session import join_path, new_job_dir
 from riskloom.sources import runlog, schemas
+from riskloom.sources.folders import read_folders
 from riskloom.sources.tables import read_table, stream_table
 
 GRACE_HOURS = 2
 WINDOW_HOURS = 24
+FILES_PER_DATE = 4  # at most, for each micro-batch
 EVENT_COLUMNS = ["event_id", "user_id", "event_time", "event_name", "event_properties"]
+STORED = T.StructType(
+    [f for f in schemas.BEHAVIOR_LOGS.fields if f.name in (*EVENT_COLUMNS, "ingested_at")] + [T.StructField("event_date", T.DateType())]
+)
 SCORE_COLUMNS = ["user_id", "as_of_time", "contacts_24h", "messages_1h", "risk_score"]
 
 
@@ -87,26 +95,27 @@ def hourly_scores(events: DataFrame, accounts: DataFrame, after: int | None = No
     return rows.select("*", age, *features.event_ratios()).withColumn("risk_score", BASELINE.score()).select(*SCORE_COLUMNS)
 
 
-def _landed(spark: SparkSession, root: str) -> DataFrame:
-    path = join_path(root, "events")
-    return spark.read.option("basePath", path).parquet(path)
-
-
-def _closed(spark: SparkSession, root: str, before_batch: int | None = None) -> int | None:
-    """The last hour closed by the batches so far, in microseconds."""
+def _closed(spark: SparkSession, root: str, batch_id: int | None = None) -> int | None:
+    """The last hour closed up to a batch, or by all, in microseconds."""
     path = join_path(root, "closed_hours")
+    path = path if batch_id is None else join_path(path, f"batch_id={batch_id}")
     if not runlog.path_exists(spark, path):
         return None
-    marks = spark.read.schema("closed timestamp, batch_id long").option("basePath", path).parquet(path)
-    if before_batch is not None:
-        marks = marks.filter(F.col("batch_id") < before_batch)
-    return marks.agg(F.max(F.unix_micros("closed"))).first()[0]
+    return spark.read.schema("closed timestamp").parquet(path).agg(F.max(F.unix_micros("closed"))).first()[0]
+
+
+def _date(at: int) -> dt.date:
+    return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=at)).date()
 
 
 def score_closed_hours(events: DataFrame, accounts: DataFrame, root: str) -> None:
     """Consume the available events of a stream and store the scores of all
     hours that have closed. Called again with the same ``root``, it goes on
-    where it stopped."""
+    where it stopped.
+
+    Events lie in a folder for each date, and a batch reads only those of the
+    hours that it closes and the day before them."""
+    table = join_path(root, "events")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -114,11 +123,23 @@ def score_closed_hours(events: DataFrame, accounts: DataFrame, root: str) -> Non
         def store(df: DataFrame, name: str) -> None:
             df.write.mode("overwrite").parquet(join_path(root, name, f"batch_id={batch_id}"))
 
-        store(batch.select(*EVENT_COLUMNS, "ingested_at"), "events")
-        landed = _landed(spark, root).filter(F.col("batch_id") <= batch_id)
-        store(landed.filter(F.col("batch_id") == batch_id).agg(F.max(last_closed_hour()).alias("closed")), "closed_hours")
-        before, now = _closed(spark, root, batch_id), _closed(spark, root, batch_id + 1)
-        if now is not None:
+        rows = batch.select(*EVENT_COLUMNS, "ingested_at", F.to_date("event_time").alias("event_date"), F.lit(batch_id).cast("long").alias("batch_id"))
+        rows = rows.persist()
+        try:
+            # Run again, a batch has the same dates and replaces its own folders.
+            by_date = rows.repartition("event_date", F.pmod(F.xxhash64("event_id"), F.lit(FILES_PER_DATE)))
+            by_date = by_date.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            by_date.partitionBy("event_date", "batch_id").parquet(table)
+            found = rows.agg(F.unix_micros(F.max(last_closed_hour())), F.unix_micros(F.min("event_time"))).first()
+        finally:
+            rows.unpersist()
+        before = _closed(spark, root, batch_id - 1)
+        now = max((at for at in (before, found[0]) if at is not None), default=None)
+        store(spark.range(1).select(F.timestamp_micros(F.lit(now).cast("long")).alias("closed")), "closed_hours")
+        if now is not None and now != before:
+            since = _date(found[1] if before is None else before - WINDOW_HOURS * MICROS_PER_HOUR)
+            dates = [since + dt.timedelta(days=n) for n in range((_date(now) - since).days + 1)]
+            landed = read_folders(spark, table, [f"event_date={date}" for date in dates], STORED)
             store(hourly_scores(landed, accounts, before, now), "scores")
 
     query = (
@@ -141,7 +162,11 @@ def stream_hourly_risk_scores(spark: SparkSession, folder: str, root: str | None
     if not runlog.path_exists(spark, join_path(root, "events")):
         # No input arrived.
         return hourly_scores(spark.createDataFrame([], schemas.BEHAVIOR_LOGS), accounts)
-    last = hourly_scores(_landed(spark, root), accounts, _closed(spark, root))
+    closed = _closed(spark, root)
+    landed = spark.read.schema(STORED).parquet(join_path(root, "events"))
+    if closed is not None:
+        landed = landed.filter(F.col("event_date") >= F.lit(_date(closed - WINDOW_HOURS * MICROS_PER_HOUR)))
+    last = hourly_scores(landed, accounts, closed)
     path = join_path(root, "scores")
     if not runlog.path_exists(spark, path):
         return last

@@ -16,9 +16,9 @@ input row land once.
   and however late they arrive, bad properties quarantined. Each micro-batch
   leaves out the ids that have landed, so a replayed batch adds nothing twice;
 * hourly counts: per-account hourly event counts where an event counts only
-  if it arrived before its hour ended plus two hours. A watermark on the
-  event time (two hours) closes each hour once no such arrival can come, and
-  the window is emitted once, in append mode.
+  if it arrived before its hour ended plus two hours. A watermark on the end of
+  the hour closes it once no such arrival can come, and it is emitted once, in
+  append mode. The ids of events are kept until then, to count repeats once.
 """
 
 from __future__ import annotations
@@ -27,17 +27,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from riskloom.functions.columns import in_score_range
+from riskloom.functions.columns import in_score_range, is_true
 from riskloom.operators import ingest, triage
 from riskloom.plans.operations import read_landed, score_results
 from riskloom.session import join_path, new_job_dir
 from riskloom.sources import runlog, schemas
+from riskloom.sources.folders import read_folders
 from riskloom.sources.tables import read_table, stream_table
 
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # the folder of rows without a date
 STREAM_RUN_ID = "stream_scoring"
 STREAM_CANDIDATE_RUN_ID = "stream_candidates"
-ALLOWED_LATENESS = "2 hours"
+# An hour stays open for two hours after its end; at the watermark itself it is closed.
+ALLOWED_LATENESS = "2 hours 1 second"
 
 
 def run_to_sink(
@@ -90,27 +94,23 @@ def candidate_stream(
     )
 
 
-def _hour_start(ts: str) -> F.Column:
-    return F.date_trunc("hour", F.col(ts))
-
-
 def hourly_counts(events: DataFrame, lateness: str = ALLOWED_LATENESS, grace_hours: int = 2) -> DataFrame:
     """Per (account, UTC hour of event time): distinct events, messages and
     failed logins among events that arrived before the hour's end plus
     ``grace_hours``. Works on a stream (append mode) and on a batch."""
-    arrived_in_time = F.col("ingested_at") < _hour_start("event_time") + F.expr(f"INTERVAL {1 + int(grace_hours)} HOURS")
-    msg = F.col("event_name").isin("message_sent", "message_sent_with_link")
-    failed = F.col("event_name") == "failed_login"
-    rows = events.select("event_id", "user_id", "event_time", "event_name", "ingested_at").filter(arrived_in_time)
+    ends = F.date_trunc("hour", F.col("event_time")) + F.expr("INTERVAL 1 HOUR")
+    rows = events.select("event_id", "user_id", "event_name", "ingested_at", ends.alias("hour_end"))
+    rows = rows.filter(F.col("ingested_at") < F.col("hour_end") + F.expr(f"INTERVAL {int(grace_hours)} HOURS"))
     if events.isStreaming:
-        rows = rows.withWatermark("event_time", lateness)
-    agg = rows.groupBy("user_id", F.window("event_time", "1 hour").alias("w")).agg(
-        F.size(F.collect_set("event_id")).cast("bigint").alias("event_count"),
-        F.size(F.collect_set(F.when(msg, F.col("event_id")))).cast("bigint").alias("message_count"),
-        F.size(F.collect_set(F.when(failed, F.col("event_id")))).cast("bigint").alias("failed_login_count"),
+        rows = rows.withWatermark("hour_end", lateness)
+    # Copies of an event have the same time, so an id can go when its hour closes.
+    counts = rows.dropDuplicates(["event_id", "hour_end"]).groupBy("user_id", "hour_end").agg(
+        F.count("*").alias("event_count"),
+        F.count_if(F.col("event_name").isin("message_sent", "message_sent_with_link")).alias("message_count"),
+        F.count_if(is_true(F.col("event_name") == "failed_login")).alias("failed_login_count"),
     )
-    return agg.select("user_id", F.col("w.start").alias("window_start"), "event_count", "message_count",
-                      "failed_login_count")
+    start = (F.col("hour_end") - F.expr("INTERVAL 1 HOUR")).alias("window_start")
+    return counts.select("user_id", start, "event_count", "message_count", "failed_login_count")
 
 
 # ---- runners over stored tables -------------------------------------------
@@ -155,20 +155,16 @@ def land_event_batches(events: DataFrame, table: str, checkpoint: str):
     """Land a stream of events in ``table``, partitioned by quality and date,
     one row per event id. Micro-batches are compared with the ids in the table,
     not with a state, so no event is too late. Redeliveries have the time of
-    the first copy, so only the dates of the batch are read."""
-    landed_schema = f"event_id {events.schema['event_id'].dataType.simpleString()}, event_date date"
+    the first copy, so only the dates that a batch has events of are read."""
+    landed_schema = T.StructType([f for f in ingest.LANDED.fields if f.name in ("event_id", "quality", "event_date")])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = ingest.with_quality(batch.select(*ingest.EVENT_COLUMNS).dropDuplicates(["event_id"])).persist()
         try:
-            new = rows
-            if runlog.path_exists(spark, table):
-                first, last = rows.agg(F.min("event_date"), F.max("event_date")).first()
-                dates = F.col("event_date").between(F.lit(first), F.lit(last)) | F.col("event_date").isNull()
-                landed = spark.read.schema(landed_schema).parquet(table).filter(dates)
-                landed = landed.select(F.col("event_id").alias("landed_id"))
-                new = rows.join(landed, F.col("event_id").eqNullSafe(F.col("landed_id")), "left_anti")
+            dates = [r["event_date"] or NO_DATE for r in rows.select("event_date").distinct().collect()]
+            folders = [f"quality={quality}/event_date={date}" for quality in (ingest.CLEAN, ingest.QUARANTINE) for date in dates]
+            landed = read_folders(batch.sparkSession, table, folders, landed_schema).select(F.col("event_id").alias("landed_id"))
+            new = rows.join(landed, F.col("event_id").eqNullSafe(F.col("landed_id")), "left_anti")
             ingest.by_folder(new).write.mode("append").partitionBy("quality", "event_date").parquet(table)
         finally:
             rows.unpersist()
