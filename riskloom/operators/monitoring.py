@@ -8,13 +8,17 @@ linear.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskloom.functions.columns import in_score_range, is_true, score_bucket_start
+from riskloom.functions.columns import in_score_range, is_true, nan_to_null, score_bucket_start
 from riskloom.operators import metrics, temporal
 from riskloom.operators.features import json_field
+from riskloom.session import materialize
+from riskloom.sources import schemas
 
 
 def distinct_scores(scores: DataFrame) -> DataFrame:
@@ -121,3 +125,37 @@ def approx_score_quantiles(scores: DataFrame, accuracy: int = 10_000) -> DataFra
         "score_version", F.col("row_count").cast("bigint"),
         F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90"), F.col("__q")[2].alias("p99"),
     ).orderBy("score_version")
+
+
+def feature_drift(rows: DataFrame, cutoff, features: Sequence[str] = schemas.FEATURE_COLUMNS, window: str = "7 days") -> DataFrame:
+    """How far each feature of the rows in each window from ``cutoff`` on lies from
+    those before it: the greatest difference between the two shares of values up to
+    any number. Null and NaN are no values; without values on both sides the drift
+    is null.
+
+    Rows are counted by distinct value first, so the running shares pass over
+    distinct values only.
+    """
+    values = [F.struct(F.lit(f).alias("feature"), nan_to_null(F.col(f).cast("double")).alias("value")) for f in features]
+    since = F.when(F.col("as_of_time") >= F.lit(cutoff).cast("timestamp"), F.window("as_of_time", window)["start"])
+    counts = rows.filter("as_of_time is not null").select(since.alias("window_start"), F.inline(F.array(*values)))
+    counts = materialize(counts.groupBy("feature", "window_start", "value").agg(F.count("*").alias("n")))
+
+    later = F.col("window_start").isNotNull()
+    before = F.when(~later, F.col("n")).otherwise(0)
+    per_value, per_window = Window.partitionBy("feature", "value"), Window.partitionBy("feature", "window_start")
+    reference = F.sum(before).over(Window.partitionBy("feature").orderBy("value"))
+    steps = counts.filter("value is not null").select(
+        "feature", "window_start", "n",
+        reference.alias("upto"), (reference - F.sum(before).over(per_value)).alias("below"),
+        F.sum(before).over(Window.partitionBy("feature")).alias("reference"),
+        F.sum("n").over(per_window.orderBy("value")).alias("own_upto"), F.sum("n").over(per_window).alias("own"),
+    )
+    # Between two values of the window the reference share only rises, so both ends are looked at.
+    here = F.abs(F.try_divide("upto", "reference") - F.col("own_upto") / F.col("own"))
+    just_before = F.abs(F.try_divide("below", "reference") - (F.col("own_upto") - F.col("n")) / F.col("own"))
+    drift = steps.filter(later).groupBy("feature", "window_start").agg(F.max(F.greatest(here, just_before)).alias("drift"))
+    known = F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0))
+    sizes = counts.filter(later).groupBy("feature", "window_start").agg(known.alias("value_count"), F.sum("n").alias("rows"))
+    missing = (1 - F.col("value_count") / F.col("rows")).alias("missing_share")
+    return sizes.join(drift, ["feature", "window_start"], "left").select("window_start", "feature", "value_count", missing, "drift")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskloom.functions.columns import stable_id
+from riskloom.functions.columns import nan_to_null, stable_id
 from riskloom.functions.ordering import with_position
 
 ACTION_CANDIDATE, NO_ACTION = "action_candidate", "no_action"
@@ -98,10 +98,10 @@ def priority_rank(priority: str = "candidate_priority") -> Column:
 
 
 def queue_order() -> list[Column]:
-    """Priority rank, then score descending, user id, candidate id."""
+    """Priority rank, then score descending (NaN last), user id, candidate id."""
     return [
         priority_rank().asc(),
-        F.col("risk_score").desc_nulls_last(),
+        nan_to_null("risk_score").desc_nulls_last(),
         F.col("user_id").asc_nulls_last(),
         F.col("action_candidate_id").asc_nulls_last(),
     ]
@@ -126,13 +126,15 @@ def review_queue(
     decision: str | None = ACTION_CANDIDATE,
     status: str | None = OPEN,
     base_url: str = DEFAULT_REVIEW_BASE_URL,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Open candidates in queue order with a review link and a 1-based
-    ``queue_position``; the numbering is a distributed sort, not a one-task window."""
+    ``queue_position``; the numbering is a distributed sort, not a one-task window.
+    ``keep`` names further columns to keep."""
     rows = _queue_rows(candidates, decision, status, base_url)
     out = with_position(rows, queue_order(), "queue_position")
     cols = [c for c in CANDIDATE_COLUMNS if c != "created_at"] + ["review_link", "queue_position", "created_at"]
-    return out.select(*cols)
+    return out.select(*cols, *keep)
 
 
 TOP_K_COLUMNS = [

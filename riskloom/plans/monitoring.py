@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import labeling, monitoring
+from riskloom.plans.learning import DEFAULT_CUTOFF
 from riskloom.plans.operations import completed_scores
 from riskloom.sources.tables import read_table
 
@@ -40,3 +41,9 @@ def approx_distinct_devices(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate score percentiles per scorer version."""
     return monitoring.approx_score_quantiles(_t(spark, base_dir, "score_results"))
+
+
+def weekly_feature_drift(spark: SparkSession, base_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """How far each feature has drifted, week by week, from the rows before the
+    cutoff, which a model was trained on."""
+    return monitoring.feature_drift(_t(spark, base_dir, "feature_rows"), cutoff)

@@ -182,6 +182,19 @@ def review_queue(spark: SparkSession, base_dir: str, base_url: str = triage.DEFA
     return triage.review_queue(_t(spark, base_dir, "action_candidates"), base_url=base_url)
 
 
+QUEUE_FROM_LOG_COLUMNS = ["queue_position", *[c for c in schemas.ACTION_CANDIDATES.fieldNames()], "review_link"]
+
+
+def review_queue_from_log(spark: SparkSession, log: str, decision: str | None = triage.ACTION_CANDIDATE, status: str | None = triage.OPEN,
+                          base_url: str = triage.DEFAULT_REVIEW_BASE_URL) -> DataFrame:
+    """One review queue over the candidates of all completed runs in a candidate
+    log, as ``action_candidates`` writes it below ``log``. ``decision`` and
+    ``status`` select candidates; None keeps all."""
+    logged = runlog.read_runs(spark, log, "action_candidates", schemas.ACTION_CANDIDATES)
+    queue = triage.review_queue(logged, decision=decision, status=status, base_url=base_url, keep=["run_id"])
+    return queue.select(*QUEUE_FROM_LOG_COLUMNS)
+
+
 def review_queue_top_k(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The first k entries of the review queue."""
     return triage.review_queue_top_k(_t(spark, base_dir, "action_candidates"), k)

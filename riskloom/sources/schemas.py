@@ -69,6 +69,11 @@ ACTION_CANDIDATES = struct(
     ("created_at", TS), ("run_id", S),
 )
 LOG_MANIFESTS = struct(("run_id", S), ("dataset", S), ("record_count", L), ("part_file", S), ("created_at", TS))
+# Threshold sweeps of several scorers over several windows.
+EVALUATION_RESULTS = struct(
+    ("run_id", S), ("window_start", TS), ("window_end", TS), ("score_version", S), ("threshold", D), ("row_count", L),
+    ("positive_count", L), ("precision", D), ("recall", D), ("tp", L), ("fp", L), ("fn", L),
+)
 
 TABLES: dict[str, T.StructType] = {
     "accounts": ACCOUNTS,
