@@ -18,7 +18,6 @@ from riskloom.session import new_job_dir
 
 BLOCK_BYTES = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
-_SYMBOLS = np.random.default_rng(20).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = np.random.default_rng(21).integers(0, 2**64, 64 * 256, dtype=np.uint64)
 _powers: list[np.ndarray] = []
 
@@ -58,15 +57,25 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class Fingerprints:
-    """64-bit fingerprints of byte ranges, equal for equal bytes wherever they stand."""
+    """64-bit fingerprints of ranges of ``CONTEXT`` or more bytes, equal for equal
+    bytes wherever they stand.
+
+    Each place adds a mixed number of the bytes that follow it. The bytes alone
+    would not do: sums of their powers can't tell some regular texts apart."""
+
+    CONTEXT = 8
 
     def __init__(self, data: np.ndarray):
-        size = len(data) + 1
-        if not _powers or len(_powers[0]) < size:
-            length = 1 << max(20, (size - 1).bit_length())
+        size = max(len(data) - self.CONTEXT + 1, 0)
+        if not _powers or len(_powers[0]) <= size:
+            length = 1 << max(20, size.bit_length())
             _powers[:] = [self._series(_FACTOR, length), self._series(pow(_FACTOR, -1, 2**64), length)]
-        self.sums = np.zeros(size, np.uint64)
-        np.cumsum(_SYMBOLS[data] * _powers[0][: size - 1], out=self.sums[1:])
+        self.sums = np.zeros(size + 1, np.uint64)
+        following = np.ndarray(size, "<u8", np.ascontiguousarray(data), 0, (1,))
+        for low in range(0, size, BLOCK_BYTES):
+            high = min(low + BLOCK_BYTES, size)
+            self.sums[low + 1 : high + 1] = mix(following[low:high] + np.uint64(1)) * _powers[0][low:high]
+        np.cumsum(self.sums, out=self.sums)
 
     @staticmethod
     def _series(factor: int, length: int) -> np.ndarray:
@@ -75,13 +84,14 @@ class Fingerprints:
         return np.multiply.accumulate(series)
 
     def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return (self.sums[ends] - self.sums[starts]) * _powers[1][starts]
+        return (self.sums[ends - self.CONTEXT + 1] - self.sums[starts]) * _powers[1][starts]
 
     def windows(self, width: int) -> np.ndarray:
         """The fingerprint of every range of ``width`` bytes, by its start."""
-        if len(self.sums) <= width:
+        step = width - self.CONTEXT + 1
+        if len(self.sums) <= step:
             return np.zeros(0, np.uint64)
-        return (self.sums[width:] - self.sums[:-width]) * _powers[1][: len(self.sums) - width]
+        return (self.sums[step:] - self.sums[:-step]) * _powers[1][: len(self.sums) - step]
 
 
 def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

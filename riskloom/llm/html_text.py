@@ -5,7 +5,9 @@ adverts, forms and the like count as empty. The lengths of lines are summed over
 a sliding window: text begins where the sum surges, ends where it dives, and
 all lines between a surge and the next dive are kept. Article elements add weight
 to their lines, but text outside of them counts as well: pages put their text in
-plain elements too, beside articles that only announce other pages.
+plain elements too, beside articles that only announce other pages. On a page
+without articles, all lines that stand in one element with a long text belong to it:
+its title and author, a linked paragraph, the words after a list of links.
 """
 
 from __future__ import annotations
@@ -46,6 +48,12 @@ INLINE = set(
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = {"article", "main"}
+PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption address".split())
+# How the legal line under a page begins or ends, where no element marks it as a footer.
+LEGAL = (
+    "all rights reserved", "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados",
+    "tutti i diritti riservati", "todos os direitos reservados",
+)
 
 # End tags may be left out: a start tag ends the open elements listed for it, but none beyond the elements that bound them.
 _ENDS_P = set(
@@ -80,6 +88,7 @@ _MARKUP = re.compile(
 _MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _AROUND = set(AROUND.split())
 _NO_TEXT = _AROUND - {"header", "form"}  # whole pages can stand in a form
+_LEGAL = re.compile(rf"\s*(?:©|\(c\) ?\d|copyright\b[\s©]*(?:\(c\) ?)?\d).*|(?:.*\W)?(?:{'|'.join(LEGAL)})\W*", re.I | re.S)
 _NAME = re.compile(
     r"(?!page header)(?:(?:{}) )*(?:{})(?: (?:{}))*".format(*("|".join(x.split()) for x in (BEFORE, MARKS, f"{MARKS} {AFTER}")))
 )
@@ -110,14 +119,22 @@ class _Skipped(NamedTuple):
     articles: int  # open around it
 
 
-def _holds_text(lines: list[tuple[str, int, bool, int]], skipped: list[_Skipped]) -> list[bool]:
+class Line(NamedTuple):
+    text: str  # empty for a part around the article
+    size: int  # without links outside of article elements
+    main: bool  # stands in an article element
+    place: int = 0  # the element that its paragraph stands in
+    paragraph: bool = False  # is a paragraph in an element below the body
+
+
+def _holds_text(lines: list[tuple[Line, int]], skipped: list[_Skipped]) -> list[bool]:
     """Whether each skipped element has the page's text after all: most of the
     text in articles, and more than what stands outside, or, where no article
     has a text, most of all text."""
     own, articles = [0] * len(skipped), [0] * len(skipped)
-    for _, size, main, k in lines:
-        own[k] += size
-        articles[k] += size * main
+    for line, k in lines:
+        own[k] += line.size
+        articles[k] += line.size * line.main
     sizes = own.copy()
     for k in range(len(skipped) - 1, 0, -1):
         sizes[skipped[k].parent] += sizes[k]
@@ -136,17 +153,16 @@ def _holds_text(lines: list[tuple[str, int, bool, int]], skipped: list[_Skipped]
     return holds
 
 
-def split_lines(html: str) -> list[tuple[str, int, bool]]:
-    """The page's lines in order: text, its length (without links outside of
-    article elements; 0 for the parts around the article), and whether it
-    stands in an article element."""
-    lines: list[tuple[str, int, bool, int]] = []
+def split_lines(html: str) -> list[Line]:
+    """The page's lines in order; each part around the article is one empty line."""
+    lines: list[tuple[Line, int]] = []
     parts: list[str] = []
     opened: list[str] = []  # open elements; inline ones only if they are skipped
+    numbers: list[int] = []  # of the open elements
     counts: Counter[str] = Counter()
     skipped = [_Skipped("", -1, 0, 0)]
     skips: list[int] = []  # the open ones of them
-    linked = main = at = 0
+    linked = main = at = number = 0
     in_link = False
 
     def close() -> None:
@@ -155,7 +171,11 @@ def split_lines(html: str) -> list[tuple[str, int, bool]]:
             text = " ".join(unescape("".join(parts)).split())
             if text:
                 size = len(text) if main else max(len(text) - linked, 0)
-                lines.append((text, size, main > 0, skips[-1] if skips else 0))
+                place = len(opened) - 1
+                while place >= 0 and opened[place] in PARAGRAPHS:
+                    place -= 1
+                paragraph = 0 <= place < len(opened) - 1 and opened[place] not in ("body", "html")
+                lines.append((Line(text, size, main > 0, numbers[place] if place >= 0 else 0, paragraph), skips[-1] if skips else 0))
             parts.clear()
         linked = 0
 
@@ -165,6 +185,7 @@ def split_lines(html: str) -> list[tuple[str, int, bool]]:
         close()
         while len(opened) > place:
             name = opened.pop()
+            numbers.pop()
             counts[name] -= 1
             if skips and skipped[skips[-1]].place == len(opened):
                 main = skipped[skips.pop()].articles
@@ -227,50 +248,54 @@ def split_lines(html: str) -> list[tuple[str, int, bool]]:
         elif inline:
             continue
         opened.append(name)
+        number += 1
+        numbers.append(number)
         counts[name] += 1
         main += name in MAIN
     parts.append(html[at:])
     close()
     if len(skipped) == 1:
-        return [line[:3] for line in lines]
+        return [line for line, _ in lines]
     holds = _holds_text(lines, skipped)
     outermost = [0] * len(skipped)
     for k in range(1, len(skipped)):
         outermost[k] = outermost[skipped[k].parent] or (0 if holds[k] else k)
-    found: list[tuple[str, int, bool]] = []
+    found: list[Line] = []
     last = 0
-    for text, size, main, k in lines:
+    for line, k in lines:
         around = outermost[k]
         if not around:
-            found.append((text, size, main))
+            found.append(line)
         elif around != last:  # A skipped element is one line.
-            found.append((text, 0, main))
+            found.append(Line("", 0, line.main))
         last = around
     return found
 
 
-def main_lines(lines: list[tuple[str, int, bool]], window: int = WINDOW, surge: int = SURGE) -> list[str]:
+def main_lines(lines: list[Line], window: int = WINDOW, surge: int = SURGE) -> list[str]:
     """The lines between each surge of the windowed text length and the next dive."""
     # Each line of an article has at least the weight of a surge, so short ones count too.
-    sizes = [max(size, surge) if main and size else size for _, size, main in lines]
-    kept, inside = [], False
+    sizes = [max(line.size, surge) if line.main and line.size else line.size for line in lines]
+    kept, inside = [False] * len(lines), False
     total = sum(sizes[:window])
-    for i, (text, _, _) in enumerate(lines):
+    for i in range(len(lines)):
         if not inside and sizes[i] and total >= surge:
             inside = True
         elif inside and not total:
             inside = False
-        if inside and sizes[i]:
-            kept.append(text)
+        kept[i] = inside and sizes[i] > 0
         total += (sizes[i + window] if i + window < len(sizes) else 0) - sizes[i]
-    return kept
+    if not any(line.main and line.size for line in lines):
+        places = {line.place for line, keep in zip(lines, kept, strict=True) if keep and line.size >= surge}
+        kept = [keep or (line.place in places and (line.size > 0 or line.paragraph)) for line, keep in zip(lines, kept, strict=True)]
+    return [line.text for line, keep in zip(lines, kept, strict=True) if keep and line.text and (line.main or not _LEGAL.fullmatch(line.text))]
 
 
 def extract(html: str | None) -> str:
     """The main text of one page: its lines joined by blanks. A page without a
     surge, such as a very short one, gives all its lines that aren't around the article."""
     lines = split_lines(html or "")
-    return " ".join(main_lines(lines) or [text for text, size, _ in lines if size])
+    return " ".join(main_lines(lines) or [line.text for line in lines if line.size])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ PER_CLASS, EPOCHS = 700, 10
 HELD_OUT = (4, 2)  # rows whose crc32(doc_id) has this remainder are never learned from
 KEEP = 0.7
 BLOCK = 1 << 17
+STEP_CHUNKS = 1_000  # pooled at once when predicting
 
 
 class ByteNetwork:
@@ -67,7 +68,13 @@ class ByteNetwork:
 
     def predict(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         padded, chunk, length, first = self.pool(data, offsets)
-        _, pooled = self.respond(padded, chunk, length)
+        # Chunks don't depend on one another, so a long text is pooled in steps.
+        pooled = []
+        for low in range(0, len(chunk), STEP_CHUNKS):
+            part = slice(low, low + STEP_CHUNKS)
+            begin, end = chunk[low], (chunk[part] + length[part]).max() + WIDTH
+            pooled.append(self.respond(padded[begin:end], chunk[part] - begin, length[part])[1])
+        pooled = np.concatenate(pooled)
         logit = self.features(pooled, first)[1] @ self.dense + self.intercept
         return 1 / (1 + np.exp(-np.clip(logit.astype(np.float64), -50, 50)))
 

@@ -4,13 +4,13 @@ A rolling hash picks trigger points from the text alone, which cut every
 document into phrases; a repeated passage is cut in the same way wherever it
 stands. Instead of sorting all suffixes of the corpus, only the dictionary (the
 distinct phrases) and the parse (the windows that begin in each phrase) are
-ordered, in two steps:
+compared, in two steps. No suffix array is built; fingerprints stand for the text:
 
-1. Phrases, and phrases with the text that follows them, are put in order over
-   the whole corpus. A phrase that occurs once rules out all windows around it;
+1. Phrases, and phrases with the text that follows them, are sorted over the
+   whole corpus. A phrase that occurs once rules out all windows around it;
    a phrase that occurs again with all that follows settles all its windows.
-2. The windows that are left, near the ends of repeated passages, are put in
-   order with those of one copy of each repeated phrase.
+2. The windows that are left, near the ends of repeated passages, are sorted
+   with those of one copy of each repeated phrase.
 
 The order is that of 64-bit fingerprints, in which equal suffix prefixes are
 neighbours as they are in byte order. Each block of documents sends a
@@ -37,6 +37,7 @@ WIDTH = 200
 TRIGGER_BYTES, TRIGGER_BITS = 16, 5  # one place in 32 is a trigger
 BLOCK_BYTES = 2 << 20
 RANGE_BYTES = 32 << 20  # text for each range of fingerprints
+MAX_BUCKETS = 50_000  # Spark allows 100,000
 _REPEATED, _FIRST = 1, 2
 
 
@@ -190,7 +191,7 @@ def find_repeats(docs: DataFrame, width: int = WIDTH, texts: bool = False) -> Da
     packed = rows.mapInArrow(_pack, "block long, ids array<long>, texts array<string>")
     # A bucketed table: the replies are joined to the blocks without moving any text.
     name = f"text_blocks_{uuid.uuid4().hex}"
-    packed.write.bucketBy(parts, "block").option("path", new_job_dir(spark, "text-blocks")).saveAsTable(name)
+    packed.write.bucketBy(min(parts, MAX_BUCKETS), "block").option("path", new_job_dir(spark, "text-blocks")).saveAsTable(name)
     table = spark.table(name)
 
     first = _compare(table, lambda row, parse: parse.marks(), width, parts)
@@ -224,7 +225,11 @@ def find_repeats(docs: DataFrame, width: int = WIDTH, texts: bool = False) -> Da
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans", "kept"][: 7 if texts else 5]
     span = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
     kinds = [pa.int64()] * 4 + [pa.string(), span, pa.binary()]
-    return complete.mapInArrow(cut, schema + ", spans array<struct<start: long, length: long>>, kept binary" * texts)
+    found = complete.mapInArrow(cut, schema + ", spans array<struct<start: long, length: long>>, kept binary" * texts)
+    try:
+        return stored(found, "repeats")
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,13 @@ _PAGE = "urn:page:"
 _RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
+# Spark's names of object stores where pyarrow has another.
+SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
 def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
+    scheme, mark, rest = path.partition("://")
+    path = SCHEMES.get(scheme, scheme) + mark + rest
     if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path[len("file:") :].lstrip("/")
     return (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(path)

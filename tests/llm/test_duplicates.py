@@ -124,3 +124,14 @@ def test_regular_words_stay_apart(spark):
     assert groups == {1: 1, 2: 2, 3: 1, 4: 4, 5: 5}
     tests = docs.where("doc_id = 1").selectExpr("doc_id item_id", "text")
     assert {r["doc_id"] for r in decontamination.find_matches(docs, tests).where("n_hit > 0").collect()} == {1, 3}
+
+
+def test_regular_texts_are_no_repeats(spark):
+    word = "a"
+    while len(word) < 4096:
+        word += word.translate(str.maketrans("ab", "ba"))
+    # The text and its complement have all short strings in common, but no long ones.
+    texts = [(1, word[:2048]), (2, prose(31, 80)), (3, word[2048:4096])]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    assert sorted((tuple(r) for r in repeats.find_repeats(rows, 1500).collect()), key=str) == removed_by_brute_force(texts, 1500)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("text_blocks")]

@@ -121,3 +121,35 @@ def test_damaged_archives_are_refused():
     assert list(warc.members(io.BytesIO(packed), 7)) == [record, record]
     with pytest.raises(ValueError):
         list(warc.members(io.BytesIO(packed[:-20]), 7))
+
+
+LINKS = "<ul>" + "".join(f"<li><a href='/{k}'>Link {k}</a></li>" for k in range(5)) + "</ul>"
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        (f"<div><h1>Title</h1><p>By Ann</p><p>2 May</p><p>Berlin</p><p>{LONG}</p></div>", f"Title By Ann 2 May Berlin {LONG}"),
+        (f"<div><p>{LONG}</p><p><a href='x'>All of it was a link.</a></p><p>{LONG}</p></div>", f"{LONG} All of it was a link. {LONG}"),
+        (f"<div><p>{LONG}</p>{LINKS}<p>The end.</p></div>", f"{LONG} The end."),
+        (f"{LINKS}<div><h2>Title</h2><div>Ann</div><p>{LONG}</p></div>{LINKS}<p>Elsewhere</p>", f"Title Ann {LONG}"),
+        (f"<body>{LINKS}<h1>Title</h1><p>{LONG}</p><p><a href='/'>Home</a></p></body>", f"Title {LONG}"),
+        (f"<article><p>{LONG}</p></article><p>All rights reserved</p>", LONG),
+        (f"<article><p>{LONG}</p></article><div>© 2026 Example</div>", LONG),
+        (f"<div><p>{LONG}</p></div><p>Copyright 2026 Example. Alle Rechte vorbehalten.</p>", LONG),
+        (f"<article><p>{LONG}</p><p>All rights reserved</p></article>", f"{LONG} All rights reserved"),
+        (f"<table><tr><td>{LINKS}</td><td><p>Title</p><p>{LONG}</p>{LINKS}<p>End</p></td></tr></table>", f"Title {LONG} End"),
+        (f"<div class='menu'><p>Menu</p></div><div><p>{LONG}</p><div class='ad'>Buy</div><p>End</p></div>", f"{LONG} End"),
+    ],
+)
+def test_pages_without_an_article(html, text):
+    assert html_text.extract(html) == text
+
+
+def test_archives_in_object_stores(monkeypatch):
+    class Stores:
+        from_uri = staticmethod(lambda path: path)
+
+    monkeypatch.setattr(warc.fs, "FileSystem", Stores)
+    assert warc._filesystem("s3a://bucket/archives") == "s3://bucket/archives"
+    assert warc._filesystem("gs://bucket/archives") == "gs://bucket/archives"

@@ -142,3 +142,11 @@ def test_the_tightest_compatible_bin_is_taken():
     # Sizes fall; item 3 would fit bin 0 best, but its cluster is there already.
     assert packing.best_fit([7, 6, 4, 3, 3], [-1] * 5, [0, -1, -1, 0, -1], 10, 4) == [0, 1, 1, 2, 0]
     assert packing.best_fit([5, 5, 5], [0, 0, 0], [-1] * 3, 20, 2) == [0, 0, 1]
+
+
+def test_long_texts_are_pooled_in_steps(monkeypatch):
+    model = quality.ByteNetwork()
+    data, offsets = utf8(pa.array([prose(1, 3000), "", "short", None, prose(2, 900), "x"]))
+    whole = model.predict(data, offsets)
+    monkeypatch.setattr(quality, "STEP_CHUNKS", 3)
+    assert (model.predict(data, offsets) == whole).all()
