@@ -6,11 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_DAY = 86_400_000_000
 
 
 def col(c: str | Column) -> Column:
@@ -45,20 +42,6 @@ def in_score_range(score: str | Column = "risk_score") -> Column:
     return is_true(~F.isnan(s) & (s >= 0) & (s <= 100))
 
 
-def micros(ts: str | Column) -> Column:
-    return F.unix_micros(col(ts))
-
-
-def from_micros(m: Column) -> Column:
-    return F.timestamp_micros(m)
-
-
-def block_of(ts: str | Column, size_micros: int) -> Column:
-    """Index of the aligned block of the given size that holds the timestamp."""
-    m = micros(ts)
-    return ((m - F.pmod(m, F.lit(size_micros))) / F.lit(size_micros)).cast("bigint")
-
-
 def score_bucket_start(score: str | Column, bucket_size: float) -> Column:
     """Bucket start for a score: clip to [0, 100], floor to the bucket size, and
     put 100 into the top bucket."""
@@ -78,16 +61,3 @@ def stable_id(prefix: str, parts: Iterable[str | Column]) -> Column:
     parts, so reruns of a job reproduce the same ids."""
     pieces = [F.coalesce(col(p).cast("string"), F.lit("\u0000")) for p in parts]
     return F.concat(F.lit(prefix + "_"), F.md5(F.concat_ws("\u001f", *pieces)))
-
-
-def trim_lower(c: str | Column) -> Column:
-    return F.lower(F.trim(col(c)))
-
-
-def empty_array(element: T.DataType = T.StringType()) -> Column:
-    return F.array().cast(T.ArrayType(element))
-
-
-def ordered_sequence(start: Column, stop: Column) -> Column:
-    """Ascending BIGINT sequence start..stop, empty when start > stop."""
-    return F.when(start <= stop, F.sequence(start, stop)).otherwise(empty_array(T.LongType()))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -92,15 +91,6 @@ def join_path(root: str, *parts: str) -> str:
     return out
 
 
-def local_path(path: str) -> str:
-    """The local file-system form of a file: URI (other paths unchanged)."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path) if path.startswith("/") else path
-
-
 def materialize(df):
     """Write a DataFrame that several branches of one job read to the shared
     checkpoint folder and return the stored copy: it is computed once, and a

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.functions.rules import CONSERVATIVE
-from riskloom.operators import learning, metrics, monitoring, sampling, triage
+from riskloom.operators import learning, metrics, monitoring, triage
 from riskloom.plans import features, models, operations, screening
 from riskloom.plans.learning import feature_rows
 from riskloom.plans import monitoring as monitoring_jobs
