@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import stable_id
 from riskloom.functions.rules import BASELINE, RuleSet
 from riskloom.operators import contracts, ingest, triage
+from riskloom.operators.capacity import review_schedule
 from riskloom.operators.metrics import DEFAULT_THRESHOLDS
 from riskloom.operators.scoring import BASELINE_SOURCE, ScoreSource, Scorer, score_column
 from riskloom.plans import evaluation
@@ -200,6 +201,18 @@ def review_queue_top_k(spark: SparkSession, base_dir: str, k: int = 20) -> DataF
     return triage.review_queue_top_k(_t(spark, base_dir, "action_candidates"), k)
 
 
+SCHEDULE_COLUMNS = ["action_candidate_id", "user_id", "arrival_date", "review_date", "day_position", "waiting_days"]
+
+
+def review_capacity_schedule(spark: SparkSession, base_dir: str, capacity: int = 10) -> DataFrame:
+    """When each candidate would be reviewed if reviewers took ``capacity`` a day
+    in queue order, as if none had been reviewed yet: how long cases wait, and how
+    the backlog grows. Candidates of any status count; they arrive on the day of
+    their creation."""
+    cases = _t(spark, base_dir, "action_candidates").where(F.col("decision") == triage.ACTION_CANDIDATE)
+    return review_schedule(cases, triage.queue_order(), F.to_date("created_at"), capacity).select(*SCHEDULE_COLUMNS)
+
+
 def candidate_supersede(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Update the candidate table under ``root``, keyed by
     ``action_candidate_id``: the stored candidates replace or join its rows, and
