@@ -16,7 +16,9 @@ evaluation operator runs on either.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import MICROS_PER_HOUR, is_true, safe_ratio
@@ -80,16 +82,50 @@ def next_midnight(time: str = "event_time") -> Column:
     return F.date_trunc("day", F.col(time)) + F.expr("INTERVAL 1 DAY")
 
 
-def midnight_event_counts(behavior: DataFrame) -> DataFrame:
-    """Set A counts of each account at each midnight that has any. An event lies
-    in the window of one midnight only, so one grouping answers all midnights."""
+def _midnight_hits(behavior: DataFrame, *keep: Column) -> DataFrame:
+    """The events that count for the midnight after them, with a flag for each set A count."""
     midnight, hits = next_midnight(), {}
     for m in event_count_measures():
         start = F.unix_micros(midnight) - F.lit(m.window_micros)
         hits[m.name] = is_true(m.condition) & (F.unix_micros("event_time") >= start)
-    rows = behavior.select("event_id", "user_id", midnight.alias("as_of_time"), *[c.alias(n) for n, c in hits.items()])
-    rows = rows.filter(F.greatest(*hits)).distinct()
-    return rows.groupBy("user_id", "as_of_time").agg(*[F.count_if(F.col(n)).alias(n) for n in hits])
+    rows = behavior.select("event_id", "user_id", midnight.alias("as_of_time"), *[c.alias(n) for n, c in hits.items()], *keep)
+    return rows.filter(F.greatest(*hits))
+
+
+def midnight_event_counts(behavior: DataFrame) -> DataFrame:
+    """Set A counts of each account at each midnight that has any. An event lies
+    in the window of one midnight only, so one grouping answers all midnights."""
+    rows = _midnight_hits(behavior).distinct()
+    return rows.groupBy("user_id", "as_of_time").agg(*[F.count_if(F.col(n)).alias(n) for n in EVENT_COUNT_COLUMNS])
+
+
+def arrival_midnight(time: str = "ingested_at") -> Column:
+    """The first midnight (UTC) at which an event that arrived then is known."""
+    return F.date_trunc("day", F.col(time) - F.expr("INTERVAL 1 MICROSECOND")) + F.expr("INTERVAL 1 DAY")
+
+
+def revised_midnight_counts(behavior: DataFrame) -> DataFrame:
+    """Set A counts as they were known at each midnight ``known_at`` that brought
+    late events, for the accounts and midnights that have any.
+
+    Each of them begins with the counts known at ``as_of_time`` itself. Copies of an
+    event arrive with the first one; an event without arrival time was there in time.
+    """
+    known = F.greatest(next_midnight(), arrival_midnight()).alias("known_at")
+    events = _midnight_hits(behavior, known)
+    events = events.groupBy("event_id", "user_id", "as_of_time", *EVENT_COUNT_COLUMNS).agg(F.min("known_at").alias("known_at"))
+    counts = events.groupBy("user_id", "as_of_time", "known_at").agg(*[F.count_if(F.col(n)).alias(n) for n in EVENT_COUNT_COLUMNS])
+
+    key = Window.partitionBy("user_id", "as_of_time")
+    counts = counts.withColumn("__first", F.min("known_at").over(key)).withColumn("__last", F.max("known_at").over(key))
+    counts = counts.filter(F.col("__last") > F.col("as_of_time"))
+    # Where nothing arrived in time, a row of zeros comes first.
+    none_in_time = (F.col("known_at") == F.col("__first")) & (F.col("known_at") > F.col("as_of_time"))
+    times = F.when(none_in_time, F.array("as_of_time", "known_at")).otherwise(F.array("known_at"))
+    counts = counts.withColumn("__time", F.explode(times))
+    so_far = key.orderBy("__time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    arrived = [F.sum(F.when(F.col("__time") == F.col("known_at"), F.col(n)).otherwise(0)).over(so_far).alias(n) for n in EVENT_COUNT_COLUMNS]
+    return counts.select("user_id", "as_of_time", F.col("__time").alias("known_at"), *arrived)
 
 
 def rounded_ratio(numerator: str, denominator: str, digits: int = 4) -> Column:
@@ -211,8 +247,9 @@ def midnight_feature_rows(keys: DataFrame, accounts: DataFrame, profiles: DataFr
 
 
 def counted_feature_rows(keys: DataFrame, accounts: DataFrame, profiles: DataFrame, snapshots: DataFrame,
-                         counts: DataFrame) -> DataFrame:
-    """Set A feature rows of distinct targets from their event counts."""
+                         counts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Set A feature rows of distinct targets from their event counts: one for each
+    row of ``counts``, with its columns ``keep``."""
     state = snapshot_state(keys, snapshots).filter(F.col("account_status") == F.lit("active"))
     rows = _target_rows(
         keys, accounts, profiles, state.drop("snapshot_time"), counts,
@@ -244,6 +281,7 @@ def counted_feature_rows(keys: DataFrame, accounts: DataFrame, profiles: DataFra
         "profile_completeness",
         "bio_length",
         prof["avatar_uploaded"].alias("avatar_uploaded"),
+        *keep,
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.rules import BASELINE
@@ -77,3 +77,50 @@ def training_serving_skew(spark: SparkSession, folder: str, first_day: dt.date =
     ]
     found = both.select("user_id", "as_of_time", F.inline(F.array(*pairs)))
     return found.filter(~F.col("offline_value").eqNullSafe(F.col("online_value")))
+
+
+REVISION_COLUMNS = ["user_id", "as_of_time", "known_at", "revision", *schemas.FEATURE_COLUMNS, "risk_score"]
+
+
+def feature_row_revisions(spark: SparkSession, folder: str, first_day: dt.date = FIRST_DAY, last_day: dt.date = LAST_DAY,
+                          first_arrival: dt.date | None = None, last_arrival: dt.date | None = None,
+                          root: str | None = None) -> DataFrame:
+    """Store dated corrections of the backfilled rows that late events changed, and
+    return the stored table.
+
+    A correction holds a row's features and baseline score as known at the midnight
+    ``known_at``, if they differ from those known at the midnight before. The
+    corrections are stored by that day. A run adds those of the midnights from
+    ``first_arrival`` to ``last_arrival``, by default of all until the last event has
+    arrived; days that are stored already stay as they are.
+    """
+    path = join_path(root or new_job_dir(spark, "feature-revisions"), "feature_row_revisions")
+    first_arrival = first_arrival or first_day + dt.timedelta(days=1)
+    arrival = F.to_date(features.arrival_midnight())
+    late = _events(spark, folder, first_day, last_day).filter(F.col("ingested_at") > F.lit(first_arrival - dt.timedelta(days=1)).cast("timestamp"))
+    late = late.filter(features.arrival_midnight() > features.next_midnight())
+    if last_arrival is not None:
+        late = late.filter(F.col("ingested_at") <= F.lit(last_arrival).cast("timestamp"))
+    midnight = F.to_date(features.next_midnight())
+    oldest, newest, latest = (day or first_day for day in late.agg(F.min(midnight), F.max(midnight), F.max(arrival)).first())
+    last_arrival = last_arrival or latest
+    stored = keyed.latest(spark, path)
+    days = {str(first_arrival + dt.timedelta(days=n)) for n in range((last_arrival - first_arrival).days + 1)} - set(stored.parts)
+
+    # Only rows that these arrivals touch are counted again, from what had arrived by the last of them.
+    events = _events(spark, folder, oldest, newest).withColumn("as_of_time", features.next_midnight())
+    events = events.filter(F.col("ingested_at").isNull() | (F.col("ingested_at") <= F.lit(last_arrival).cast("timestamp")))
+    touched = late.select("user_id", features.next_midnight().alias("as_of_time")).distinct()
+    counts = materialize(features.revised_midnight_counts(events.join(touched, ["user_id", "as_of_time"], "left_semi")))
+    accounts, profiles, snapshots = (read_table(spark, folder, name) for name in ("accounts", "account_profiles", "status_snapshots"))
+    keys = counts.select("user_id", "as_of_time").distinct().join(accounts.select("user_id", "created_at"), "user_id")
+    keys = keys.filter(F.col("created_at") < F.col("as_of_time")).select("user_id", "as_of_time", F.lit(DAILY).alias("target_source")).distinct()
+    rows = features.counted_feature_rows(keys, accounts, profiles, snapshots, counts, keep=["known_at"])
+
+    in_turn = Window.partitionBy("user_id", "as_of_time").orderBy("known_at")
+    values = F.struct(*schemas.FEATURE_COLUMNS)
+    rows = rows.withColumn("risk_score", BASELINE.score()).withColumn("__changed", ~values.eqNullSafe(F.lag(values).over(in_turn)))
+    rows = rows.filter(F.col("__changed") & (F.col("known_at") > F.col("as_of_time")))
+    rows = rows.withColumn("revision", F.row_number().over(in_turn).cast("bigint")).withColumn("known_date", F.to_date("known_at"))
+    rows = rows.filter(F.col("known_date").cast("string").isin(sorted(days))).select(*REVISION_COLUMNS, "known_date")
+    return keyed.replace_parts(spark, path, rows, "known_date", days, stored).select(*REVISION_COLUMNS)
