@@ -3,7 +3,7 @@
 The corpus is cut into shards of whole documents. For each shard a suffix array
 over its words is built by prefix doubling, and every test passage is found in
 it by binary search, which gives all places of verbatim matches. Overlapping
-matches join to the longest matched stretch of a document.
+matches of one test item join to the longest stretch that it covers in a document.
 
 The test set is searched in blocks of bounded size; each block is sent to all
 tasks. Documents stay where they are: nothing is shuffled.
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import blocks, lower_ascii, utf8, word_hashes, words
+from riskloom.llm.common import blocks, lower_ascii, stored, utf8, word_hashes, words
 from riskloom.sources.tables import read_table
 
 WINDOW = 13
@@ -43,19 +43,34 @@ class TestSet:
     def __init__(self, items: list[tuple[str | None, str | None]], width: int):
         texts = pa.array([text for _, text in items], pa.string())
         ids, rows = word_ids(*utf8(texts))
-        self.names = [name for name, _ in items]
+        self.names, self.width = [name for name, _ in items], width
         self.vocabulary = np.unique(ids)
-        ranks = np.searchsorted(self.vocabulary, ids)
-        windows: dict[tuple, set[int]] = {}
-        for item, (low, high) in enumerate(zip(rows[:-1], rows[1:], strict=True)):
-            for start in range(low, max(high - width, low) + 1 if high > low else low):
-                windows.setdefault(tuple(ranks[start : min(start + width, high)]), set()).add(item)
-        self.owners = [sorted(o) for o in windows.values()]
-        self.lengths = np.array([len(w) for w in windows], np.int64)
-        self.windows = np.zeros((len(windows), width), np.int64)
-        for i, window in enumerate(windows):
-            self.windows[i, : len(window)] = window
-        self.width = width
+        ranks, sizes = np.searchsorted(self.vocabulary, ids), np.diff(rows)
+        counts = np.where(sizes > 0, np.maximum(sizes - width + 1, 1), 0)
+        item = np.repeat(np.arange(len(sizes)), counts)
+        starts = np.repeat(rows[:-1] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        lengths = np.minimum(sizes[item], width)
+        windows = np.full((len(item), width), -1, np.int32)
+        for k in range(width):
+            long = np.flatnonzero(lengths > k)
+            windows[long, k] = ranks[starts[long] + k]
+        # Equal windows of several items are searched once.
+        order = np.lexsort(windows.T[::-1])
+        new = np.ones(len(order), bool)
+        new[1:] = (windows[order[1:]] != windows[order[:-1]]).any(axis=1)
+        self.windows, self.lengths = windows[order[new]], lengths[order[new]]
+        window, self.owner = np.unique(np.stack([np.cumsum(new) - 1, item[order]]), axis=1)
+        self.owners = np.searchsorted(window, np.arange(len(self.windows) + 1))
+
+    def by_item(self, starts: np.ndarray, windows: np.ndarray) -> list[tuple[int, int, int]]:
+        """The longest stretches (item, start, length) that matches of single items cover,
+        from the starts of matched windows in one document."""
+        counts = np.diff(self.owners)[windows]
+        item = self.owner[np.repeat(self.owners[windows] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        # With a gap between the items, stretches of two never meet.
+        apart = int(starts.max()) + self.width + 1
+        spans = merge_spans(np.repeat(starts, counts) + item * apart, np.repeat(self.lengths[windows], counts))
+        return [(start // apart, start % apart, length) for start, length in spans]
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> np.ndarray:
@@ -94,11 +109,10 @@ def search(tokens: np.ndarray, order: np.ndarray, windows: np.ndarray, lengths:
     return low
 
 
-def match_shard(data: np.ndarray, offsets: np.ndarray, tests: TestSet) -> tuple[np.ndarray, dict[int, tuple[np.ndarray, np.ndarray, set[int]]]]:
-    """The words of each row, and for rows with matches the starts and lengths
-    of the matched windows (in words) and the items they come from."""
+def match_shard(data: np.ndarray, offsets: np.ndarray, tests: TestSet) -> tuple[np.ndarray, dict[int, list[tuple[int, int, int]]]]:
+    """The words of each row, and for rows with matches the longest ones: item, start and length in words."""
     ids, rows = word_ids(data, offsets)
-    found: dict[int, tuple[np.ndarray, np.ndarray, set[int]]] = {}
+    found: dict[int, list[tuple[int, int, int]]] = {}
     if not len(ids) or not len(tests.windows):
         return np.diff(rows), found
     ranks = np.searchsorted(tests.vocabulary, ids)
@@ -123,8 +137,7 @@ def match_shard(data: np.ndarray, offsets: np.ndarray, tests: TestSet) -> tuple[
     row, places, window = row[by_row], places[by_row], window[by_row]
     for part in np.split(np.arange(len(row)), np.flatnonzero(np.diff(row)) + 1):
         r = int(row[part[0]])
-        items = {item for w in np.unique(window[part]) for item in tests.owners[w]}
-        found[r] = places[part] - rows[r] - r, tests.lengths[window[part]], items
+        found[r] = tests.by_item(places[part] - rows[r] - r, window[part])
     return np.diff(rows), found
 
 
@@ -136,8 +149,8 @@ def merge_spans(starts: np.ndarray, lengths: np.ndarray) -> list[tuple[int, int]
     return list(zip(starts[new].tolist(), (ends[np.append(new[1:], len(starts)) - 1] - starts[new]).tolist(), strict=True))
 
 
-_SPAN = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
-_SPANS, _ITEMS = "array<struct<start: long, length: long>>", "array<string>"
+_SPAN = pa.list_(pa.struct([("item", pa.string()), ("start", pa.int64()), ("length", pa.int64())]))
+_SPANS = "array<struct<item: string, start: long, length: long>>"
 
 
 def _search_block(tests, text: str):
@@ -145,19 +158,19 @@ def _search_block(tests, text: str):
         for batch in batches:
             data, offsets = utf8(batch.column(text))
             n_words = np.zeros(len(batch), np.int64)
-            spans, items = batch.column("spans").to_pylist(), batch.column("items").to_pylist()
+            n_hit, spans = batch.column("n_hit").to_numpy().copy(), batch.column("spans").to_pylist()
             for low, high in blocks(offsets, SHARD_BYTES):
                 part = offsets[low : high + 1] - offsets[low]
                 n_words[low:high], found = match_shard(data[offsets[low] : offsets[high]], part, tests.value)
-                for row, (starts, lengths, owners) in found.items():
-                    old = spans[low + row] or []
-                    starts = np.concatenate([starts, [s["start"] for s in old]]).astype(np.int64)
-                    lengths = np.concatenate([lengths, [s["length"] for s in old]]).astype(np.int64)
-                    spans[low + row] = [{"start": s, "length": n} for s, n in merge_spans(starts, lengths)]
-                    names = {tests.value.names[i] for i in owners} - {None}
-                    items[low + row] = sorted(names | set(items[low + row] or []))
+                for row, matches in found.items():
+                    known = [(s["start"], s["length"], s["item"]) for s in spans[low + row]]
+                    known += [(start, length, tests.value.names[item]) for item, start, length in matches]
+                    known = sorted(set(known), key=lambda s: (s[0], s[1], s[2] is not None, s[2]))
+                    spans[low + row] = [{"item": item, "start": start, "length": length} for start, length, item in known]
+                    starts, lengths = (np.array([s[k] for s in known], np.int64) for k in (0, 1))
+                    n_hit[low + row] = sum(length for _, length in merge_spans(starts, lengths))
             columns = {name: batch.column(name) for name in batch.schema.names}
-            columns |= {"n_words": pa.array(n_words), "spans": pa.array(spans, _SPAN), "items": pa.array(items, pa.list_(pa.string()))}
+            columns |= {"n_words": pa.array(n_words), "n_hit": pa.array(n_hit), "spans": pa.array(spans, _SPAN)}
             yield pa.record_batch(list(columns.values()), names=list(columns))
 
     return run
@@ -167,17 +180,17 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, kee
     """Verbatim matches of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
 
     Returns for each row of ``docs`` doc_id (or with ``keep_rows`` the whole
-    row as a struct ``row``), n_words, spans (the longest stretches of matched
-    words: start and length) and items (the sorted ids of items with a window
-    in it). Texts that are null or without words match nothing; items without
-    an id count for spans only. The width of a window is ``width`` words; a
-    shorter item is one window.
+    row as a struct ``row``), n_words, n_hit (the words in any match), spans (the
+    longest stretches that matches of one item cover: item, start and length in words)
+    and items (the sorted ids of items with a match). Texts that are null or
+    without words match nothing; matches of items without an id have a null item.
+    The width of a window is ``width`` words; a shorter item is one window.
     """
     spark = docs.sparkSession
     keep = F.struct(*[docs[c] for c in docs.columns]).alias("row") if keep_rows else docs["doc_id"].alias("doc_id")
     found = docs.select(
         keep, docs["text"].alias("text"), F.lit(0).cast("long").alias("n_words"),
-        F.lit(None).cast(_SPANS).alias("spans"), F.lit(None).cast(_ITEMS).alias("items"),
+        F.lit(0).cast("long").alias("n_hit"), F.array().cast(_SPANS).alias("spans"),
     )
     tests = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     tests = tests.where("text is not null").dropDuplicates()
@@ -190,12 +203,12 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, kee
         items = [(None if name == "\0" else name, text) for name, text in items]
         sent = spark.sparkContext.broadcast(TestSet(items, width))
         found = found.mapInArrow(_search_block(sent, "text"), found.schema)
-    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
-    return found.select(
-        "row" if keep_rows else "doc_id", "n_words", F.coalesce(hit, F.lit(0)).alias("n_hit"),
-        F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"),
-        F.coalesce("items", F.array().cast(_ITEMS)).alias("items"),
-    )
+        if block < count - 1:
+            # Executors hold one block of tests at a time.
+            found = stored(found, "matches")
+            sent.destroy()
+    items = F.array_sort(F.array_distinct(F.array_compact("spans.item")))
+    return found.select("row" if keep_rows else "doc_id", "n_words", "n_hit", "spans", items.alias("items"))
 
 
 #: A document is contaminated if at least one word in twenty is part of a match.

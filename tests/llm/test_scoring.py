@@ -113,6 +113,16 @@ def test_benchmark_matches_equal_brute_force(spark, docs, texts, monkeypatch, bl
     assert sorted(((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in found), key=str) == sorted(want, key=str)
 
 
+def test_matches_of_two_items_stay_apart(spark):
+    words = prose(4, 60).split()
+    tests = [("a", " ".join(words[:30])), ("b", " ".join(words[20:50])), ("again", " ".join(words[20:50])), (None, " ".join(words[45:]))]
+    rows = spark.createDataFrame([(1, "before " + " ".join(words)), (2, None)], "doc_id long, text string")
+    out = {r["doc_id"]: r for r in decontamination.find_matches(rows, spark.createDataFrame(tests, "item_id string, text string")).collect()}
+    assert [tuple(s) for s in out[1]["spans"]] == [("a", 1, 30), ("again", 21, 30), ("b", 21, 30), (None, 46, 15)]
+    assert (out[1]["n_words"], out[1]["n_hit"], out[1]["items"]) == (61, 60, ["a", "again", "b"])
+    assert (out[2]["n_words"], out[2]["n_hit"], out[2]["spans"], out[2]["items"]) == (0, 0, [], [])
+
+
 def test_contaminated_documents_go(spark, docs, no_docs):
     tests = spark.createDataFrame([(1, prose(2, 80))], "item_id long, text string")
     kept = decontamination.drop_contaminated(docs, tests)
