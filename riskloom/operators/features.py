@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import MICROS_PER_HOUR, is_true, safe_ratio
+from riskloom.functions.joins import merge_join
 from riskloom.operators import temporal
 from riskloom.operators.temporal import count_of, distinct_of, flag_of
 
@@ -173,12 +174,9 @@ def _target_rows(keys: DataFrame, accounts: DataFrame, profiles: DataFrame, stat
     """Each target key with its as-of state, lookback counts, account and
     profile columns: the two keyed results join on the target key first, then
     the dimensions on the account."""
-    return (
-        keys.join(state, ["user_id", "as_of_time"])
-        .join(counts, ["user_id", "as_of_time"])
-        .join(accounts.select("user_id", *account_cols), "user_id")
-        .join(profiles.select("user_id", *profile_cols), "user_id")
-    )
+    rows = merge_join(merge_join(keys, state, ["user_id", "as_of_time"]), counts, ["user_id", "as_of_time"])
+    rows = merge_join(rows, accounts.select("user_id", *account_cols), "user_id")
+    return merge_join(rows, profiles.select("user_id", *profile_cols), "user_id")
 
 
 def _profile_columns() -> dict[str, Column]:
@@ -242,7 +240,7 @@ def snapshot_feature_rows(targets: DataFrame, accounts: DataFrame, profiles: Dat
 def midnight_feature_rows(keys: DataFrame, accounts: DataFrame, profiles: DataFrame, snapshots: DataFrame,
                           behavior: DataFrame) -> DataFrame:
     """The same rows for distinct targets at midnights, without a lookback per target."""
-    counts = keys.select("user_id", "as_of_time").join(midnight_event_counts(behavior), ["user_id", "as_of_time"], "left")
+    counts = merge_join(keys.select("user_id", "as_of_time"), midnight_event_counts(behavior), ["user_id", "as_of_time"], "left")
     return counted_feature_rows(keys, accounts, profiles, snapshots, counts.fillna(0, EVENT_COUNT_COLUMNS))
 
 
@@ -344,14 +342,15 @@ def event_feature_rows(targets: DataFrame, staged_accounts: DataFrame, staged_be
     """Set B labeled feature rows: one per distinct (user_id, as_of_time,
     label_value) of an existing account, with all measures from one lookback
     pass over the behaviour log."""
-    tg = targets.select("user_id", "as_of_time", "label_value").distinct().join(
-        staged_accounts.select("user_id", "created_at", "plan"), "user_id"
+    tg = merge_join(
+        targets.select("user_id", "as_of_time", "label_value").distinct(),
+        staged_accounts.select("user_id", "created_at", "plan"), "user_id",
     )
     measures = window_measures()
     if include_login_features:
         measures = measures + login_distinct_measures() + password_reset_measure()
     counts = temporal.lookback(tg, staged_behavior, measures)
-    rows = tg.join(counts, ["user_id", "as_of_time"])
+    rows = merge_join(tg, counts, ["user_id", "as_of_time"])
     cols = [
         "user_id",
         "as_of_time",

@@ -57,6 +57,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from riskloom.functions.columns import MICROS_PER_HOUR, is_true
+from riskloom.functions.joins import merge_join
 
 COUNT, DISTINCT, FLAG = "count", "distinct", "flag"
 
@@ -270,7 +271,7 @@ def nearest(
     ev_order, tg_order = (0, 1) if event_first else (1, 0)
     target_days = tg.select("__k", "__b").distinct()
     # Only events on a day that holds a target take part in the same-day pass.
-    ev_on_target_days = ev.join(target_days, ["__k", "__b"], "left_semi")
+    ev_on_target_days = merge_join(ev, target_days, ["__k", "__b"], "left_semi")
     rows = ev_on_target_days.select(
         "__k", "__b", F.col("__et").alias("__at"), F.lit(ev_order).alias("__o"), hit.alias("__hit")
     ).unionByName(
@@ -298,7 +299,7 @@ def nearest(
     other = nearest_hit(["__k"], ["__b", "__o"])
     level2 = days.select("__k", "__b", "__o", other.alias("__other")).filter(F.col("__o") == day_order).drop("__o")
 
-    joined = level1.join(level2, ["__k", "__b"], "left")
+    joined = merge_join(level1, level2, ["__k", "__b"], "left")
     best = F.coalesce(F.col("__same"), F.col("__other"))
     return joined.select(
         F.col("__k").alias(key),

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.joins import merge_join
 from riskloom.functions.rules import BASELINE
 from riskloom.operators import features
 from riskloom.session import join_path, materialize, new_job_dir
@@ -63,14 +64,14 @@ def training_serving_skew(spark: SparkSession, folder: str, first_day: dt.date =
     in_time = F.col("ingested_at") <= features.next_midnight()
     late = events.filter(~in_time).select("user_id", features.next_midnight().alias("as_of_time")).distinct()
     targets = midnight_targets(read_table(spark, folder, "accounts"), first_day, last_day)
-    targets = materialize(targets.join(late, ["user_id", "as_of_time"], "left_semi"))
+    targets = materialize(merge_join(targets, late, ["user_id", "as_of_time"], "left_semi"))
     names = [*schemas.FEATURE_COLUMNS, "risk_score"]
 
     def values(seen: DataFrame, side: str) -> DataFrame:
         rows = _feature_rows(spark, folder, targets, seen).withColumn("risk_score", BASELINE.score())
         return rows.select("user_id", "as_of_time", F.struct(*[F.col(n).cast("double").alias(n) for n in names]).alias(side))
 
-    both = values(events, "offline").join(values(events.filter(in_time), "online"), ["user_id", "as_of_time"])
+    both = merge_join(values(events, "offline"), values(events.filter(in_time), "online"), ["user_id", "as_of_time"])
     pairs = [
         F.struct(F.lit(n).alias("feature"), F.col(f"offline.{n}").alias("offline_value"), F.col(f"online.{n}").alias("online_value"))
         for n in names
@@ -111,9 +112,9 @@ def feature_row_revisions(spark: SparkSession, folder: str, first_day: dt.date =
     events = _events(spark, folder, oldest, newest).withColumn("as_of_time", features.next_midnight())
     events = events.filter(F.col("ingested_at").isNull() | (F.col("ingested_at") <= F.lit(last_arrival).cast("timestamp")))
     touched = late.select("user_id", features.next_midnight().alias("as_of_time")).distinct()
-    counts = materialize(features.revised_midnight_counts(events.join(touched, ["user_id", "as_of_time"], "left_semi")))
+    counts = materialize(features.revised_midnight_counts(merge_join(events, touched, ["user_id", "as_of_time"], "left_semi")))
     accounts, profiles, snapshots = (read_table(spark, folder, name) for name in ("accounts", "account_profiles", "status_snapshots"))
-    keys = counts.select("user_id", "as_of_time").distinct().join(accounts.select("user_id", "created_at"), "user_id")
+    keys = merge_join(counts.select("user_id", "as_of_time").distinct(), accounts.select("user_id", "created_at"), "user_id")
     keys = keys.filter(F.col("created_at") < F.col("as_of_time")).select("user_id", "as_of_time", F.lit(DAILY).alias("target_source")).distinct()
     rows = features.counted_feature_rows(keys, accounts, profiles, snapshots, counts, keep=["known_at"])
 
