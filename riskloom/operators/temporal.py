@@ -33,7 +33,8 @@ beforehand, so that it reaches the scan as a constant.
 
 The result is exact at microsecond precision. The edge join is an equi-join
 on ``(account, bucket)`` whose event side adaptive execution splits when one
-bucket is skewed; the target side is hashed.
+bucket is skewed. Both sides are sorted: targets by buckets are too many rows to
+send to every executor.
 
 Nearest-event lookup
 --------------------
@@ -175,7 +176,7 @@ def lookback(
         # de-duplicating exchange of the event log).
         pre_aggs = [F.count_if(F.col(f"__c{i}")).alias(f"__n{i}") for i in counted]
         per_bucket = ev.groupBy("__k", "__b").agg(*pre_aggs, F.max("__et").alias("__last_et"))
-        whole_rows = expanded.filter(whole).join(per_bucket.filter("__last_et is not null"), ["__k", "__b"])
+        whole_rows = merge_join(expanded.filter(whole), per_bucket.filter("__last_et is not null"), ["__k", "__b"])
         from_whole = {i: F.when(inside(measures[i].window_micros), F.col(f"__n{i}")).otherwise(0) for i in counted}
         parts = parts.unionByName(whole_rows.select(*partial(from_whole)))
 
@@ -184,7 +185,7 @@ def lookback(
             start = F.col("__tm") - F.lit(measures[i].window_micros)
             return F.col(f"__c{i}") & (F.col("__et") >= start) & (F.col("__et") < F.col("__tm"))
 
-        edge_rows = expanded.filter(~whole).join(ev, ["__k", "__b"])
+        edge_rows = merge_join(expanded.filter(~whole), ev, ["__k", "__b"])
         parts = parts.unionByName(edge_rows.select(*partial({i: in_window(i).cast("int") for i in counted})))
 
     if distinct:
@@ -195,7 +196,7 @@ def lookback(
         values = ev.select("__k", "__b", "__et", F.inline(named)).filter(F.col("__v").isNotNull())
         values = values.groupBy("__k", "__b", "__i", "__v").agg(F.min("__et").alias("__first"), F.max("__et").alias("__last"))
         seen = (F.col("__first") < F.col("__tm")) & (F.col("__last") >= F.col("__tm") - widths_of[F.col("__i")])
-        seen_values = expanded.join(values, ["__k", "__b"]).filter(seen).select("__k", "__t", "__i", "__v").distinct()
+        seen_values = merge_join(expanded, values, ["__k", "__b"]).filter(seen).select("__k", "__t", "__i", "__v").distinct()
         parts = parts.unionByName(seen_values.select(*partial({i: (F.col("__i") == n).cast("int") for n, i in enumerate(distinct)})))
 
     # 5. One sum per target.

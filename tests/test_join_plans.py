@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from riskloom.plans import backfill
+from riskloom.plans import backfill, features
 from riskloom.sources import schemas
 
 T = datetime(2026, 3, 5, 12)
@@ -21,6 +21,7 @@ ROWS = {
 }
 JOBS = [
     backfill.daily_feature_backfill,
+    features.lookback_event_counts,
 ]
 
 
