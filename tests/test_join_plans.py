@@ -22,6 +22,7 @@ ROWS = {
 JOBS = [
     backfill.daily_feature_backfill,
     features.lookback_event_counts,
+    features.account_profile_features,
 ]
 
 
