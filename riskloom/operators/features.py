@@ -286,7 +286,7 @@ def counted_feature_rows(keys: DataFrame, accounts: DataFrame, profiles: DataFra
 def attach_labels(feature_rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Labeled set A rows: one per label whose key has a feature row, in the
     24-column export order (labeled feature columns, then context)."""
-    labeled = feature_rows.join(labels.select("user_id", "as_of_time", "label_value"), ["user_id", "as_of_time"])
+    labeled = merge_join(feature_rows, labels.select("user_id", "as_of_time", "label_value"), ["user_id", "as_of_time"])
     return labeled.select(
         "user_id", "as_of_time", "label_value", "account_age_minutes", "contacts_24h", "messages_1h",
         "profile_updates_24h", "device_count_24h", "failed_login_count_24h", "login_country_changes_24h",

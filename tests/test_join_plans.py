@@ -23,6 +23,7 @@ JOBS = [
     backfill.daily_feature_backfill,
     features.lookback_event_counts,
     features.account_profile_features,
+    features.labeled_feature_rows,
 ]
 
 
