@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from riskloom.plans import backfill, features
+from riskloom.plans import backfill, features, tables
 from riskloom.sources import schemas
 
 T = datetime(2026, 3, 5, 12)
@@ -24,6 +24,7 @@ JOBS = [
     features.lookback_event_counts,
     features.account_profile_features,
     features.labeled_feature_rows,
+    tables.labeled_feature_export,
 ]
 
 
