@@ -25,6 +25,7 @@ JOBS = [
     features.account_profile_features,
     features.labeled_feature_rows,
     tables.labeled_feature_export,
+    features.lookback_ratios,
 ]
 
 
