@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from riskloom.plans import backfill, features, tables
+from riskloom.plans import backfill, features, screening, tables
 from riskloom.sources import schemas
 
 T = datetime(2026, 3, 5, 12)
@@ -26,6 +26,7 @@ JOBS = [
     features.labeled_feature_rows,
     tables.labeled_feature_export,
     features.lookback_ratios,
+    screening.scheduled_evaluation_run,
 ]
 
 
