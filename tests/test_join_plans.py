@@ -27,6 +27,7 @@ JOBS = [
     tables.labeled_feature_export,
     features.lookback_ratios,
     screening.scheduled_evaluation_run,
+    features.snapshot_feature_rows,
 ]
 
 
