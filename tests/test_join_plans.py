@@ -28,6 +28,7 @@ JOBS = [
     features.lookback_ratios,
     screening.scheduled_evaluation_run,
     features.snapshot_feature_rows,
+    tables.evaluation_tables_build,
 ]
 
 
