@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.columns import MICROS_PER_HOUR, is_true
+from riskloom.functions.joins import merge_join
 from riskloom.functions.rules import BASELINE
 from riskloom.operators import features
 from riskloom.session import join_path, new_job_dir
@@ -58,39 +59,50 @@ def hourly_scores(events: DataFrame, accounts: DataFrame, after: int | None = No
     if after is not None:
         # The first window that is still open begins a day before its hour.
         events = events.filter(F.col("event_time") > F.timestamp_micros(F.lit(after)) - _hours(WINDOW_HOURS))
-    unique = events.groupBy(*EVENT_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
-    # ``hour`` is the end of the event's hour, ``since`` the first t it counts for.
+    # Of the properties, only the values in use and a hash that tells other texts apart are shuffled.
+    values = [F.when(is_true(m.condition), m.value.cast("string")).alias(f"__{m.name}") for m in distinct]
+    whole = ["event_id", "user_id", "event_time", "event_name", *values, F.xxhash64("event_properties").alias("__properties")]
+    # ``hour`` is the end of the event's hour, ``since`` the first t it counts for, ``gone`` the first that it no longer counts for.
     hour = F.date_trunc("hour", F.col("event_time")) + _hours(1)
-    timed = unique.withColumn("hour", hour).withColumn("since", F.greatest("hour", last_closed_hour() + _hours(1)))
+    timed = events.filter("user_id is not null and event_time is not null").groupBy(*whole).agg(F.min("ingested_at").alias("ingested_at"))
+    timed = timed.withColumn("hour", hour).withColumn("since", F.greatest("hour", last_closed_hour() + _hours(1)))
+    timed = timed.withColumn("gone", F.col("hour") + _hours(WINDOW_HOURS)).filter("since < gone")
+
+    # Each count is added when it is first known and taken off when its hour leaves the window, so
+    # that a running sum over the account's hours has the counts of all windows.
+    day = [m.name for m in measures if m.window_micros == features.DAY]
+    last = [m.name for m in measures if m.window_micros != features.DAY]
+    numbers = [m.name for m in distinct]
+    counts = timed.groupBy("user_id", "hour", "since", "gone").agg(*[F.count_if(is_true(m.condition)).alias(m.name) for m in measures])
+    in_time = F.col("since") == F.col("hour")
+    come = F.struct(F.col("since").alias("as_of_time"), in_time.alias("target"), *day, *last, *[F.lit(0).cast("bigint").alias(n) for n in numbers])
+    go = F.struct(
+        F.col("gone").alias("as_of_time"), F.lit(False).alias("target"), *[(-F.col(n)).alias(n) for n in day],
+        *[F.lit(0).cast("bigint").alias(n) for n in (*last, *numbers)],
+    )
+    changes = counts.select("user_id", F.inline(F.array(come, go)))
+
+    # A value is in the window for as long as any of its events is.
+    named = [F.struct(F.lit(m.name).alias("name"), F.col(f"__{m.name}").alias("value")) for m in distinct]
+    seen = timed.select("user_id", "since", "gone", F.inline(F.array(*named))).filter("value is not null")
+    seen = seen.groupBy("user_id", "name", "value", "gone").agg(F.min("since").alias("since"))
+    earlier = Window.partitionBy("user_id", "name", "value").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
+    seen = seen.withColumn("since", F.greatest("since", F.max("gone").over(earlier))).filter("since < gone")
+    ends = F.array(F.struct(F.col("since").alias("as_of_time"), F.lit(1).alias("n")), F.struct(F.col("gone").alias("as_of_time"), F.lit(-1).alias("n")))
+    seen = seen.select("user_id", "name", F.inline(ends)).groupBy("user_id", "as_of_time").agg(
+        *[F.sum(F.when(F.col("name") == n, F.col("n")).otherwise(0)).alias(n) for n in numbers]
+    )
+    none = [F.lit(0).cast("bigint").alias(n) for n in (*day, *last)]
+    changes = changes.unionByName(seen.select("user_id", "as_of_time", F.lit(False).alias("target"), *none, *numbers))
 
-    counts = timed.groupBy("user_id", "hour", "since").agg(*[F.count_if(is_true(m.condition)).alias(m.name) for m in measures])
-    targets = counts.filter("since = hour").select("user_id", F.col("hour").alias("as_of_time")).distinct()
+    so_far = Window.partitionBy("user_id").orderBy("as_of_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = changes.select("user_id", "as_of_time", "target", *last, *[F.sum(n).over(so_far).alias(n) for n in (*day, *numbers)]).filter("target")
     if after is not None:
-        targets = targets.filter(F.col("as_of_time") > F.timestamp_micros(F.lit(after)))
+        rows = rows.filter(F.col("as_of_time") > F.timestamp_micros(F.lit(after)))
     if until is not None:
-        targets = targets.filter(F.col("as_of_time") <= F.timestamp_micros(F.lit(until)))
-    targets = targets.join(accounts.select("user_id"), "user_id")
-    first = F.col("as_of_time") - _hours(WINDOW_HOURS - 1)
-    windows = targets.select("*", F.explode(F.sequence(first, F.col("as_of_time"), _hours(1))).alias("hour"))
-
-    def total(m) -> Column:
-        seen = F.col(m.name) if m.window_micros == features.DAY else F.when(F.col("hour") == F.col("as_of_time"), F.col(m.name))
-        return F.coalesce(F.sum(seen), F.lit(0)).alias(m.name)
-
-    known = F.col("since") <= F.col("as_of_time")
-    summed = windows.join(counts, ["user_id", "hour"]).filter(known).groupBy("user_id", "as_of_time").agg(*map(total, measures))
-
-    named = [
-        F.struct(F.lit(m.name).alias("name"), F.when(is_true(m.condition), m.value.cast("string")).alias("value")) for m in distinct
-    ]
-    values = timed.select("user_id", "hour", "since", F.inline(F.array(*named))).filter("value is not null")
-    values = values.groupBy("user_id", "hour", "name", "value").agg(F.min("since").alias("since"))
-    seen = windows.join(values, ["user_id", "hour"]).filter(known).select("user_id", "as_of_time", "name", "value").distinct()
-    numbers = seen.groupBy("user_id", "as_of_time").agg(*[F.count_if(F.col("name") == m.name).alias(m.name) for m in distinct])
-
-    rows = summed.join(numbers, ["user_id", "as_of_time"], "left").fillna(0, [m.name for m in distinct])
+        rows = rows.filter(F.col("as_of_time") <= F.timestamp_micros(F.lit(until)))
     rows = rows.withColumn("password_reset_24h", (F.col("password_reset_24h") > 0).cast("int"))
-    rows = rows.join(accounts.select("user_id", "created_at", "plan"), "user_id")
+    rows = merge_join(rows, accounts.select("user_id", "created_at", "plan"), "user_id")
     age = features.minute_boundaries("created_at", "as_of_time").alias("account_age_minutes")
     return rows.select("*", age, *features.event_ratios()).withColumn("risk_score", BASELINE.score()).select(*SCORE_COLUMNS)
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.functions.rules import BASELINE
@@ -49,6 +50,22 @@ def test_late_events_count_for_later_hours_only(spark):
     assert {t.replace(tzinfo=dt.timezone.utc): n for t, n in found.items()} == {_at(2): 1, _at(5): 3, _at(26): 3}
 
 
+def test_windows_are_summed_without_a_row_for_each_of_their_hours(spark):
+    accounts = spark.createDataFrame([("a", _at(0), "free")], "user_id string, created_at timestamp, plan string")
+    # Logins from made-up devices: d1 again while it is in the window, then after a gap; d2 arrives too late for its hour.
+    rows = [("e1", 1, 1, "d1"), ("e2", 10, 10, "d1"), ("e3", 20, 26, "d2"), ("e4", 30, 30, None), ("e5", 60, 60, "d1"), ("e6", 83, 83, None)]
+    events = spark.createDataFrame(
+        [(i, "a", _at(at, 5), _at(seen, 10), "login", device and f'{{"device_id": "{device}"}}') for i, at, seen, device in rows],
+        "event_id string, user_id string, event_time timestamp, ingested_at timestamp, event_name string, event_properties string",
+    )
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(hourly_risk, "SCORE_COLUMNS", ["as_of_time", "device_count_24h"])
+        scores = hourly_risk.hourly_scores(events, accounts)
+    found = {r.as_of_time.astimezone(dt.timezone.utc): r.device_count_24h for r in scores.collect()}
+    assert found == {_at(2): 1, _at(11): 1, _at(31): 2, _at(61): 1, _at(84): 1}
+    assert "sequence(" not in scores._jdf.queryExecution().toString()
+
+
 def test_a_restarted_stream_gives_each_score_once(spark, small_dir, tmp_path):
     events = read_table(spark, small_dir, "behavior_logs").select(*hourly_risk.EVENT_COLUMNS, "ingested_at")
     accounts, source, root = read_table(spark, small_dir, "accounts"), str(tmp_path / "events"), str(tmp_path / "out")
