@@ -7,6 +7,8 @@ by the UTC event date so later jobs prune by date.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,14 @@ def properties_ok(props: str = "event_properties") -> Column:
     return c.isNull() | F.json_object_keys(c).isNotNull()
 
 
+ROWS_PER_TASK = 250_000
+
+
+def tasks_for(events: DataFrame) -> int:
+    """How many tasks share the events, so that none gets more as the log grows."""
+    return max(events.sparkSession.sparkContext.defaultParallelism, math.ceil(events.count() / ROWS_PER_TASK))
+
+
 def dedupe_events(events: DataFrame) -> DataFrame:
     """One row per event id. Redeliveries are identical copies, so a plain
     ``distinct`` (a hash aggregate on the whole row) removes them; the shuffle
@@ -65,10 +75,12 @@ def land_events(events: DataFrame) -> DataFrame:
 FILES_PER_FOLDER = 4
 
 
-def by_folder(events: DataFrame) -> DataFrame:
-    """Stream rows dealt out by their target folder, so that a micro-batch adds
-    at most ``FILES_PER_FOLDER`` files to each folder that it touches."""
-    return events.repartition("quality", "event_date", F.pmod(F.xxhash64("event_id"), F.lit(FILES_PER_FOLDER)))
+def by_folder(events: DataFrame, tasks: int, largest: int) -> DataFrame:
+    """Stream rows dealt out to ``tasks`` by their target folder. A micro-batch adds at
+    most ``FILES_PER_FOLDER`` files to each folder that it touches, or more if its
+    ``largest`` date has over ``ROWS_PER_TASK`` rows for each of them."""
+    files = max(FILES_PER_FOLDER, math.ceil(largest / ROWS_PER_TASK))
+    return events.repartition(tasks, "quality", "event_date", F.pmod(F.xxhash64("event_id"), F.lit(files)))
 
 
 def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:

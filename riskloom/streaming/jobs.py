@@ -159,13 +159,15 @@ def land_event_batches(events: DataFrame, table: str, checkpoint: str):
     landed_schema = T.StructType([f for f in ingest.LANDED.fields if f.name in ("event_id", "quality", "event_date")])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = ingest.with_quality(batch.select(*ingest.EVENT_COLUMNS).dropDuplicates(["event_id"])).persist()
+        tasks = ingest.tasks_for(batch)
+        unique = batch.select(*ingest.EVENT_COLUMNS).repartition(tasks, "event_id").dropDuplicates(["event_id"])
+        rows = ingest.with_quality(unique).persist()
         try:
-            dates = [r["event_date"] or NO_DATE for r in rows.select("event_date").distinct().collect()]
+            dates = {r["event_date"] or NO_DATE: r["count"] for r in rows.groupBy("event_date").count().collect()}
             folders = [f"quality={quality}/event_date={date}" for quality in (ingest.CLEAN, ingest.QUARANTINE) for date in dates]
             landed = read_folders(batch.sparkSession, table, folders, landed_schema).select(F.col("event_id").alias("landed_id"))
             new = rows.join(landed, F.col("event_id").eqNullSafe(F.col("landed_id")), "left_anti")
-            ingest.by_folder(new).write.mode("append").partitionBy("quality", "event_date").parquet(table)
+            ingest.by_folder(new, tasks, max(dates.values(), default=0)).write.mode("append").partitionBy("quality", "event_date").parquet(table)
         finally:
             rows.unpersist()
 
