@@ -44,8 +44,9 @@ def tasks_for(events: DataFrame) -> int:
 def dedupe_events(events: DataFrame) -> DataFrame:
     """One row per event id. Redeliveries are identical copies, so a plain
     ``distinct`` (a hash aggregate on the whole row) removes them; the shuffle
-    hashes whole rows, so a busy account's events spread over all tasks."""
-    return events.distinct()
+    hashes whole rows, so a busy account's events spread over all tasks. The
+    rows are counted first, as each task holds its distinct rows in memory."""
+    return events.repartition(tasks_for(events), *events.columns).distinct()
 
 
 CLEAN, QUARANTINE = "clean", "quarantine"

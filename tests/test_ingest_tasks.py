@@ -18,6 +18,14 @@ def _events(spark, n: int):
     return spark.range(2 * n).select(*columns)  # each event twice
 
 
+def test_more_events_are_compared_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 10)
+    _events(spark, 200).write.parquet(f"{tmp_path}/in")
+    unique = ingest.dedupe_events(spark.read.parquet(f"{tmp_path}/in"))
+    assert unique.count() == 200
+    assert unique.rdd.getNumPartitions() == 40
+
+
 def test_a_large_date_of_a_stream_is_written_by_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ingest, "ROWS_PER_TASK", 10)
     _events(spark, 200).write.parquet(f"{tmp_path}/in")
