daily_feature_backfill: look account states up once for each snapshot

Symptom: The backfill shuffled several times more than it read, because every account was ordered among its snapshots at every midnight.
Evidence: Seven of the exchanges held a row for each account and midnight; on 400,000 events the job wrote 68 MB and read 72 MB of shuffle data.
Fix: An account's state is looked up for the first midnight after each snapshot, and then repeated for the days until the next one.
Effect: at 1 GB of input CPU 2397 -> 1542 s, shuffle 9.33 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.34 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 812 -> 774 MB; at 6 GB of input CPU 11232 -> 7080 s, shuffle 58.75 -> 35.30 GB, spill 6.64 -> 0.00 GB, read 8.00 -> 8.27 GB, longest task 41 -> 33 s, peak JVM execution memory of a task 1250 -> 805 MB; with hot keys, at 1 GB of input CPU 2234 -> 1549 s, shuffle 9.28 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.33 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 812 -> 774 MB.

@@ -16,7 +16,7 @@ evaluation operator runs on either.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -165,6 +165,21 @@ def snapshot_state(targets: DataFrame, snapshots: DataFrame) -> DataFrame:
     return temporal.as_of(targets, snapshots, SNAPSHOT_COLUMNS)
 
 
+def midnight_state(targets: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The same for targets at midnights, without ordering each of them among the snapshots.
+
+    The state is looked up for the first midnight after each snapshot. It holds until the
+    next of these, and is repeated for the days from the account's first target to its last.
+    """
+    changes = snapshots.select("user_id", arrival_midnight("snapshot_time").alias("as_of_time"))
+    in_turn, day = Window.partitionBy("user_id").orderBy("as_of_time"), F.expr("INTERVAL 1 DAY")
+    found = snapshot_state(changes, snapshots).withColumn("__next", F.lead("as_of_time").over(in_turn))
+    days = targets.groupBy("user_id").agg(F.min("as_of_time").alias("__first"), F.max("as_of_time").alias("__last"))
+    since, until = F.greatest("as_of_time", "__first"), F.least(F.col("__next") - day, "__last")
+    found = merge_join(found, days, "user_id").filter(since <= until)
+    return found.select("user_id", F.explode(F.sequence(since, until, day)).alias("as_of_time"), "snapshot_time", *SNAPSHOT_COLUMNS)
+
+
 def _not_one(c: str) -> Column:
     return F.coalesce(F.col(c) != F.lit(1), F.lit(True))
 
@@ -241,14 +256,14 @@ def midnight_feature_rows(keys: DataFrame, accounts: DataFrame, profiles: DataFr
                           behavior: DataFrame) -> DataFrame:
     """The same rows for distinct targets at midnights, without a lookback per target."""
     counts = merge_join(keys.select("user_id", "as_of_time"), midnight_event_counts(behavior), ["user_id", "as_of_time"], "left")
-    return counted_feature_rows(keys, accounts, profiles, snapshots, counts.fillna(0, EVENT_COUNT_COLUMNS))
+    return counted_feature_rows(keys, accounts, profiles, snapshots, counts.fillna(0, EVENT_COUNT_COLUMNS), state_of=midnight_state)
 
 
-def counted_feature_rows(keys: DataFrame, accounts: DataFrame, profiles: DataFrame, snapshots: DataFrame,
-                         counts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def counted_feature_rows(keys: DataFrame, accounts: DataFrame, profiles: DataFrame, snapshots: DataFrame, counts: DataFrame,
+                         keep: Sequence[str] = (), state_of: Callable[[DataFrame, DataFrame], DataFrame] = snapshot_state) -> DataFrame:
     """Set A feature rows of distinct targets from their event counts: one for each
-    row of ``counts``, with its columns ``keep``."""
-    state = snapshot_state(keys, snapshots).filter(F.col("account_status") == F.lit("active"))
+    row of ``counts``, with its columns ``keep``. ``state_of`` finds their as-of snapshots."""
+    state = state_of(keys, snapshots).filter(F.col("account_status") == F.lit("active"))
     rows = _target_rows(
         keys, accounts, profiles, state.drop("snapshot_time"), counts,
         ["created_at", "signup_method", "initial_country"],

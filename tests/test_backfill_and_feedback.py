@@ -32,6 +32,33 @@ def test_midnight_rows_equal_a_lookback_for_each_target(spark, folder):
     assert norm_rows(got.distinct().collect()) == norm_rows(want.distinct().collect())
 
 
+def test_states_at_midnights_equal_a_lookup_for_each_target(spark):
+    def at(day: int, hour: int = 0) -> dt.datetime:
+        return dt.datetime(2026, 3, 1, hour, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
+
+    snapshots = [
+        ("a", at(-9), "active", "free", 10), ("a", at(4, 1), "suspended", None, 20), ("a", at(4, 2), "active", "pro", 30),
+        ("a", at(7), "active", "pro", 40), ("a", at(7), "active", "free", 40), ("a", at(7), "active", "free", 40),
+        ("b", at(3, 5), None, "free", None), ("b", None, "active", "free", 50), ("b", at(99), "active", "free", 60),
+        (None, at(1), "active", "free", 70), ("untargeted", at(1), "active", "free", 80),
+    ]
+    columns = "user_id string, snapshot_time timestamp, account_status string, plan string, profile_completeness int"
+    snapshots = spark.createDataFrame(snapshots, columns).withColumns({c: F.lit(1) for c in ("email_verified", "phone_verified")})
+    targets = [(user, at(day)) for user in ("a", "b", "no snapshot", None) for day in (0, 1, 4, 5, 5, 6, 7, 8, 20)] + [("a", None)]
+    targets = spark.createDataFrame(targets, "user_id string, as_of_time timestamp")
+    want = features.snapshot_state(targets, snapshots)
+    got = features.midnight_state(targets, snapshots).join(targets.distinct(), ["user_id", "as_of_time"], "left_semi")
+    assert want.count() == 8 + 6
+    assert norm_rows(got.select(*want.columns).collect()) == norm_rows(want.collect())
+
+
+def test_backfill_looks_states_up_once_for_each_snapshot(spark, small_dir, monkeypatch):
+    looked_up, as_of = [], features.temporal.as_of
+    monkeypatch.setattr(features.temporal, "as_of", lambda targets, *rest: looked_up.append(targets.count()) or as_of(targets, *rest))
+    assert backfill.daily_feature_backfill(spark, small_dir).count() > 2 * read_table(spark, small_dir, "status_snapshots").count()
+    assert looked_up == [read_table(spark, small_dir, "status_snapshots").count()]
+
+
 def test_backfill_in_parts_gives_the_same_table(spark, small_dir, tmp_path):
     whole = norm_rows(backfill.daily_feature_backfill(spark, small_dir, FIRST, LAST).collect())
     backfill.daily_feature_backfill(spark, small_dir, FIRST, FIRST + dt.timedelta(days=1), root=str(tmp_path))
